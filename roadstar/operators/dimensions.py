@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from roadstar.functions import weekday_name
 from roadstar.operators.keys import ordered_keys
 
-LOCATION_ORDER = [
-    F.col("sentido").asc_nulls_last(),
-    F.col("trecho").asc_nulls_last(),
-    F.col("km").asc_nulls_last(),
-]
+def location_order() -> list:
+    """Key order of locations: sentido, trecho, km, each ascending, NULLs last."""
+    return [F.col("sentido").asc_nulls_last(), F.col("trecho").asc_nulls_last(), F.col("km").asc_nulls_last()]
 
 
 def dim_date(clean: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def dim_date(clean: DataFrame) -> DataFrame:
 def dim_location(clean: DataFrame) -> DataFrame:
     """Distinct (km, trecho, sentido), NULL equal to NULL, keyed by sentido, trecho, km."""
     triples = clean.select("km", "trecho", "sentido").distinct()
-    return ordered_keys(triples, LOCATION_ORDER, "id_localizacao").select(
+    return ordered_keys(triples, location_order(), "id_localizacao").select(
         "id_localizacao", "km", "trecho", "sentido"
     )
 

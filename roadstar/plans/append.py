@@ -45,7 +45,7 @@ def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
     spark = feed.sparkSession
     wh = Warehouse(spark, root)
     stored = {name: wh.table(name, exclude_load=load) for name in schema.TABLES}
-    clean = materialise_ordered(cleaning.clean_accidents(feed, narrow=True), fact.INPUT_ORDER)
+    clean = materialise_ordered(cleaning.clean_accidents(feed, narrow=True), fact.input_order())
 
     d = F.col("data_completa")
     dates = _new_members(clean.select(F.col("data").alias("data_completa")).distinct(), stored[schema.DIM_DATE],
@@ -56,7 +56,7 @@ def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
 
     locs = _new_members(clean.select("km", "trecho", "sentido").distinct(), stored[schema.DIM_LOCATION],
                         fact.LOCATION_KEYS, True)
-    new_locs = _numbered(locs, dimensions.LOCATION_ORDER, "id_localizacao",
+    new_locs = _numbered(locs, dimensions.location_order(), "id_localizacao",
                          _max_key(stored[schema.DIM_LOCATION], "id_localizacao"))
 
     occs = _new_members(dimensions.first_labels(clean), stored[schema.DIM_OCCURRENCE], ["n_da_ocorrencia"], False)

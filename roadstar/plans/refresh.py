@@ -43,7 +43,7 @@ class Star:
 def build_star(feed: DataFrame) -> Star:
     """Clean ``feed`` and build the three dimensions and the fact."""
     clean = cleaning.clean_accidents(feed, narrow=False)
-    ordered = materialise_ordered(clean, fact.INPUT_ORDER)
+    ordered = materialise_ordered(clean, fact.input_order())
     dim_data = dimensions.dim_date(ordered)
     dim_loc = dimensions.dim_location(ordered)
     dim_occ = dimensions.dim_occurrence(ordered)
