@@ -22,12 +22,13 @@ from roadstar.sources.feed import MissingColumnError
 ENCODING = "ISO-8859-1"
 SEPARATOR = ";"
 
-# One field, preceded by the start of the record or a separator.  A field
-# that starts with a quote runs to the next lone quote (doubled quotes
-# stand for one) and keeps any stray text up to the separator; an
-# unterminated quoted field runs to the end of the record.  Possessive
-# quantifiers keep the match linear on long fields.
-_FIELD = r'(?:^|;)("(?:[^"]++|"")*+(?:"|$)[^;]*+|[^;]*+)'
+# One field and the separator before it; records are scanned with a ';'
+# prepended, so every match consumes at least that separator and empty
+# fields are never skipped.  A field that starts with a quote runs to the
+# next lone quote (doubled quotes stand for one) and keeps any stray text
+# up to the separator; an unterminated quoted field runs to the end of the
+# record.  Possessive quantifiers keep the match linear on long fields.
+_FIELD = r'(?s);("(?:[^"]++|"")*+(?:"|$)[^;]*+|[^;]*+)'
 _QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
 
@@ -44,7 +45,7 @@ def _unquote(field: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """Record text -> array of field values, quotes removed, missing tokens NULL."""
-    raw = F.regexp_extract_all(record, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), record), F.lit(_FIELD), 1)
     values = F.transform(raw, _unquote)
     return F.transform(values, lambda v: F.when(~v.isin(schema.MISSING_TOKENS), v))
 
