@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from roadstar.functions.text import null_if_missing, strip_space
 
 # A plain decimal number: optional sign, digits with at most one dot,
-# optional exponent.  Excludes inf, nan and Java's 1d / 1f suffixes, which
-# a bare cast to double would accept.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# optional exponent.  A cast to double also accepts inf, nan, hex and the
+# 1d / 1f suffixes; restricted to the characters below, the cast accepts
+# exactly the plain decimal numbers, so no regular expression is needed.
+DECIMAL_CHARS = "0123456789+-.eE"
 # An integer of up to 18 digits converts to bigint exactly.
 SMALL_INTEGER = r"^[+-]?[0-9]{1,18}$"
 
@@ -27,7 +28,7 @@ def to_number(c: Column) -> Column:
 
 def parse_number(t: Column) -> Column:
     """Trimmed text -> double when it is a plain decimal number, else NULL."""
-    return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
+    return F.when(F.translate(t, DECIMAL_CHARS, "") == "", t.try_cast("double"))
 
 
 def occurrence_number(c: Column) -> Column:
@@ -38,7 +39,7 @@ def occurrence_number(c: Column) -> Column:
 def parse_occurrence_number(t: Column) -> Column:
     """Trimmed text -> occurrence number (see :func:`occurrence_number`)."""
     exact = F.when(t.rlike(SMALL_INTEGER), t.try_cast("bigint"))
-    approx = F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double").try_cast("bigint"))
+    approx = parse_number(t).try_cast("bigint")
     return F.coalesce(exact, approx, F.lit(0).cast("bigint"))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from roadstar import schema
 from roadstar.functions.text import null_if_missing
 
-_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_TIME = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_TIME = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 
 
 def _days_in_month(year: Column, month: Column) -> Column:
@@ -28,9 +28,9 @@ def clean_date(c: Column) -> Column:
     parser leniency (spaces, two-digit years, ISO text) slips through.
     """
     t = null_if_missing(c)
-    day = F.regexp_extract(t, _DATE, 1).try_cast("int")
-    month = F.regexp_extract(t, _DATE, 2).try_cast("int")
-    year = F.regexp_extract(t, _DATE, 3).try_cast("int")
+    day = F.substring_index(t, "/", 1).try_cast("int")
+    month = F.substring_index(F.substring_index(t, "/", 2), "/", -1).try_cast("int")
+    year = F.substring_index(t, "/", -1).try_cast("int")
     valid = (
         t.rlike(_DATE)
         & (year >= 1)
@@ -44,9 +44,9 @@ def clean_date(c: Column) -> Column:
 def clean_time(c: Column) -> Column:
     """``h:m:s`` text (1-2 digits each) -> ``HH:mm:ss``; out of range -> NULL."""
     t = null_if_missing(c)
-    h = F.regexp_extract(t, _TIME, 1)
-    m = F.regexp_extract(t, _TIME, 2)
-    s = F.regexp_extract(t, _TIME, 3)
+    h = F.substring_index(t, ":", 1)
+    m = F.substring_index(F.substring_index(t, ":", 2), ":", -1)
+    s = F.substring_index(t, ":", -1)
     valid = (
         t.rlike(_TIME)
         & (h.try_cast("int") <= 23)

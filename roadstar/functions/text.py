@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from roadstar import schema
 
-# One character of white space: Unicode white space plus the information
-# separators U+001C..U+001F, which Python's str.strip and \s also treat as
-# space.  (?U) makes \s Unicode-aware in Java regular expressions.
-WHITE_SPACE = r"[\s\x{1c}-\x{1f}]"
-_EDGE_SPACE = rf"(?U)^{WHITE_SPACE}+|{WHITE_SPACE}+$"
-_SPACE_RUN = rf"(?U){WHITE_SPACE}+"
+# White space: Unicode white space plus the information separators
+# U+001C..U+001F, which Python's str.strip and \s also treat as space.
+# Spelt out as characters (for btrim) and as an explicit regular-expression
+# class, which is much cheaper than a Unicode-property class.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+WHITE_SPACE = r"[\t\n\x0B\f\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+_SPACE_RUN = WHITE_SPACE + "+"
 
 
 def null_if_missing(c: Column) -> Column:
@@ -22,7 +27,7 @@ def null_if_missing(c: Column) -> Column:
 
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def normalize_text(c: Column) -> Column:

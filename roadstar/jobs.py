@@ -34,7 +34,7 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_accidents(feed(spark, folder))
+    return cleaning.clean_accidents(cleaning.spread_thin_input(feed(spark, folder)))
 
 
 def star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -156,7 +156,7 @@ def dim_occurrence(spark, folder):
 
 def surrogate_keys(spark, folder):
     """Clean accidents numbered 1..N in input order."""
-    return fact.number_accidents(clean(spark, folder), "id").select("id", "arquivo", "linha")
+    return fact.number_accidents(feed(spark, folder), "id").select("id", "arquivo", "linha")
 
 
 def fact_accidents(spark, folder):

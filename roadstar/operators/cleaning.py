@@ -23,6 +23,22 @@ def _cell(name: str) -> Column:
     return F.col(name)
 
 
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread an input stored in fewer splits than the cluster has cores.
+
+    Cleaning costs CPU per cell.  A feed delivered as one large row group
+    scans as a single task; a round-robin shuffle of its cells then lets
+    every core clean.  A large, well-split feed already has more splits
+    than cores and is left as it is, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.select(*ROW_ID, *schema.RAW_COLUMNS).repartition(cores)
+
+
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Trim and lower-case column names."""
     return df.toDF(*[c.strip().lower() for c in df.columns])

@@ -3,10 +3,12 @@
 A global ``row_number()`` moves every row into one partition.  Instead the
 rows are range-partitioned on the order, sorted within each partition and
 stamped with ``monotonically_increasing_id`` (partition index in the high
-bits, position in the low 33 bits), then materialised with a reliable
-checkpoint so that partition boundaries can no longer change.  A key is
-then ``rows in earlier partitions + position + 1``; the per-partition row
-counts are one small aggregate (one row per partition), broadcast back.
+bits, position in the low 33 bits), then materialised as a Parquet table
+under the checkpoint folder, which cuts the lineage: range boundaries are
+sampled and could differ if the plan ran again, but the stored stamps
+cannot.  A key is then ``rows in earlier partitions + position + 1``, a
+pure function of the stored stamp; the per-partition row counts are one
+small aggregate (one row per partition), broadcast back.
 
 A random salt is the last sort column: rows that tie on the whole order
 (exact copies of a record) can then be spread over several range
@@ -16,9 +18,13 @@ group of copies is never numbered by one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadstar.session import work_folder
+
 _POSITION_BITS = 33
 
 
@@ -28,22 +34,41 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def materialise_ordered(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort ``df`` by ``order``; stamp and checkpoint it.
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
-    Returns the materialised rows with a ``_stamp`` column that encodes
-    partition index and position within the partition.
+    One computation of the plan, columnar storage on shared storage, and a
+    cut lineage: executors lost later re-read the files instead of
+    recomputing the plan.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def materialise_ordered(
+    df: DataFrame,
+    order: list[Column],
+    partitions: int | None = None,
+    then: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Range-partition and sort ``df`` by ``order``, stamp and materialise it.
+
+    ``then`` is an optional narrow, order-preserving step (projection and
+    filter, such as cleaning) applied after the sort and before stamping:
+    range boundaries are then sampled on the cheap input columns, and the
+    step runs once, spread over all range partitions.  Returns the stored
+    rows with a ``_stamp`` column that encodes partition index and
+    position within the partition.
     """
     n = _partitions(df, partitions)
     salted = df.withColumn("_salt", F.rand(17))
     full_order = order + [F.col("_salt")]
-    ranged = (
-        salted.repartitionByRange(n, *full_order)
-        .sortWithinPartitions(*full_order)
-        .withColumn("_stamp", F.monotonically_increasing_id())
-        .drop("_salt")
-    )
-    return ranged.checkpoint(eager=True)
+    ranged = salted.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
+    if then is not None:
+        ranged = then(ranged)
+    stamped = ranged.withColumn("_stamp", F.monotonically_increasing_id())
+    return materialise(stamped.drop("_salt") if "_salt" in stamped.columns else stamped, "ordered")
 
 
 def number_materialised(stamped: DataFrame, key: str) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from roadstar import schema
 from roadstar.functions import weekday_name
-from roadstar.operators import cleaning, dimensions, fact, quality
+from roadstar.operators import dimensions, fact, quality
 from roadstar.operators.joins import lookup_join
-from roadstar.operators.keys import materialise_ordered, number_materialised, ordered_keys
+from roadstar.operators.keys import materialise, number_materialised, ordered_keys
 from roadstar.plans.refresh import narrow
 from roadstar.sources.warehouse import Warehouse
 
@@ -45,7 +45,7 @@ def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
     spark = feed.sparkSession
     wh = Warehouse(spark, root)
     stored = {name: wh.table(name, exclude_load=load) for name in schema.TABLES}
-    clean = materialise_ordered(cleaning.clean_accidents(feed, narrow=True), fact.input_order())
+    clean = fact.ordered_clean(feed, narrow=True)
 
     d = F.col("data_completa")
     dates = _new_members(clean.select(F.col("data").alias("data_completa")).distinct(), stored[schema.DIM_DATE],
@@ -75,7 +75,8 @@ def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
         schema.FACT,
         fact.build_fact(numbered, updated[schema.DIM_DATE], updated[schema.DIM_LOCATION],
                         updated[schema.DIM_OCCURRENCE]),
-    ).checkpoint(eager=True)
+    )
+    new_facts = materialise(new_facts, "append-fact")
 
     # Before commit: the new facts must reference existing members and keys
     # must stay unique.  New fact keys lie above the stored maximum, so only

@@ -2,16 +2,17 @@
 
 Plan at scale:
 
-1. The clean table is one narrow projection of the feed.  It is
-   range-partitioned in input order (arquivo, linha), sorted and
-   checkpointed once; that single materialisation feeds the three
-   dimensions, the fact and its keys.
+1. The raw cells are range-partitioned in input order (arquivo, linha),
+   sorted, cleaned (one narrow projection, after the shuffle, so it runs
+   once and in parallel) and stored once under the checkpoint folder;
+   that single materialisation feeds the three dimensions, the fact and
+   its keys.
 2. Dimensions are pre-aggregations (one row per key per map task in the
    shuffle), numbered with range-partitioned ordered keys.
 3. Fact keys come from the checkpoint's partition offsets; the three
    lookups broadcast dimensions whose row count is small and otherwise
    split frequent keys off to a broadcast join (see ``lookup_join``).
-4. The fact is checkpointed, all 30 checks run on the wide types, and
+4. The fact is materialised, all 30 checks run on the wide types, and
    only then are the four tables written, dimensions first.  Keys are a
    pure function of the input, so a restarted refresh rewrites exactly
    the same tables.
@@ -25,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstar import schema
-from roadstar.operators import cleaning, dimensions, fact, quality
-from roadstar.operators.keys import materialise_ordered, number_materialised
+from roadstar.operators import dimensions, fact, quality
+from roadstar.operators.keys import materialise, number_materialised
 from roadstar.operators.profiles import profile_row_counts
 from roadstar.sources.delimited import decode_records
 from roadstar.sources.warehouse import Warehouse
@@ -42,13 +43,12 @@ class Star:
 
 def build_star(feed: DataFrame) -> Star:
     """Clean ``feed`` and build the three dimensions and the fact."""
-    clean = cleaning.clean_accidents(feed, narrow=False)
-    ordered = materialise_ordered(clean, fact.input_order())
+    ordered = fact.ordered_clean(feed, narrow=False)
     dim_data = dimensions.dim_date(ordered)
     dim_loc = dimensions.dim_location(ordered)
     dim_occ = dimensions.dim_occurrence(ordered)
     numbered = number_materialised(ordered, "id_fato")
-    built = fact.build_fact(numbered, dim_data, dim_loc, dim_occ).checkpoint(eager=True)
+    built = materialise(fact.build_fact(numbered, dim_data, dim_loc, dim_occ), "fact")
     tables = {
         schema.DIM_DATE: dim_data,
         schema.DIM_LOCATION: dim_loc,

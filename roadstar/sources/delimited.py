@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstar import schema
-from roadstar.functions.text import WHITE_SPACE
+from roadstar.functions.text import strip_space
 from roadstar.operators.joins import lookup_join
 from roadstar.sources.feed import MissingColumnError
 
@@ -52,11 +52,10 @@ def split_fields(record: Column) -> Column:
 
 def file_headers(records: DataFrame) -> DataFrame:
     """One row per file: ``arquivo`` and ``colunas``, its trimmed, lower-cased header names."""
-    edge = rf"(?U)^{WHITE_SPACE}+|{WHITE_SPACE}+$"
     names = F.split(_decode(F.col("conteudo")), SEPARATOR, -1)
     return records.where(F.col("linha") == 1).select(
         "arquivo",
-        F.transform(names, lambda n: F.lower(F.regexp_replace(n, edge, ""))).alias("colunas"),
+        F.transform(names, lambda n: F.lower(strip_space(n))).alias("colunas"),
     ).dropDuplicates(["arquivo"])
 
 

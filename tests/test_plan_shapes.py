@@ -13,7 +13,8 @@ def test_cleaning_is_native_and_pruned(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     plan = _plan(jobs.clean_accidents(spark, folder))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "Exchange" not in plan
+    # At most a round-robin spread of a thinly split input; never a keyed shuffle.
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
     # The free-text note is never read.
     narrow = _plan(jobs.clean_km(spark, folder))
     assert "observacao" not in narrow and "horario" not in narrow
@@ -36,3 +37,13 @@ def test_reports_aggregate_before_the_dimension_join(spark, data_dir):
 def test_filters_reach_the_scan(spark, data_dir):
     plan = _plan(jobs.accidents_by_hour(spark, os.path.join(data_dir, "sf0.01")))
     assert "PushedFilters: [IsNotNull(horario)]" in plan
+
+
+def test_well_split_input_is_not_spread(spark, data_dir):
+    from roadstar.jobs import feed
+    from roadstar.operators.cleaning import spread_thin_input
+
+    raw = feed(spark, os.path.join(data_dir, "sf0.01"))
+    split = raw.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread_thin_input(split) is split
+    assert spread_thin_input(raw).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
