@@ -12,6 +12,13 @@ from roadstar.sources.warehouse import Warehouse
 TRUNCATE_ORDER = [schema.FACT] + schema.DIMENSIONS
 
 
+def create_warehouse(spark: SparkSession, root: str) -> None:
+    """Create (or recreate) the four tables at ``root``, empty and typed."""
+    wh = Warehouse(spark, root)
+    for name in schema.DIMENSIONS + [schema.FACT]:
+        wh.truncate(name)
+
+
 def truncate_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Empty all four tables, fact first, keeping their schemas.
 

@@ -87,3 +87,14 @@ def test_stream_restart_neither_loses_nor_repeats(spark, data_dir):
     q = start_feed_cleaning(spark, landing, out, ckpt, feed_schema=raw.schema)
     q.awaitTermination()
     assert _sorted(spark.read.parquet(out)) == _sorted(clean_accidents(raw))
+
+
+def test_create_then_load_starts_keys_at_one(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="roadstar-wh-")
+    maintenance.create_warehouse(spark, root)
+    wh = Warehouse(spark, root)
+    assert all(wh.table(t).count() == 0 for t in schema.TABLES)
+    out = append.append_batch(feed(spark, os.path.join(data_dir, SF)), root, "b1")
+    assert out.count() == wh.table(schema.FACT).count()
+    assert wh.table(schema.FACT).agg(F.min("id_fato")).first()[0] == 1
+    assert wh.table(schema.DIM_DATE).agg(F.min("id_data")).first()[0] == 1
