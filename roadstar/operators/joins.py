@@ -5,12 +5,14 @@ key (a dimension, a per-file header).  Two physical strategies:
 
 * the lookup side is small (its row count is checked, not assumed):
   broadcast it, so the large side is never shuffled;
-* otherwise: split off the *hot* keys of the large side -- keys holding
-  more than ``total / max_hot_keys`` rows, so there are at most
-  ``max_hot_keys`` of them -- and join those rows against a broadcast of
-  just their lookup rows; the remaining rows have no dominant key and
-  take an ordinary shuffle join.  Hot keys are found with a grouped
-  count, which Spark pre-aggregates on the map side.
+* otherwise a salted shuffle join.  The hot keys of the large side --
+  at most ``max_hot_keys`` keys holding more than ``min_hot_rows`` rows,
+  found by a pre-aggregated key count and a top-k, so their number is
+  bounded -- are broadcast as a flag.  Rows with a hot key get a random
+  salt in ``[0, salts)``; lookup rows of hot keys are repeated once per
+  salt; everything else has salt 0.  One shuffle join on (keys, salt)
+  then spreads each hot key over ``salts`` tasks, in a single pass over
+  the large side.
 """
 
 from __future__ import annotations
@@ -22,11 +24,12 @@ from pyspark.sql import functions as F
 
 # Lookup tables up to this many rows are broadcast.
 BROADCAST_ROWS = 1_000_000
-# At most this many keys are treated as hot; a key is hot when it holds
-# more than 1 / MAX_HOT_KEYS of the large side's rows.
+# At most this many keys are salted.
 MAX_HOT_KEYS = 1_000
-# Keys below this many rows are never worth splitting off.
-MIN_HOT_ROWS = 100_000
+# A key is hot when it holds more than this many rows.
+MIN_HOT_ROWS = 1_000_000
+# Each hot key is spread over this many tasks.
+SALTS = 64
 
 
 def _key_condition(left: DataFrame, right: DataFrame, keys: list[str], renamed: list[str], null_safe: bool):
@@ -44,35 +47,70 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, null_saf
     return left.join(r, _key_condition(left, r, keys, renamed, null_safe), how).drop(*renamed)
 
 
+def hot_keys(key_source: DataFrame, keys: list[str], max_hot_keys: int, min_hot_rows: int) -> DataFrame:
+    """The most frequent keys holding more than ``min_hot_rows`` rows, at most ``max_hot_keys``.
+
+    The key counts are pre-aggregated on the map side and cut to a top-k,
+    so at most ``max_hot_keys`` key values reach the driver; they are
+    computed once and reused by both sides of the salted join.
+    """
+    counts = key_source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    top = counts.where(F.col("_rows") > min_hot_rows).orderBy(F.desc("_rows")).limit(max_hot_keys).select(*keys)
+    return key_source.sparkSession.createDataFrame(top.collect(), top.schema)
+
+
 def lookup_join(
     left: DataFrame,
     right: DataFrame,
     keys: list[str],
     how: str = "left",
     null_safe: bool = False,
-    broadcast_rows: int = BROADCAST_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    min_hot_rows: int = MIN_HOT_ROWS,
+    broadcast_rows: int | None = None,
+    key_source: DataFrame | None = None,
+    unique_left: bool = False,
+    max_hot_keys: int | None = None,
+    min_hot_rows: int | None = None,
+    salts: int | None = None,
 ) -> DataFrame:
     """Join ``left`` to ``right`` (at most one row per key) on ``keys``.
 
     ``how`` is ``left`` or ``inner``.  With ``null_safe`` NULL keys match
     NULL keys.  Output: the columns of ``left`` followed by the non-key
     columns of ``right``.  The row count of ``right`` is computed here, so
-    pass a materialised or cheap-to-scan table.
+    pass a materialised or cheap-to-scan table.  ``key_source`` is a
+    cheaper table with the same key values as ``left`` (for instance the
+    stored table ``left`` was derived from) for finding hot keys;
+    ``unique_left`` says ``left`` has one row per key (an aggregate), so
+    it cannot be skewed.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"lookup_join supports left and inner joins, not {how}")
+    broadcast_rows = BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
     if right.count() <= broadcast_rows:
         return _join(left, right, keys, how, null_safe, hint=True)
+    if unique_left:
+        return _join(left, right, keys, how, null_safe, hint=False)
 
-    total = left.count()
-    threshold = max(min_hot_rows, total // max_hot_keys)
-    hot = left.groupBy(*keys).count().where(F.col("count") > threshold).drop("count")
-    # At most max_hot_keys rows by construction, so broadcasting is bounded.
-    hot_right = _join(right, hot, keys, "left_semi", null_safe, hint=True)
-    hot_left = _join(left, hot, keys, "left_semi", null_safe, hint=True)
-    cold_left = _join(left, hot, keys, "left_anti", null_safe, hint=True)
-    return _join(hot_left, hot_right, keys, how, null_safe, hint=True).unionByName(
-        _join(cold_left, right, keys, how, null_safe, hint=False)
+    salts = SALTS if salts is None else salts
+    hot = hot_keys(
+        key_source if key_source is not None else left.select(*keys),
+        keys,
+        MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys,
+        MIN_HOT_ROWS if min_hot_rows is None else min_hot_rows,
+    ).withColumn("_hot", F.lit(True))
+    flagged = _join(left, hot, keys, "left", null_safe, hint=True)
+    salted_left = flagged.withColumn(
+        "_salt", F.when(F.col("_hot"), (F.rand(29) * salts).cast("int")).otherwise(F.lit(0))
+    ).drop("_hot")
+    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = (
+        _join(right, hot, keys, "left", null_safe, hint=True).withColumn("_salt", F.explode(spread)).drop("_hot")
+    )
+    renamed = [f"_lookup_{k}" for k in keys]
+    r = salted_right.select(
+        *[F.col(k).alias(n) for k, n in zip(keys, renamed)],
+        F.col("_salt").alias("_lookup_salt"),
+        *[c for c in salted_right.columns if c not in keys and c != "_salt"],
     )
+    cond = _key_condition(salted_left, r, keys, renamed, null_safe) & (salted_left["_salt"] == r["_lookup_salt"])
+    return salted_left.join(r, cond, how).drop(*renamed, "_lookup_salt", "_salt")

@@ -38,7 +38,7 @@ def _via(fact: DataFrame, dim: DataFrame, key: str, attrs: list[str], **measures
     """
     aggs = [F.count(F.lit(1)).alias("_n")] + [m.alias(name) for name, m in measures.items()]
     per_key = fact.groupBy(key).agg(*aggs)
-    return lookup_join(per_key, dim.select(key, *attrs), [key], how="inner")
+    return lookup_join(per_key, dim.select(key, *attrs), [key], how="inner", unique_left=True)
 
 
 def _rounded_mean(total: str, rows: str) -> Column:

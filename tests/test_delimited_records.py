@@ -91,6 +91,7 @@ def test_hot_file_is_split_off(spark, monkeypatch):
 
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
+    monkeypatch.setattr(joins, "SALTS", 4)
     header = ";".join(schema.RAW_COLUMNS)
     rows = [(f, 1, bytearray(header.encode())) for f in ("hot.csv", "cold.csv")]
     rows += [("hot.csv", i, bytearray(f"{i}/1/2024".encode())) for i in range(2, 400)]

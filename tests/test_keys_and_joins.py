@@ -32,6 +32,7 @@ def test_copies_get_consecutive_keys_across_tasks(spark):
 def test_lookup_join_hot_keys_null_safe(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 50)
+    monkeypatch.setattr(joins, "SALTS", 4)
     left = spark.createDataFrame(
         [(None, "a")] * 300 + [(1, "b")] * 5 + [(2, "c")] * 2 + [(9, "z")], "k int, tag string"
     )
@@ -41,3 +42,16 @@ def test_lookup_join_hot_keys_null_safe(spark, monkeypatch):
     assert counts == {(None, 100): 300, (1, 101): 5, (2, 102): 2, (9, None): 1}
     inner = joins.lookup_join(left, right, ["k"], how="inner", null_safe=False)
     assert inner.count() == 7
+
+
+def test_hot_key_rows_are_spread_over_salts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 100)
+    monkeypatch.setattr(joins, "SALTS", 8)
+    left = spark.range(0, 4000).select(F.when(F.col("id") < 3000, 0).otherwise(F.col("id")).alias("k"))
+    right = spark.range(0, 4000).select(F.col("id").alias("k"), (F.col("id") + 1).alias("v"))
+    out = joins.lookup_join(left, right, ["k"], how="left")
+    assert out.count() == 4000
+    assert out.where("k = 0 and v = 1").count() == 3000
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
