@@ -241,6 +241,11 @@ def profile_row_counts(spark, folder):
     )
 
 
+def landing_delay_by_month(spark, folder):
+    """Feed lateness per landing month: how many records arrive long after the accident."""
+    return profiles.landing_delay_by_month(feed(spark, folder))
+
+
 # --- reports over the stored star ------------------------------------------------
 
 def accidents_by_month(spark, folder):

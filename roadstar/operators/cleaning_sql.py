@@ -51,12 +51,12 @@ _parsed_metrics = ",\n    ".join(f"coalesce({_num(c)}, 0) AS {c}" for c in schem
 
 CLEAN_CHAIN = f"""
 cells AS (
-  SELECT arquivo, linha,
+  SELECT arquivo, linha, recebido_em,
     {_cells}
   FROM acidentes_brutos
 ),
 prepared AS (
-  SELECT arquivo, linha,
+  SELECT arquivo, linha, recebido_em,
     regexp_full_match(coalesce(data, ''), '{_DATE}') AS data_ok,
     TRY_CAST(regexp_extract(data, '^{_DATE}$', 1) AS INTEGER) AS d_dia,
     TRY_CAST(regexp_extract(data, '^{_DATE}$', 2) AS INTEGER) AS d_mes,
@@ -104,7 +104,7 @@ rounded AS (
   FROM typed
 ),
 parsed AS (
-  SELECT arquivo, linha, data, horario, n_da_ocorrencia, tipo_de_ocorrencia,
+  SELECT arquivo, linha, recebido_em, data, horario, n_da_ocorrencia, tipo_de_ocorrencia,
     TRY_CAST((CASE WHEN p100 - floor(p100) = 0.5 AND ((km_hi * 100 - p100) + (km_x - km_hi) * 100) > 0 THEN ceil(p100)
                    WHEN p100 - floor(p100) = 0.5 AND ((km_hi * 100 - p100) + (km_x - km_hi) * 100) < 0 THEN floor(p100)
                    WHEN p100 - floor(p100) = 0.5 THEN 2 * round(p100 / 2)
@@ -194,3 +194,13 @@ PROFILE_ROW_COUNTS_SQL = with_clean(
     "UNION ALL SELECT 'dim_ocorrencia', CAST(count(DISTINCT n_da_ocorrencia) AS BIGINT) FROM clean "
     "UNION ALL SELECT 'fato_acidentes', CAST(count(*) AS BIGINT) FROM clean"
 )
+
+LANDING_DELAY_BY_MONTH_SQL = with_clean("""
+SELECT CAST(year(dia) AS INTEGER) AS ano_recebimento, CAST(month(dia) AS INTEGER) AS mes_recebimento,
+       CAST(count(*) AS BIGINT) AS registros, CAST(count(data) AS BIGINT) AS com_data_valida,
+       CAST(count(*) FILTER (WHERE dia - data > 30) AS BIGINT) AS atrasados,
+       CAST(max(dia - data) AS INTEGER) AS atraso_max_dias
+FROM (SELECT DATE '1970-01-01' + CAST(floor(epoch(recebido_em) / 86400) AS INTEGER) AS dia, data FROM parsed) t
+GROUP BY 1, 2
+ORDER BY 1, 2
+""")

@@ -48,3 +48,32 @@ def profile_row_counts(counts: dict[str, DataFrame]) -> DataFrame:
         for name, df in counts.items()
     ]
     return reduce(lambda a, b: a.unionByName(b), rows)
+
+
+LATE_DAYS = 30
+
+
+def landing_delay_by_month(raw: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """Feed lateness per landing month (UTC), copies counted each time.
+
+    (ano_recebimento, mes_recebimento, registros, com_data_valida,
+    atrasados, atraso_max_dias): records landed in the month, those with a
+    valid accident date, those landed more than ``late_days`` days after
+    the accident, and the longest delay in days.  Landing days come from
+    epoch seconds, so the result does not depend on the session time zone.
+    """
+    from roadstar.functions import clean_date
+
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("recebido_em")) / 86400).cast("int"))
+    rows = raw.select(day.alias("_dia"), clean_date(F.col("data")).alias("_data"))
+    delay = F.datediff(F.col("_dia"), F.col("_data"))
+    return (
+        rows.groupBy(F.year("_dia").alias("ano_recebimento"), F.month("_dia").alias("mes_recebimento"))
+        .agg(
+            F.count(F.lit(1)).alias("registros"),
+            F.count("_data").alias("com_data_valida"),
+            F.count_if(delay > late_days).cast("bigint").alias("atrasados"),
+            F.max(delay).alias("atraso_max_dias"),
+        )
+        .orderBy("ano_recebimento", "mes_recebimento")
+    )

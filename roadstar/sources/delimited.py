@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from roadstar import schema
 from roadstar.functions.text import strip_space
 from roadstar.operators.joins import lookup_join
+from roadstar.operators.keys import materialise
 from roadstar.sources.feed import MissingColumnError
 
 ENCODING = "ISO-8859-1"
@@ -85,7 +86,9 @@ def decode_records(records: DataFrame, columns: list[str] = schema.RAW_COLUMNS,
     ``arquivo`` (one header row per file), so a very large file does not
     land in one task.
     """
-    headers = file_headers(records)
+    # One row per file, stored once: checked, counted and joined without
+    # rescanning the records.
+    headers = materialise(file_headers(records), "headers")
     if check:
         check_headers(headers, columns)
     positions = headers.select(
