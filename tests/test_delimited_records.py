@@ -65,8 +65,9 @@ def test_odd_records(spark):
     assert _spark_decode(df) == _python_decode(rows)
 
 
-def test_whole_table_matches_reference(spark, data_dir):
-    df = spark.read.parquet(os.path.join(data_dir, "sf0.01", "linhas_csv.parquet"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_whole_table_matches_reference(spark, data_dir, folder):
+    df = spark.read.parquet(os.path.join(data_dir, folder, "linhas_csv.parquet"))
     rows = [(r["arquivo"], r["linha"], r["conteudo"]) for r in df.collect()]
     assert _spark_decode(df) == _python_decode(rows)
 
@@ -102,3 +103,26 @@ def test_hot_file_is_split_off(spark, monkeypatch):
     assert "BroadcastHashJoin" in plan
     assert out.count() == 399
     assert out.where(F.col("data").isNull()).count() == 0
+
+
+def test_refresh_from_files_matches_sql_over_python_decoding(spark, data_dir):
+    import collections
+
+    import duckdb
+    import pandas as pd
+
+    from roadstar import jobs
+    from roadstar.operators import star_sql
+
+    folder = os.path.join(data_dir, "sf0.01")
+    df = spark.read.parquet(os.path.join(folder, "linhas_csv.parquet"))
+    decoded = _python_decode([(r["arquivo"], r["linha"], r["conteudo"]) for r in df.collect()])
+    feed = pd.DataFrame(
+        [(a, l, None, *v) for (a, l), v in decoded.items()],
+        columns=["arquivo", "linha", "recebido_em", *schema.RAW_COLUMNS],
+    ).astype({"recebido_em": "datetime64[ns, UTC]"})
+    con = duckdb.connect()
+    con.register("acidentes_brutos", feed)
+    expected = collections.Counter(con.execute(star_sql.FACT_ACCIDENTS_SQL).fetchall())
+    got = collections.Counter(tuple(r) for r in jobs.warehouse_refresh_from_csv(spark, folder).collect())
+    assert got == expected
