@@ -50,9 +50,11 @@ def first_labels(clean: DataFrame) -> DataFrame:
     one row.  ``min_by`` aggregates partially on the map side, so the
     shared number 0 costs one row per map task in the shuffle.
     """
-    first = F.min_by(
-        F.struct("tipo_de_ocorrencia", "tipo_de_acidente"), F.struct("arquivo", "linha")
+    # NULL flags first, so rows with a NULL arquivo or linha come last.
+    position = F.struct(
+        F.col("arquivo").isNull(), F.col("arquivo"), F.col("linha").isNull(), F.col("linha")
     )
+    first = F.min_by(F.struct("tipo_de_ocorrencia", "tipo_de_acidente"), position)
     return clean.groupBy("n_da_ocorrencia").agg(first.alias("_r")).select(
         "n_da_ocorrencia", "_r.tipo_de_ocorrencia", "_r.tipo_de_acidente"
     )

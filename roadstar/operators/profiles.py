@@ -33,11 +33,12 @@ def profile_sample(clean: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     first = (
         clean.where(F.col("trecho").isNotNull())
         .select("arquivo", "linha", "trecho")
-        .orderBy("arquivo", "linha")
+        .orderBy(F.col("arquivo").asc_nulls_last(), F.col("linha").asc_nulls_last())
         .limit(size)
     )
     # At most `size` rows: a single-partition window is bounded here.
-    pos = F.row_number().over(Window.orderBy("arquivo", "linha")).cast("int")
+    order = Window.orderBy(F.col("arquivo").asc_nulls_last(), F.col("linha").asc_nulls_last())
+    pos = F.row_number().over(order).cast("int")
     return first.select(pos.alias("posicao"), "arquivo", "linha", "trecho").orderBy("posicao")
 
 

@@ -27,8 +27,9 @@ def _max_key(df: DataFrame, key: str) -> int:
 
 
 def _new_members(candidates: DataFrame, stored: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
+    """Candidates (one row per key) whose key is not yet a stored member."""
     found = stored.select(*keys).withColumn("_stored", F.lit(True))
-    probe = lookup_join(candidates, found, keys, how="left", null_safe=null_safe)
+    probe = lookup_join(candidates, found, keys, how="left", null_safe=null_safe, unique_left=True)
     return probe.where(F.col("_stored").isNull()).drop("_stored")
 
 
@@ -78,13 +79,14 @@ def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
     )
     new_facts = materialise(new_facts, "append-fact")
 
-    # Before commit: the new facts must reference existing members and keys
-    # must stay unique.  New fact keys lie above the stored maximum, so only
-    # the batch's facts need checking, never the whole stored fact.
-    combined = {**updated, schema.FACT: new_facts}
-    checks = quality.check_foreign_keys(combined).select(F.col("orfaos").alias("n")).unionByName(
-        quality.check_unique_keys(combined).select(F.col("duplicados").alias("n"))
-    )
+    # Before commit: the new facts must reference members of the updated
+    # dimensions, and keys must stay unique.  New members were checked
+    # against the stored ones when they were found, and all new keys lie
+    # above the stored maxima, so uniqueness is checked within the batch
+    # only -- the cost follows the batch, not the stored warehouse.
+    checks = quality.check_foreign_keys({**updated, schema.FACT: new_facts}).select(
+        F.col("orfaos").alias("n")
+    ).unionByName(quality.check_unique_keys({**new_dims, schema.FACT: new_facts}).select(F.col("duplicados").alias("n")))
     if checks.where(F.col("n") > 0).count():
         raise quality.ValidationError("batch would break warehouse keys; nothing was appended")
 
