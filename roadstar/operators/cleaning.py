@@ -20,7 +20,8 @@ ROW_ID = ["arquivo", "linha"]
 
 
 def _cell(name: str) -> Column:
-    return F.col(name)
+    """A raw cell as text (a no-op for text columns; typed feeds are read as their text)."""
+    return F.col(name).cast("string")
 
 
 def spread_thin_input(df: DataFrame) -> DataFrame:

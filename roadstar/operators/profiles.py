@@ -66,7 +66,7 @@ def landing_delay_by_month(raw: DataFrame, late_days: int = LATE_DAYS) -> DataFr
     from roadstar.functions import clean_date
 
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("recebido_em")) / 86400).cast("int"))
-    rows = raw.select(day.alias("_dia"), clean_date(F.col("data")).alias("_data"))
+    rows = raw.select(day.alias("_dia"), clean_date(F.col("data").cast("string")).alias("_data"))
     delay = F.datediff(F.col("_dia"), F.col("_data"))
     return (
         rows.groupBy(F.year("_dia").alias("ano_recebimento"), F.month("_dia").alias("mes_recebimento"))
