@@ -86,6 +86,8 @@ def refresh_warehouse(feed: DataFrame, root: str) -> RefreshResult:
     counts = profile_row_counts(
         {"entrada": feed, **{n: wh.table(n) for n in schema.DIMENSIONS}, schema.FACT: wh.table(schema.FACT)}
     )
+    # Five numbers, computed now so the report stays valid after later loads.
+    counts = feed.sparkSession.createDataFrame(counts.collect(), counts.schema)
     return RefreshResult(fact=wh.table(schema.FACT), checks=checks, row_counts=counts)
 
 
