@@ -1,7 +1,7 @@
 """Column groups, labels and table schemas of the accident warehouse.
 
-Table and column names stay in Portuguese because they are the output
-contract of the warehouse: ``data`` (date), ``horario`` (time of day),
+Table and column names stay in Portuguese because they are the names the
+warehouse publishes: ``data`` (date), ``horario`` (time of day),
 ``trecho`` (road), ``sentido`` (direction), ``ilesos`` (uninjured),
 ``mortos`` (dead), ``gravidade`` (severity), ``não informado`` (not
 reported).

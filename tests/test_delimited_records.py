@@ -1,4 +1,4 @@
-"""Raw record decoding against Python's csv reader as a brute-force reference."""
+"""Raw record decoding against a brute-force decoder built on Python's csv reader."""
 
 import csv
 import io
@@ -13,7 +13,7 @@ from roadstar.sources.feed import MissingColumnError
 
 
 def _python_decode(rows):
-    """Reference decoder: one record at a time with the standard library."""
+    """Brute-force decoder: one record at a time with the standard library."""
     headers = {}
     for arquivo, linha, data in rows:
         if linha == 1:
@@ -66,7 +66,7 @@ def test_odd_records(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_whole_table_matches_reference(spark, data_dir, folder):
+def test_whole_table_matches_python_decoding(spark, data_dir, folder):
     df = spark.read.parquet(os.path.join(data_dir, folder, "linhas_csv.parquet"))
     rows = [(r["arquivo"], r["linha"], r["conteudo"]) for r in df.collect()]
     assert _spark_decode(df) == _python_decode(rows)
