@@ -69,27 +69,3 @@ LOOKUP_OCCURRENCE_KEY_SQL = with_star(
     "SELECT c.arquivo, c.linha, c.n_da_ocorrencia, o.id_ocorrencia FROM clean c "
     "LEFT JOIN dim_ocorrencia o ON o.n_da_ocorrencia = c.n_da_ocorrencia"
 )
-
-FEED_STREAM_INGEST_SQL = with_star(
-    "SELECT arquivo, linha, data, horario, n_da_ocorrencia, tipo_de_ocorrencia, km, trecho, sentido, "
-    f"tipo_de_acidente, {', '.join(schema.METRICS)}, dia, mes, ano, trimestre, dia_semana, "
-    "total_veiculos_envolvidos, total_vitimas, gravidade_acidente FROM clean"
-)
-
-# Appending the feed to the stored star: stored occurrence members keep
-# their labels; a new number takes the labels of its first feed row.
-WAREHOUSE_APPEND_BATCH_SQL = with_star("""
-SELECT c.data AS data_completa, c.km, c.trecho, c.sentido, c.n_da_ocorrencia,
-       CASE WHEN s.n_da_ocorrencia IS NOT NULL THEN s.tipo_de_ocorrencia ELSE b.tipo_de_ocorrencia END
-         AS tipo_de_ocorrencia,
-       CASE WHEN s.n_da_ocorrencia IS NOT NULL THEN s.tipo_de_acidente ELSE b.tipo_de_acidente END
-         AS tipo_de_acidente,
-       c.horario, c.total_veiculos_envolvidos, c.total_vitimas, c.gravidade_acidente
-FROM clean c
-LEFT JOIN dim_ocorrencia s ON s.n_da_ocorrencia = c.n_da_ocorrencia
-LEFT JOIN b_dim_ocorrencia b ON b.n_da_ocorrencia = c.n_da_ocorrencia
-""")
-
-WAREHOUSE_TRUNCATE_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS tabela, CAST(0 AS BIGINT) AS linhas" for t in [schema.FACT] + schema.DIMENSIONS
-)
