@@ -28,12 +28,6 @@ from roadstar.session import work_folder
 _POSITION_BITS = 33
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
@@ -61,10 +55,13 @@ def materialise_ordered(
     rows with a ``_stamp`` column that encodes partition index and
     position within the partition.
     """
-    n = _partitions(df, partitions)
     salted = df.withColumn("_salt", F.rand(17))
     full_order = order + [F.col("_salt")]
-    ranged = salted.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
+    # Without a fixed count, adaptive execution sizes the range partitions by
+    # bytes, merging only neighbouring ranges, so the order is kept.
+    ranged = (
+        salted.repartitionByRange(partitions, *full_order) if partitions else salted.repartitionByRange(*full_order)
+    ).sortWithinPartitions(*full_order)
     if then is not None:
         ranged = then(ranged)
     stamped = ranged.withColumn("_stamp", F.monotonically_increasing_id())
