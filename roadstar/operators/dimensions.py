@@ -20,7 +20,7 @@ def location_order() -> list:
     return [F.col("sentido").asc_nulls_last(), F.col("trecho").asc_nulls_last(), F.col("km").asc_nulls_last()]
 
 
-def dim_date(clean: DataFrame) -> DataFrame:
+def dim_date(clean: DataFrame, scope: str | None = None) -> DataFrame:
     """Distinct observed dates with calendar parts, keyed 1..N in date order."""
     d = F.col("data_completa")
     dates = clean.select(F.col("data").alias("data_completa")).distinct()
@@ -32,13 +32,13 @@ def dim_date(clean: DataFrame) -> DataFrame:
         F.quarter(d).alias("trimestre"),
         weekday_name(d).alias("dia_semana"),
     )
-    return ordered_keys(parts, [d.asc()], "id_data")
+    return ordered_keys(parts, [d.asc()], "id_data", scope=scope)
 
 
-def dim_location(clean: DataFrame) -> DataFrame:
+def dim_location(clean: DataFrame, scope: str | None = None) -> DataFrame:
     """Distinct (km, trecho, sentido), NULL equal to NULL, keyed by sentido, trecho, km."""
     triples = clean.select("km", "trecho", "sentido").distinct()
-    return ordered_keys(triples, location_order(), "id_localizacao").select(
+    return ordered_keys(triples, location_order(), "id_localizacao", scope=scope).select(
         "id_localizacao", "km", "trecho", "sentido"
     )
 
@@ -60,6 +60,6 @@ def first_labels(clean: DataFrame) -> DataFrame:
     )
 
 
-def dim_occurrence(clean: DataFrame) -> DataFrame:
+def dim_occurrence(clean: DataFrame, scope: str | None = None) -> DataFrame:
     """One row per occurrence number, labels from its first row, keyed by number."""
-    return ordered_keys(first_labels(clean), [F.col("n_da_ocorrencia").asc()], "id_ocorrencia")
+    return ordered_keys(first_labels(clean), [F.col("n_da_ocorrencia").asc()], "id_ocorrencia", scope=scope)

@@ -28,14 +28,14 @@ from roadstar.session import work_folder
 _POSITION_BITS = 33
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
+def materialise(df: DataFrame, name: str, scope: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
     One computation of the plan, columnar storage on shared storage, and a
     cut lineage: executors lost later re-read the files instead of
     recomputing the plan.
     """
-    path = work_folder(df.sparkSession, name)
+    path = work_folder(df.sparkSession, name, scope)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -45,6 +45,7 @@ def materialise_ordered(
     order: list[Column],
     partitions: int | None = None,
     then: Callable[[DataFrame], DataFrame] | None = None,
+    scope: str | None = None,
 ) -> DataFrame:
     """Range-partition and sort ``df`` by ``order``, stamp and materialise it.
 
@@ -65,7 +66,7 @@ def materialise_ordered(
     if then is not None:
         ranged = then(ranged)
     stamped = ranged.withColumn("_stamp", F.monotonically_increasing_id())
-    return materialise(stamped.drop("_salt") if "_salt" in stamped.columns else stamped, "ordered")
+    return materialise(stamped.drop("_salt") if "_salt" in stamped.columns else stamped, "ordered", scope)
 
 
 def number_materialised(stamped: DataFrame, key: str) -> DataFrame:
@@ -84,11 +85,13 @@ def number_materialised(stamped: DataFrame, key: str) -> DataFrame:
     )
 
 
-def ordered_keys(df: DataFrame, order: list[Column], key: str, partitions: int | None = None) -> DataFrame:
+def ordered_keys(
+    df: DataFrame, order: list[Column], key: str, partitions: int | None = None, scope: str | None = None
+) -> DataFrame:
     """``df`` with a new first column ``key`` numbering rows 1..N in ``order``.
 
     ``order`` must be a total order up to identical rows.  The result does
     not depend on how the input is split.
     """
-    numbered = number_materialised(materialise_ordered(df, order, partitions), key)
+    numbered = number_materialised(materialise_ordered(df, order, partitions, scope=scope), key)
     return numbered.select(key, *[c for c in numbered.columns if c != key])

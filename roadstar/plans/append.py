@@ -19,6 +19,7 @@ from roadstar.operators import dimensions, fact, quality
 from roadstar.operators.joins import lookup_join
 from roadstar.operators.keys import materialise, number_materialised, ordered_keys
 from roadstar.plans.refresh import narrow
+from roadstar.session import remove_folder, work_folder
 from roadstar.sources.warehouse import Warehouse
 
 
@@ -33,8 +34,8 @@ def _new_members(candidates: DataFrame, stored: DataFrame, keys: list[str], null
     return probe.where(F.col("_stored").isNull()).drop("_stored")
 
 
-def _numbered(df: DataFrame, order, key: str, start: int) -> DataFrame:
-    return ordered_keys(df, order, "_k").withColumn(key, F.col("_k") + F.lit(start)).drop("_k")
+def _numbered(df: DataFrame, order, key: str, start: int, scope: str) -> DataFrame:
+    return ordered_keys(df, order, "_k", scope=scope).withColumn(key, F.col("_k") + F.lit(start)).drop("_k")
 
 
 def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
@@ -46,23 +47,24 @@ def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
     spark = feed.sparkSession
     wh = Warehouse(spark, root)
     stored = {name: wh.table(name, exclude_load=load) for name in schema.TABLES}
-    clean = fact.ordered_clean(feed, narrow=True)
+    scope = work_folder(spark, "append")
+    clean = fact.ordered_clean(feed, narrow=True, scope=scope)
 
     d = F.col("data_completa")
     dates = _new_members(clean.select(F.col("data").alias("data_completa")).distinct(), stored[schema.DIM_DATE],
                          ["data_completa"], False)
     dates = dates.select("data_completa", F.dayofmonth(d).alias("dia"), F.month(d).alias("mes"),
                          F.year(d).alias("ano"), F.quarter(d).alias("trimestre"), weekday_name(d).alias("dia_semana"))
-    new_dates = _numbered(dates, [d.asc()], "id_data", _max_key(stored[schema.DIM_DATE], "id_data"))
+    new_dates = _numbered(dates, [d.asc()], "id_data", _max_key(stored[schema.DIM_DATE], "id_data"), scope)
 
     locs = _new_members(clean.select("km", "trecho", "sentido").distinct(), stored[schema.DIM_LOCATION],
                         fact.LOCATION_KEYS, True)
     new_locs = _numbered(locs, dimensions.location_order(), "id_localizacao",
-                         _max_key(stored[schema.DIM_LOCATION], "id_localizacao"))
+                         _max_key(stored[schema.DIM_LOCATION], "id_localizacao"), scope)
 
     occs = _new_members(dimensions.first_labels(clean), stored[schema.DIM_OCCURRENCE], ["n_da_ocorrencia"], False)
     new_occs = _numbered(occs, [F.col("n_da_ocorrencia").asc()], "id_ocorrencia",
-                         _max_key(stored[schema.DIM_OCCURRENCE], "id_ocorrencia"))
+                         _max_key(stored[schema.DIM_OCCURRENCE], "id_ocorrencia"), scope)
 
     new_dims = {
         schema.DIM_DATE: narrow(schema.DIM_DATE, new_dates),
@@ -77,7 +79,7 @@ def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
         fact.build_fact(numbered, updated[schema.DIM_DATE], updated[schema.DIM_LOCATION],
                         updated[schema.DIM_OCCURRENCE]),
     )
-    new_facts = materialise(new_facts, "append-fact")
+    new_facts = materialise(new_facts, "fact", scope)
 
     # Before commit: the new facts must reference members of the updated
     # dimensions, and keys must stay unique.  New members were checked
@@ -96,6 +98,7 @@ def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
 
     final = {n: wh.table(n) for n in schema.DIMENSIONS}
     appended = wh.load_table(schema.FACT, load)
+    remove_folder(spark, scope)
     out = lookup_join(appended, final[schema.DIM_DATE].select("id_data", "data_completa"), ["id_data"], "inner")
     out = lookup_join(out, final[schema.DIM_LOCATION].select("id_localizacao", "km", "trecho", "sentido"),
                       ["id_localizacao"], "inner")

@@ -30,6 +30,7 @@ from roadstar.operators import dimensions, fact, quality
 from roadstar.operators.keys import materialise, number_materialised
 from roadstar.operators.profiles import profile_row_counts
 from roadstar.sources.delimited import decode_records
+from roadstar.session import remove_folder, work_folder
 from roadstar.sources.warehouse import Warehouse
 
 
@@ -41,14 +42,18 @@ class Star:
     clean: DataFrame
 
 
-def build_star(feed: DataFrame) -> Star:
-    """Clean ``feed`` and build the three dimensions and the fact."""
-    ordered = fact.ordered_clean(feed, narrow=False)
-    dim_data = dimensions.dim_date(ordered)
-    dim_loc = dimensions.dim_location(ordered)
-    dim_occ = dimensions.dim_occurrence(ordered)
+def build_star(feed: DataFrame, scope: str | None = None) -> Star:
+    """Clean ``feed`` and build the three dimensions and the fact.
+
+    Intermediate tables are stored under ``scope`` when given (a run's own
+    scratch folder), otherwise under the checkpoint folder.
+    """
+    ordered = fact.ordered_clean(feed, narrow=False, scope=scope)
+    dim_data = dimensions.dim_date(ordered, scope)
+    dim_loc = dimensions.dim_location(ordered, scope)
+    dim_occ = dimensions.dim_occurrence(ordered, scope)
     numbered = number_materialised(ordered, "id_fato")
-    built = materialise(fact.build_fact(numbered, dim_data, dim_loc, dim_occ), "fact")
+    built = materialise(fact.build_fact(numbered, dim_data, dim_loc, dim_occ), "fact", scope)
     tables = {
         schema.DIM_DATE: dim_data,
         schema.DIM_LOCATION: dim_loc,
@@ -78,16 +83,21 @@ def refresh_warehouse(feed: DataFrame, root: str) -> RefreshResult:
     file commit but not as a group; since the output is a pure function of
     the input, rerunning after a failure restores a consistent warehouse.
     """
-    star = build_star(feed)
+    spark = feed.sparkSession
+    scope = work_folder(spark, "refresh")
+    star = build_star(feed, scope)
     checks = quality.enforce(star.tables)
-    wh = Warehouse(feed.sparkSession, root)
+    wh = Warehouse(spark, root)
     for name in schema.TABLES:
         wh.replace(name, narrow(name, star.tables[name]))
     counts = profile_row_counts(
         {"entrada": feed, **{n: wh.table(n) for n in schema.DIMENSIONS}, schema.FACT: wh.table(schema.FACT)}
     )
     # Five numbers, computed now so the report stays valid after later loads.
-    counts = feed.sparkSession.createDataFrame(counts.collect(), counts.schema)
+    counts = spark.createDataFrame(counts.collect(), counts.schema)
+    # The run's intermediate tables are no longer needed; a failed run leaves
+    # them for inspection.
+    remove_folder(spark, scope)
     return RefreshResult(fact=wh.table(schema.FACT), checks=checks, row_counts=counts)
 
 

@@ -31,6 +31,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder path for one run's outputs, under the checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/roadstar/{name}-{uuid.uuid4().hex}"
+def work_folder(spark: SparkSession, name: str, scope: str | None = None) -> str:
+    """A fresh folder path for one step's files.
+
+    Under ``scope`` (a run's own scratch folder) when given, otherwise under
+    the checkpoint folder.
+    """
+    base = scope.rstrip("/") if scope else f"{checkpoint_dir(spark).rstrip('/')}/roadstar"
+    return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

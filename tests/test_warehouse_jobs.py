@@ -98,3 +98,16 @@ def test_create_then_load_starts_keys_at_one(spark, data_dir):
     assert out.count() == wh.table(schema.FACT).count()
     assert wh.table(schema.FACT).agg(F.min("id_fato")).first()[0] == 1
     assert wh.table(schema.DIM_DATE).agg(F.min("id_data")).first()[0] == 1
+
+
+def test_refresh_removes_its_scratch_folder(spark, data_dir):
+    from roadstar.session import checkpoint_dir
+
+    base = checkpoint_dir(spark).replace("file:", "") + "/roadstar"
+
+    def runs():
+        return {d for d in os.listdir(base) if d.startswith("refresh-")} if os.path.isdir(base) else set()
+
+    before = runs()
+    refresh.refresh_warehouse(feed(spark, os.path.join(data_dir, SF)), tempfile.mkdtemp(prefix="roadstar-wh-"))
+    assert runs() == before
