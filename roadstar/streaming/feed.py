@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 from roadstar.operators.cleaning import clean_accidents
 
 
-def clean_stream(spark: SparkSession, landing: str, feed_schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
+def clean_stream(
+    spark: SparkSession, landing: str, feed_schema: StructType, max_files_per_trigger: int = 1000
+) -> DataFrame:
     """A streaming DataFrame of clean accidents from files landing in ``landing``."""
     raw = (
         spark.readStream.schema(feed_schema)
@@ -35,7 +37,7 @@ def start_feed_cleaning(
     checkpoint: str,
     feed_schema: StructType | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> StreamingQuery:
     """Start cleaning ``landing`` into the Parquet table ``output``.
 
