@@ -13,13 +13,16 @@ Plan at scale:
    lookups broadcast dimensions whose row count is small and otherwise
    split frequent keys off to a broadcast join (see ``lookup_join``).
 4. The fact is materialised, all 30 checks run on the wide types, and
-   only then are the four tables written, dimensions first.  Keys are a
+   only then are the four tables written, dimensions first.  Independent
+   dimension jobs are submitted together so they share the cluster.  Keys are a
    pure function of the input, so a restarted refresh rewrites exactly
    the same tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,6 +37,13 @@ from roadstar.session import remove_folder, work_folder
 from roadstar.sources.warehouse import Warehouse
 
 
+def in_parallel(*tasks: Callable[[], object]) -> list:
+    """Run independent Spark jobs together so they share the cluster's cores."""
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 @dataclass
 class Star:
     """Built (not yet written) star tables, wide types."""
@@ -49,9 +59,11 @@ def build_star(feed: DataFrame, scope: str | None = None) -> Star:
     scratch folder), otherwise under the checkpoint folder.
     """
     ordered = fact.ordered_clean(feed, narrow=False, scope=scope)
-    dim_data = dimensions.dim_date(ordered, scope)
-    dim_loc = dimensions.dim_location(ordered, scope)
-    dim_occ = dimensions.dim_occurrence(ordered, scope)
+    dim_data, dim_loc, dim_occ = in_parallel(
+        lambda: dimensions.dim_date(ordered, scope),
+        lambda: dimensions.dim_location(ordered, scope),
+        lambda: dimensions.dim_occurrence(ordered, scope),
+    )
     numbered = number_materialised(ordered, "id_fato")
     built = materialise(fact.build_fact(numbered, dim_data, dim_loc, dim_occ), "fact", scope)
     tables = {
@@ -88,8 +100,8 @@ def refresh_warehouse(feed: DataFrame, root: str) -> RefreshResult:
     star = build_star(feed, scope)
     checks = quality.enforce(star.tables)
     wh = Warehouse(spark, root)
-    for name in schema.TABLES:
-        wh.replace(name, narrow(name, star.tables[name]))
+    in_parallel(*[lambda n=name: wh.replace(n, narrow(n, star.tables[n])) for name in schema.DIMENSIONS])
+    wh.replace(schema.FACT, narrow(schema.FACT, star.tables[schema.FACT]))
     counts = profile_row_counts(
         {"entrada": feed, **{n: wh.table(n) for n in schema.DIMENSIONS}, schema.FACT: wh.table(schema.FACT)}
     )
