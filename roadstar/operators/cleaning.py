@@ -34,8 +34,13 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect): keep the input as it is.
+        return df
+    if splits >= cores:
         return df
     return df.select(*ROW_ID, *schema.RAW_COLUMNS).repartition(cores)
 

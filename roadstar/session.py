@@ -41,8 +41,16 @@ def work_folder(spark: SparkSession, name: str, scope: str | None = None) -> str
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this run created (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
+def remove_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a scratch folder this run created (any Hadoop file system).
+
+    Returns False, leaving the folder, where the session gives no access to
+    the file system (Spark Connect); the folder is only scratch space.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return False
     folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return bool(folder.getFileSystem(conf).delete(folder, True))
