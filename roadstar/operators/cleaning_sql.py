@@ -49,11 +49,11 @@ _cells = ",\n    ".join(
 _prepared_metrics = ",\n    ".join(f"{_strip(c)} AS {c}" for c in schema.METRICS)
 _parsed_metrics = ",\n    ".join(f"coalesce({_num(c)}, 0) AS {c}" for c in schema.METRICS)
 
-CLEAN_CHAIN = f"""
+_CHAIN = f"""
 cells AS (
   SELECT arquivo, linha, recebido_em,
     {_cells}
-  FROM acidentes_brutos
+  FROM @SOURCE@
 ),
 prepared AS (
   SELECT arquivo, linha, recebido_em,
@@ -134,6 +134,14 @@ clean AS (
 """
 
 
+def clean_chain(source: str = "acidentes_brutos") -> str:
+    """The clean chain over a feed table or CTE named ``source``."""
+    return _CHAIN.replace("@SOURCE@", source)
+
+
+CLEAN_CHAIN = clean_chain()
+
+
 def with_clean(body: str) -> str:
     """A statement over the clean chain."""
     return f"WITH {CLEAN_CHAIN}\n{body}"

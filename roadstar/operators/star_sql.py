@@ -8,11 +8,11 @@ stored star is read as ``dim_data``, ``dim_localizacao``,
 from __future__ import annotations
 
 from roadstar import schema
-from roadstar.operators.cleaning_sql import CLEAN_CHAIN
+from roadstar.operators.cleaning_sql import clean_chain
 
 _INT_METRICS = ", ".join(f"CAST(trunc(c.{m}) AS INTEGER) AS {m}" for m in schema.METRICS)
 
-STAR_CHAIN = CLEAN_CHAIN + """,
+_STAR = """,
 b_dim_data AS (
   SELECT CAST(row_number() OVER (ORDER BY data) AS BIGINT) AS id_data, data AS data_completa,
          dia, mes, ano, trimestre, dia_semana
@@ -44,6 +44,14 @@ b_fact AS (
 """
 
 
+def star_chain(source: str = "acidentes_brutos") -> str:
+    """Clean chain plus the built dimensions and fact, over feed ``source``."""
+    return clean_chain(source) + _STAR
+
+
+STAR_CHAIN = star_chain()
+
+
 def with_star(body: str) -> str:
     return f"WITH {STAR_CHAIN}\n{body}"
 

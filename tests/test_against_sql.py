@@ -9,8 +9,9 @@ import pytest
 from roadstar import jobs
 from roadstar.operators import cleaning_sql, quality_sql, star_sql
 from roadstar.plans import reports_sql
+from roadstar.sources import delimited_sql
 
-SQL_MODULES = [cleaning_sql, star_sql, quality_sql, reports_sql]
+SQL_MODULES = [cleaning_sql, star_sql, quality_sql, reports_sql, delimited_sql]
 PAIRS = sorted(
     (name[: -len("_SQL")].lower(), getattr(m, name))
     for m in SQL_MODULES
