@@ -87,7 +87,7 @@ class RefreshResult:
     row_counts: DataFrame
 
 
-def refresh_warehouse(feed: DataFrame, root: str) -> RefreshResult:
+def refresh_warehouse(feed: DataFrame, root: str, scope: str | None = None) -> RefreshResult:
     """Rebuild the warehouse at ``root`` from ``feed``, replacing all four tables.
 
     Fails before any write if a required column is missing or any check
@@ -96,7 +96,7 @@ def refresh_warehouse(feed: DataFrame, root: str) -> RefreshResult:
     the input, rerunning after a failure restores a consistent warehouse.
     """
     spark = feed.sparkSession
-    scope = work_folder(spark, "refresh")
+    scope = scope or work_folder(spark, "refresh")
     star = build_star(feed, scope)
     checks = quality.enforce(star.tables)
     wh = Warehouse(spark, root)
@@ -114,5 +114,12 @@ def refresh_warehouse(feed: DataFrame, root: str) -> RefreshResult:
 
 
 def refresh_from_records(records: DataFrame, root: str) -> RefreshResult:
-    """Full refresh starting from raw delimited records (see ``decode_records``)."""
-    return refresh_warehouse(decode_records(records), root)
+    """Full refresh starting from raw delimited records (see ``decode_records``).
+
+    The decoded cells are stored once in the run's scratch folder, so the
+    range sample and the shuffle of the refresh read stored text instead of
+    decoding every record twice.
+    """
+    scope = work_folder(records.sparkSession, "refresh")
+    decoded = materialise(decode_records(records), "decoded", scope)
+    return refresh_warehouse(decoded, root, scope)
