@@ -64,74 +64,92 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
 # --- cell cleaning ------------------------------------------------------------
 
 def clean_dates(spark, folder):
+    """Accident dates parsed from d/m/yyyy text; anything else or an impossible date is NULL."""
     return cleaning.clean_dates(feed(spark, folder))
 
 
 def clean_times(spark, folder):
+    """Times of day as HH:mm:ss; malformed or out-of-range times are NULL, rows stay."""
     return cleaning.clean_times(feed(spark, folder))
 
 
 def normalize_text(spark, folder):
+    """The three free-text labels trimmed, lower-cased and collapsed; null-like words are NULL."""
     return cleaning.normalize_labels(feed(spark, folder))
 
 
 def classify_occurrence_type(spark, folder):
+    """Occurrence type reduced to with/without victim by ordered substring rules."""
     return cleaning.classify_occurrence_types(feed(spark, folder))
 
 
 def canonicalize_accident_type(spark, folder):
+    """Accident type with known misspellings fixed and stray quotes repaired."""
     return cleaning.canonicalize_accident_types(feed(spark, folder))
 
 
 def normalize_direction(spark, folder):
+    """Direction label normalised, 'não informado' when missing."""
     return cleaning.normalize_directions(feed(spark, folder))
 
 
 def extract_road_number(spark, folder):
+    """Road number: the first run of digits of the road-section text."""
     return cleaning.extract_road_numbers(feed(spark, folder))
 
 
 def clean_km(spark, folder):
+    """Kilometre marker with a decimal comma accepted, rounded to 2 places as Python rounds."""
     return cleaning.clean_kms(feed(spark, folder))
 
 
 def coerce_numeric(spark, folder):
+    """Occurrence number and the 15 counters as doubles; junk is NULL."""
     return cleaning.coerce_numeric(feed(spark, folder))
 
 
 def fill_missing_metrics(spark, folder):
+    """The 15 counters with missing values as 0, fractions and negatives kept."""
     return cleaning.fill_missing_metrics(feed(spark, folder))
 
 
 def default_occurrence_number(spark, folder):
+    """Occurrence number as an integer, 0 where missing or junk."""
     return cleaning.default_occurrence_numbers(feed(spark, folder))
 
 
 def drop_invalid_dates(spark, folder):
+    """Only the feed rows with a valid date, the one step that drops accidents."""
     return cleaning.drop_invalid_dates(feed(spark, folder))
 
 
 def calendar_parts(spark, folder):
+    """Day, month, year and quarter of each accident's date."""
     return cleaning.calendar_parts(feed(spark, folder))
 
 
 def weekday_name(spark, folder):
+    """Portuguese weekday name of each accident's date."""
     return cleaning.weekday_names(feed(spark, folder))
 
 
 def total_vehicles(spark, folder):
+    """Vehicles per accident: truncated sum of the ten vehicle counters."""
     return clean(spark, folder).select("arquivo", "linha", "total_veiculos_envolvidos")
 
 
 def total_victims(spark, folder):
+    """People per accident, uninjured included: truncated sum of the five people counters."""
     return clean(spark, folder).select("arquivo", "linha", "total_vitimas")
 
 
 def classify_severity(spark, folder):
+    """Severity by worst outcome: fatal, grave, com feridos or sem vítimas."""
     return clean(spark, folder).select("arquivo", "linha", "gravidade_acidente")
 
 
 def project_fact_columns(spark, folder):
+    """The fact's measure columns of each clean accident: time, integer counters, totals, severity."""
     return cleaning.project_fact_columns(clean(spark, folder))
 
 
@@ -143,14 +161,17 @@ def clean_accidents(spark, folder):
 # --- star building ------------------------------------------------------------
 
 def dim_date(spark, folder):
+    """Date dimension: distinct accident dates keyed 1..N in date order."""
     return dimensions.dim_date(clean(spark, folder))
 
 
 def dim_location(spark, folder):
+    """Location dimension: distinct (km, road, direction), NULLs equal, keyed in direction, road, km order."""
     return dimensions.dim_location(clean(spark, folder))
 
 
 def dim_occurrence(spark, folder):
+    """Occurrence dimension: one row per number, labels from its first row in input order."""
     return dimensions.dim_occurrence(clean(spark, folder))
 
 
@@ -166,18 +187,21 @@ def fact_accidents(spark, folder):
 
 
 def lookup_date_key(spark, folder):
+    """Date key of each clean accident in the stored date dimension (NULL if absent)."""
     keyed = fact.lookup_date_key(clean(spark, folder).select("arquivo", "linha", "data"),
                                  _dim(spark, folder, schema.DIM_DATE))
     return keyed.select("arquivo", "linha", "data", "id_data")
 
 
 def lookup_location_key(spark, folder):
+    """Location key of each clean accident in the stored location dimension, NULL parts matching."""
     keyed = fact.lookup_location_key(clean(spark, folder).select("arquivo", "linha", *fact.LOCATION_KEYS),
                                      _dim(spark, folder, schema.DIM_LOCATION))
     return keyed.select("arquivo", "linha", "km", "trecho", "sentido", "id_localizacao")
 
 
 def lookup_occurrence_key(spark, folder):
+    """Occurrence key of each clean accident in the stored occurrence dimension, by number."""
     keyed = fact.lookup_occurrence_key(clean(spark, folder).select("arquivo", "linha", "n_da_ocorrencia"),
                                        _dim(spark, folder, schema.DIM_OCCURRENCE))
     return keyed.select("arquivo", "linha", "n_da_ocorrencia", "id_ocorrencia")
@@ -198,14 +222,17 @@ def warehouse_refresh_from_csv(spark, folder):
 # --- checks and profiles --------------------------------------------------------
 
 def check_foreign_keys(spark, folder):
+    """Fact rows whose date, location or occurrence key has no dimension row."""
     return quality.check_foreign_keys(star(spark, folder))
 
 
 def check_unique_keys(spark, folder):
+    """Duplicated values of the warehouse's primary and natural keys."""
     return quality.check_unique_keys(star(spark, folder))
 
 
 def check_column_domains(spark, folder):
+    """Required-column NULLs, over-long texts and out-of-range km values."""
     return quality.check_column_domains(star(spark, folder))
 
 
@@ -215,14 +242,17 @@ def warehouse_validate(spark, folder):
 
 
 def profile_categories(spark, folder):
+    """Distinct cleaned occurrence types, sorted."""
     return profiles.profile_categories(clean(spark, folder))
 
 
 def profile_nulls(spark, folder):
+    """How many clean accidents have a road number and how many lack one."""
     return profiles.profile_nulls(clean(spark, folder))
 
 
 def profile_sample(spark, folder):
+    """First twenty non-NULL road numbers in input order, repeats kept."""
     return profiles.profile_sample(clean(spark, folder))
 
 
@@ -249,85 +279,106 @@ def landing_delay_by_month(spark, folder):
 # --- reports over the stored star ------------------------------------------------
 
 def accidents_by_month(spark, folder):
+    """Accidents per month (MM/YYYY), in date order."""
     return reports.accidents_by_month(_fact(spark, folder), _dim(spark, folder, schema.DIM_DATE))
 
 
 def top_accident_types(spark, folder):
+    """The ten commonest accident types."""
     return reports.top_accident_types(_fact(spark, folder), _dim(spark, folder, schema.DIM_OCCURRENCE))
 
 
 def accidents_by_severity(spark, folder):
+    """Accidents per severity, largest first."""
     return reports.accidents_by_severity(_fact(spark, folder))
 
 
 def top_km_by_accidents(spark, folder):
+    """The ten km markers with most accidents, pooled across roads, km as text."""
     return reports.top_km_by_accidents(_fact(spark, folder), _dim(spark, folder, schema.DIM_LOCATION))
 
 
 def accidents_by_hour(spark, folder):
+    """Accidents per hour of day ('7h'), in hour order."""
     return reports.accidents_by_hour(_fact(spark, folder))
 
 
 def accidents_by_weekday(spark, folder):
+    """Accidents per weekday, Monday to Sunday."""
     return reports.accidents_by_weekday(_fact(spark, folder), _dim(spark, folder, schema.DIM_DATE))
 
 
 def victims_by_year(spark, folder):
+    """People involved (uninjured included) per year."""
     return reports.victims_by_year(_fact(spark, folder), _dim(spark, folder, schema.DIM_DATE))
 
 
 def vehicles_by_type(spark, folder):
+    """Total vehicles of each of the ten types, largest first."""
     return reports.vehicles_by_type(_fact(spark, folder))
 
 
 def avg_vehicles_by_severity(spark, folder):
+    """Mean vehicles per accident for each severity, two decimals."""
     return reports.avg_vehicles_by_severity(_fact(spark, folder))
 
 
 def accidents_by_road_severity(spark, folder):
+    """Accidents per road and severity, every pair, most frequent first."""
     return reports.accidents_by_road_severity(_fact(spark, folder), _dim(spark, folder, schema.DIM_LOCATION))
 
 
 def deaths_by_year(spark, folder):
+    """Deaths per year."""
     return reports.deaths_by_year(_fact(spark, folder), _dim(spark, folder, schema.DIM_DATE))
 
 
 def serious_injuries_by_year(spark, folder):
+    """Seriously injured people per year."""
     return reports.serious_injuries_by_year(_fact(spark, folder), _dim(spark, folder, schema.DIM_DATE))
 
 
 def avg_victims_per_accident(spark, folder):
+    """Mean people involved per accident, two decimals."""
     return reports.avg_victims_per_accident(_fact(spark, folder))
 
 
 def avg_vehicles_per_accident(spark, folder):
+    """Mean vehicles per accident, two decimals."""
     return reports.avg_vehicles_per_accident(_fact(spark, folder))
 
 
 def accidents_by_occurrence_type(spark, folder):
+    """Accidents per occurrence type, largest first."""
     return reports.accidents_by_occurrence_type(_fact(spark, folder), _dim(spark, folder, schema.DIM_OCCURRENCE))
 
 
 def accidents_by_quarter(spark, folder):
+    """Accidents per quarter ('2024 T1'), in date order."""
     return reports.accidents_by_quarter(_fact(spark, folder), _dim(spark, folder, schema.DIM_DATE))
 
 
 def accidents_by_road(spark, folder):
+    """Accidents per road number, largest first."""
     return reports.accidents_by_road(_fact(spark, folder), _dim(spark, folder, schema.DIM_LOCATION))
 
 
 def accidents_by_direction(spark, folder):
+    """Accidents per direction of travel, largest first."""
     return reports.accidents_by_direction(_fact(spark, folder), _dim(spark, folder, schema.DIM_LOCATION))
 
 
 def top_km_by_deaths(spark, folder):
+    """The ten km markers with most deaths."""
     return reports.top_km_by_deaths(_fact(spark, folder), _dim(spark, folder, schema.DIM_LOCATION))
 
 
 def top_km_by_victims(spark, folder):
+    """The ten km markers with most people involved."""
     return reports.top_km_by_victims(_fact(spark, folder), _dim(spark, folder, schema.DIM_LOCATION))
 
 
 def star_join(spark, folder):
+    """Stored facts with the attributes of all three dimensions, as the reports join them."""
     s = star(spark, folder)
     return reports.star_join(s[schema.FACT], s[schema.DIM_DATE], s[schema.DIM_LOCATION], s[schema.DIM_OCCURRENCE])
