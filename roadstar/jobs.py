@@ -26,18 +26,22 @@ RECORDS = "linhas_csv"
 
 
 def feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The decoded accident feed of ``folder``, columns checked."""
     return read_feed(spark, f"{folder.rstrip('/')}/{FEED}.parquet")
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw delimited records of ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{RECORDS}.parquet")
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean accident table of ``folder``'s feed."""
     return cleaning.clean_accidents(cleaning.spread_thin_input(feed(spark, folder)))
 
 
 def star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The stored star of ``folder``, by table name."""
     return {name: read_star_table(spark, folder, name) for name in schema.TABLES}
 
 
