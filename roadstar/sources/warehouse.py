@@ -56,8 +56,13 @@ class Warehouse:
         return {name: self.table(name) for name in schema.TABLES}
 
     def replace(self, name: str, df: DataFrame, load: str = FULL_LOAD) -> None:
-        """Replace the whole table with ``df`` (one load)."""
-        self._writer(name, df, load).mode("overwrite").parquet(self.path(name))
+        """Replace the whole table with ``df`` (one load), whatever the session's overwrite mode."""
+        (
+            self._writer(name, df, load)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .parquet(self.path(name))
+        )
 
     def write_load(self, name: str, df: DataFrame, load: str) -> None:
         """Write (or rewrite) only the partition of ``load``; other loads stay."""

@@ -111,3 +111,16 @@ def test_refresh_removes_its_scratch_folder(spark, data_dir):
     before = runs()
     refresh.refresh_warehouse(feed(spark, os.path.join(data_dir, SF)), tempfile.mkdtemp(prefix="roadstar-wh-"))
     assert runs() == before
+
+
+def test_refresh_replaces_appended_batches_even_in_dynamic_mode(spark, data_dir):
+    folder = os.path.join(data_dir, SF)
+    root, wh = _seed(spark, folder)
+    append.append_batch(feed(spark, folder), root, "b1")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        refresh.refresh_warehouse(feed(spark, folder), root)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    n = clean_accidents(feed(spark, folder)).count()
+    assert wh.table(schema.FACT).count() == n
