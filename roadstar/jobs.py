@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from roadstar import schema
 from roadstar.operators import cleaning, dimensions, fact, profiles, quality
 from roadstar.plans import refresh, reports
-from roadstar.session import work_folder
+from roadstar.operators.keys import materialise
+from roadstar.session import remove_folder, work_folder
 from roadstar.sources.delimited import decode_records, file_headers
 from roadstar.sources.feed import read_feed
 from roadstar.sources.warehouse import read_star_table
@@ -261,10 +262,20 @@ def profile_sample(spark, folder):
 
 
 def profile_row_counts(spark, folder):
-    """Rows of the feed, of the three dimensions it yields and of its fact."""
+    """Rows of the feed, of the three dimensions it yields and of its fact.
+
+    The feed is cleaned once into a scratch table of the five needed
+    columns; the counts (five numbers) are computed from it and the scratch
+    table is removed.
+    """
     raw = feed(spark, folder)
-    c = cleaning.clean_accidents(raw)
-    return profiles.profile_row_counts(
+    scope = work_folder(spark, "row-counts")
+    c = materialise(
+        cleaning.clean_accidents(cleaning.spread_thin_input(raw)).select("data", "n_da_ocorrencia", *fact.LOCATION_KEYS),
+        "clean",
+        scope,
+    )
+    counts = profiles.profile_row_counts(
         {
             "entrada": raw,
             schema.DIM_DATE: c.select("data").distinct(),
@@ -273,6 +284,9 @@ def profile_row_counts(spark, folder):
             schema.FACT: c,
         }
     )
+    result = spark.createDataFrame(counts.collect(), counts.schema)
+    remove_folder(spark, scope)
+    return result
 
 
 def landing_delay_by_month(spark, folder):
