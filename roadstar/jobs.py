@@ -396,6 +396,11 @@ def top_km_by_victims(spark, folder):
     return reports.top_km_by_victims(_fact(spark, folder), _dim(spark, folder, schema.DIM_LOCATION))
 
 
+def fatality_rate_by_road(spark, folder):
+    """Per road: accidents, fatal accidents, deaths and the fatal share in percent."""
+    return reports.fatality_rate_by_road(_fact(spark, folder), _dim(spark, folder, schema.DIM_LOCATION))
+
+
 def star_join(spark, folder):
     """Stored facts with the attributes of all three dimensions, as the reports join them."""
     s = star(spark, folder)

@@ -209,6 +209,28 @@ def top_km_by_victims(fact: DataFrame, dim_localizacao: DataFrame) -> DataFrame:
     return _top_km(fact, dim_localizacao, "total_vitimas", _z("total_vitimas"))
 
 
+def fatality_rate_by_road(fact: DataFrame, dim_localizacao: DataFrame) -> DataFrame:
+    """Per road: accidents, fatal accidents, deaths and the fatal share in percent.
+
+    taxa_fatal = 100 * fatal / accidents, two decimals, halves away from
+    zero.  Highest share first, then more accidents, then road as text.
+    """
+    g = _via(
+        fact, dim_localizacao, "id_localizacao", ["trecho"],
+        _f=F.count_if(F.col("gravidade_acidente") == schema.SEVERITY_FATAL),
+        _m=F.sum(_z("mortos")),
+    )
+    per_road = g.groupBy(_road_label()).agg(
+        F.sum("_n").cast("bigint").alias(N),
+        F.sum("_f").cast("bigint").alias("acidentes_fatais"),
+        F.coalesce(F.sum("_m"), F.lit(0)).cast("bigint").alias("total_mortos"),
+    )
+    return per_road.select(
+        "trecho", N, "acidentes_fatais", "total_mortos",
+        _rounded_mean("acidentes_fatais * 100", N).alias("taxa_fatal"),
+    ).orderBy(F.desc("taxa_fatal"), F.desc(N), "trecho")
+
+
 def star_join(fact: DataFrame, dim_data: DataFrame, dim_localizacao: DataFrame, dim_ocorrencia: DataFrame) -> DataFrame:
     """Fact rows with the attributes of all three dimensions (inner joins)."""
     f = fact.select(

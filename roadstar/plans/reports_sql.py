@@ -165,6 +165,20 @@ LIMIT 10
 TOP_KM_BY_DEATHS_SQL = _top_km("mortos", "total_mortos")
 TOP_KM_BY_VICTIMS_SQL = _top_km("total_vitimas", "total_vitimas")
 
+FATALITY_RATE_BY_ROAD_SQL = f"""
+SELECT trecho, total_acidentes, acidentes_fatais, total_mortos,
+       {_mean('acidentes_fatais * 100', 'total_acidentes')} AS taxa_fatal
+FROM (
+  SELECT coalesce(CAST(l.trecho AS VARCHAR), {NI}) AS trecho,
+         CAST(count(*) AS BIGINT) AS total_acidentes,
+         CAST(count(*) FILTER (WHERE f.gravidade_acidente = 'fatal') AS BIGINT) AS acidentes_fatais,
+         CAST(sum(coalesce(f.mortos, 0)) AS BIGINT) AS total_mortos
+  FROM fato_acidentes f JOIN dim_localizacao l ON f.id_localizacao = l.id_localizacao
+  GROUP BY 1
+) t
+ORDER BY taxa_fatal DESC, total_acidentes DESC, trecho
+"""
+
 STAR_JOIN_SQL = """
 SELECT f.id_fato, d.data_completa, d.ano, d.mes, d.trimestre, d.dia_semana, l.km, l.trecho, l.sentido,
        o.n_da_ocorrencia, o.tipo_de_ocorrencia, o.tipo_de_acidente, f.horario, f.mortos,

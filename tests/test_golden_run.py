@@ -114,6 +114,8 @@ EXPECTED_REPORTS = {
     "accidents_by_direction": [("sul", 3), ("norte", 2), ("não informado", 2)],
     "top_km_by_deaths": [(Decimal("9.10"), 3), (Decimal("12.50"), 0), (Decimal("100.00"), 0)],
     "top_km_by_victims": [(Decimal("9.10"), 4), (Decimal("12.50"), 4), (Decimal("100.00"), 2)],
+    "fatality_rate_by_road": [("116", 1, 1, 3, 100.0), ("101", 2, 0, 0, 0.0), ("376", 2, 0, 0, 0.0),
+                              ("não informado", 2, 0, 0, 0.0)],
 }
 
 DIM_OF = {
@@ -124,6 +126,7 @@ DIM_OF = {
     "top_km_by_accidents": schema.DIM_LOCATION, "accidents_by_road_severity": schema.DIM_LOCATION,
     "accidents_by_road": schema.DIM_LOCATION, "accidents_by_direction": schema.DIM_LOCATION,
     "top_km_by_deaths": schema.DIM_LOCATION, "top_km_by_victims": schema.DIM_LOCATION,
+    "fatality_rate_by_road": schema.DIM_LOCATION,
 }
 
 
