@@ -11,7 +11,6 @@ folder under the session's checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadstar import schema
 from roadstar.operators import cleaning, dimensions, fact, profiles, quality
