@@ -47,3 +47,19 @@ def test_well_split_input_is_not_spread(spark, data_dir):
     split = raw.repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread_thin_input(split) is split
     assert spread_thin_input(raw).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_no_python_evaluation_in_any_job(spark, data_dir):
+    import inspect
+
+    folder = os.path.join(data_dir, "sf0.001")
+    skip = {"feed", "records", "clean", "star", "warehouse_refresh", "warehouse_refresh_from_csv"}
+    names = [
+        n for n, f in inspect.getmembers(jobs, inspect.isfunction)
+        if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in skip
+    ]
+    assert len(names) >= 55
+    for name in names:
+        plan = _plan(getattr(jobs, name)(spark, folder))
+        for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+            assert node not in plan, (name, node)
