@@ -56,6 +56,11 @@ def place_weights(n: int) -> np.ndarray:
     return _place_weights(max(64, 1 << (n - 1).bit_length()))[:n] if n else _place_weights(64)[:0]
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z lower-cased."""
+    return _LOWER[data]
+
+
 @dataclass
 class Block:
     """Whole texts, one after another: text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
