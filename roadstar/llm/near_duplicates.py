@@ -186,7 +186,8 @@ def confirmed_links(documents: DataFrame, clusters: DataFrame, shingle_words: in
         F.max(F.struct("weight", -F.col("doc_id"))).alias("typical"),
     ).select("cluster", "blocks", (-F.col("typical")["col2"]).alias("typical_id"))
     members = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
+    # Clusters grow with the documents, so the join shuffles both sides at every size.
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(members.hint("merge"), "doc_id")
     texts = store(texts.select("doc_id", "text", "cluster", "weight", "blocks", "block", (F.col("doc_id") == F.col("typical_id")).alias("typical")), "cluster-texts")
     compare = _compare_block(shingle_words, percent)
     # The typical member goes to every block; the others to their own.
