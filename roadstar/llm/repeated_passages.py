@@ -180,8 +180,9 @@ def _surroundings(documents: DataFrame, wanted: DataFrame, min_bytes: int) -> Da
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))], names=["anchor", "around", "copies", "before", "after"])
 
-    # The same left join as the final one, so that Spark shuffles the texts once for both.
-    return documents.join(by_document, "doc_id", "left").select("text", "wanted").mapInArrow(cut, "anchor long, around long, copies long, before binary, after binary")
+    # Repeats grow with the documents, so both sides are shuffled at every size; the
+    # same left join as the final one lets Spark shuffle the texts once for both.
+    return documents.join(by_document.hint("merge"), "doc_id", "left").select("text", "wanted").mapInArrow(cut, "anchor long, around long, copies long, before binary, after binary")
 
 
 def _sorted_extents(contexts: DataFrame, reach: int) -> DataFrame:
@@ -281,7 +282,7 @@ def cut_repeated_passages(documents: DataFrame, min_bytes: int = 400, group_cont
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(cuts, span), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
 
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, f"doc_id {id_type}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
+    return texts.join(spans.hint("merge"), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, f"doc_id {id_type}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
