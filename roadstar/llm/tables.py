@@ -12,16 +12,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
+def store_at(df: DataFrame, name: str) -> tuple[str, DataFrame]:
+    """Write ``df`` to a new folder of the shared work folder; the folder and the stored rows.
 
     The result no longer depends on the plan that made it: tasks that are run
     again after an executor is lost read the files.  The folder is removed
-    when the session's JVM ends, as the returned table still reads it.
+    when the session's JVM ends, unless the caller removes it before.
     """
     spark = df.sparkSession
     path = work_folder(spark, name)
     df.write.parquet(path)
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    return path, spark.read.schema(df.schema).parquet(path)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """The stored rows alone, for results that are read until the session ends."""
+    return store_at(df, name)[1]
