@@ -159,13 +159,18 @@ def _word_labels(model: ByteTagger, data: np.ndarray, starts: np.ndarray, ends:
     return out
 
 
-def identify_languages(documents: DataFrame, model: ByteTagger | None) -> DataFrame:
-    """(doc_id, lang_pred, score) for every document; ``score`` is the language's pooled probability.
+def identify_languages(documents: DataFrame, model: ByteTagger | None, keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` (doc_id), lang_pred and score for every document.
+
+    ``score`` is the language's pooled probability.
 
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if there was nothing to learn from (``model`` is None).
     """
 
+    keep = keep or ["doc_id"]
+    schema = documents.select(*keep).schema.add("lang_pred", "string").add("score", "double")
+
     def label(block: tb.Block) -> tuple[list[str], np.ndarray]:
         found = tb.words(block, tb.PUNCTUATION)
         data = tb.lowered(block.data)
@@ -187,11 +192,12 @@ def identify_languages(documents: DataFrame, model: ByteTagger | None) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in tb.blocks(batch.column(1)):
+            for block in tb.blocks(batch.column(len(keep))):
                 names, scores = label(block) if model else ([UNKNOWN] * block.n_texts, np.zeros(block.n_texts))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first_row, block.n_texts), pa.array(names, pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
+                own = [batch.column(i).slice(block.first_row, block.n_texts) for i in range(len(keep))]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(names, pa.string()), pa.array(scores)], names=[*keep, "lang_pred", "score"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+    return documents.select(*keep, F.col("text").alias("_text")).mapInArrow(run, schema)
 
 
 def fit_language_model(labelled: DataFrame, documents_per_language: int = 200, words_per_document: int = 100, steps: int = 2500) -> ByteTagger | None:

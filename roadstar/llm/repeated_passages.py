@@ -256,13 +256,23 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def cut_repeated_passages(documents: DataFrame, min_bytes: int = 400, group_contexts: int = GROUP_CONTEXTS) -> DataFrame:
+def keep_characters_whole(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span without the parts of characters that it would cut in two."""
+    inside = lambda i: i < len(data) and data[i] & 0xC0 == 0x80
+    while start < end and inside(start):
+        start += 1
+    while start < end and inside(end):
+        end -= 1
+    return start, end
+
+
+def cut_repeated_passages(documents: DataFrame, min_bytes: int = 400, group_contexts: int = GROUP_CONTEXTS, whole_characters: bool = False) -> DataFrame:
     """(doc_id, n_bytes, spans, kept) for every document.
 
     Every byte that lies in a ``min_bytes`` long string which also starts
     anywhere else, in the same or another document, is cut.  All copies are
     cut, the first too.  ``kept`` holds the remaining UTF-8 bytes; a cut can
-    fall inside a character.  Null and shorter texts are kept as they are, null
+    fall inside a character, which then stays if ``whole_characters``.  Null and shorter texts are kept as they are, null
     as empty.  ``doc_id`` must be unique.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -275,6 +285,8 @@ def cut_repeated_passages(documents: DataFrame, min_bytes: int = 400, group_cont
             for text, ranges in zip(batch.column(1), batch.column(2).to_pylist()):
                 data = text.as_py().encode()
                 ranges = merge_spans([(r["start"], min(r["end"], len(data))) for r in ranges or ()])
+                if whole_characters:
+                    ranges = [(a, b) for a, b in (keep_characters_whole(data, *r) for r in ranges) if a < b]
                 edges = [0, *(x for r in ranges for x in r), len(data)]
                 sizes.append(len(data))
                 cuts.append([{"start": a, "end": b} for a, b in ranges])
