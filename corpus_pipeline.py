@@ -38,8 +38,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur in several places; documents with nothing left go."""
-    cut = cut_repeated_passages(docs, PASSAGE_BYTES, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
-    rest = docs.drop("text", "n_chars").join(cut, "doc_id").where(F.trim("text") != "")
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    cut = cut_repeated_passages(docs, PASSAGE_BYTES, whole_characters=True, keep=others)
+    rest = cut.withColumn("text", F.col("kept").cast("string")).where(F.trim("text") != "")
     return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

@@ -2,7 +2,7 @@
 
 A suffix array of a whole corpus fits no single task, so the corpus is cut
 into many small ones.  Every ``min_bytes`` long string contains an anchor: the
-half-as-long run of bytes with the smallest hash.  Equal strings have equal
+run of bytes, a quarter as long, with the smallest hash.  Equal strings have equal
 anchors at equal places, so all copies of a repeated string meet under their
 anchor.  For each anchor the bytes around its occurrences are compared:
 
@@ -28,10 +28,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from roadstar.llm import textblocks as tb
 from roadstar.llm.tables import read_table, store
 
+ANCHOR_SHARE = 4
+"""An anchor is this part of the shortest passage: shorter anchors are fewer, but less particular."""
+
 GROUP_CONTEXTS = 20_000
 """An anchor with more different surroundings than this is counted, not sorted, for bounded memory."""
 
@@ -73,7 +77,7 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 def find_anchors(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text, place, hash and hash with surroundings of each anchor in a block of texts."""
-    run = min_bytes // 2
+    run = min_bytes // ANCHOR_SHARE
     reach = min_bytes - run
     n = len(data)
     rolling = RollingHash(data)
@@ -163,14 +167,18 @@ def repeat_extents(after: list[bytes], before: list[bytes], reach: int) -> tuple
 
 
 def _surroundings(documents: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFrame:
-    """The bytes around one occurrence of each wanted (anchor, around)."""
-    run, reach = min_bytes // 2, min_bytes - min_bytes // 2
+    """The bytes around one occurrence of each wanted (anchor, around).
+
+    ``documents`` has the texts as its last column.
+    """
+    run = min_bytes // ANCHOR_SHARE
+    reach = min_bytes - run
     by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor", "around", "copies")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, places in zip(batch.column(0), batch.column(1)):
+            for text, places in zip(*batch.columns[-2:]):
                 if not places.is_valid:
                     continue
                 data = text.as_py().encode()
@@ -180,9 +188,9 @@ def _surroundings(documents: DataFrame, wanted: DataFrame, min_bytes: int) -> Da
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))], names=["anchor", "around", "copies", "before", "after"])
 
-    # Repeats grow with the documents, so both sides are shuffled at every size; the
-    # same left join as the final one lets Spark shuffle the texts once for both.
-    return documents.join(by_document.hint("merge"), "doc_id", "left").select("text", "wanted").mapInArrow(cut, "anchor long, around long, copies long, before binary, after binary")
+    # Repeats grow with the documents, so both sides are shuffled at every size; the same
+    # columns and join as at the end let Spark shuffle the texts once for both.
+    return documents.join(by_document.hint("merge"), "doc_id", "left").select(*documents.columns, "wanted").mapInArrow(cut, "anchor long, around long, copies long, before binary, after binary")
 
 
 def _sorted_extents(contexts: DataFrame, reach: int) -> DataFrame:
@@ -222,18 +230,26 @@ def _counted_extents(contexts: DataFrame, reach: int) -> DataFrame:
     return strings.join(counts, ["anchor", "k", "piece"]).groupBy("anchor", "around").agg(F.max("k").alias("left"), (reach - F.min("k")).alias("right"))
 
 
-def repeated_spans(documents: DataFrame, min_bytes: int = 400, group_contexts: int = GROUP_CONTEXTS) -> DataFrame:
+def _texts(documents: DataFrame, keep: list[str]) -> DataFrame:
+    return documents.select(*keep, F.coalesce("text", F.lit("")).alias("_text"))
+
+
+def repeated_spans(documents: DataFrame, min_bytes: int = 400, group_contexts: int = GROUP_CONTEXTS, keep: list[str] | None = None) -> DataFrame:
     """(doc_id, spans): byte ranges of each document that lie in repeated strings.
 
-    Spans are in no order and can overlap.  Only documents with a repeat have a row.
+    Spans are in no order and can overlap.  Only documents with a repeat have a
+    row.  ``keep`` has no effect on the result; see :func:`cut_repeated_passages`.
     """
-    run, reach = min_bytes // 2, min_bytes - min_bytes // 2
-    documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = store(anchors(documents, min_bytes), "anchors")
+    run = min_bytes // ANCHOR_SHARE
+    reach = min_bytes - run
+    every = anchors(documents, min_bytes)
+    # Most anchors occur once.  Finding them twice costs less than storing them all.
+    repeated = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    found = store(every.join(repeated.hint("merge"), "anchor", "left_semi"), "anchors")
     kinds = found.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "place")).alias("one"))
     kinds = store(kinds.select("anchor", "around", "copies", "one.*"), "anchor-kinds")
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    contexts = _surroundings(documents, kinds.join(mixed, "anchor"), min_bytes)
+    contexts = _surroundings(_texts(documents, keep or ["doc_id"]), kinds.join(mixed, "anchor"), min_bytes)
     extents = _sorted_extents(contexts, reach)
     if not (large := mixed.where(F.col("kinds") > group_contexts).select("anchor")).isEmpty():
         contexts = store(contexts, "surroundings")
@@ -266,8 +282,8 @@ def keep_characters_whole(data: bytes, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def cut_repeated_passages(documents: DataFrame, min_bytes: int = 400, group_contexts: int = GROUP_CONTEXTS, whole_characters: bool = False) -> DataFrame:
-    """(doc_id, n_bytes, spans, kept) for every document.
+def cut_repeated_passages(documents: DataFrame, min_bytes: int = 400, group_contexts: int = GROUP_CONTEXTS, whole_characters: bool = False, keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` (doc_id), n_bytes, spans and kept for every document.
 
     Every byte that lies in a ``min_bytes`` long string which also starts
     anywhere else, in the same or another document, is cut.  All copies are
@@ -275,14 +291,16 @@ def cut_repeated_passages(documents: DataFrame, min_bytes: int = 400, group_cont
     fall inside a character, which then stays if ``whole_characters``.  Null and shorter texts are kept as they are, null
     as empty.  ``doc_id`` must be unique.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    spans = repeated_spans(documents, min_bytes, group_contexts)
-    id_type = documents.schema["doc_id"].dataType.simpleString()
+    keep = keep or ["doc_id"]
+    texts = _texts(documents, keep)
+    spans = repeated_spans(documents, min_bytes, group_contexts, keep)
+    span = StructType().add("start", "long").add("end", "long")
+    schema = documents.select(*keep).schema.add("n_bytes", "long").add("spans", ArrayType(span)).add("kept", "binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, cuts, kept = [], [], []
-            for text, ranges in zip(batch.column(1), batch.column(2).to_pylist()):
+            for text, ranges in zip(batch.column(len(keep)), batch.column(len(keep) + 1).to_pylist()):
                 data = text.as_py().encode()
                 ranges = merge_spans([(r["start"], min(r["end"], len(data))) for r in ranges or ()])
                 if whole_characters:
@@ -292,9 +310,10 @@ def cut_repeated_passages(documents: DataFrame, min_bytes: int = 400, group_cont
                 cuts.append([{"start": a, "end": b} for a, b in ranges])
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(cuts, span), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(sizes, pa.int64()), pa.array(cuts, span), pa.array(kept, pa.binary())], names=[*keep, "n_bytes", "spans", "kept"])
 
-    return texts.join(spans.hint("merge"), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, f"doc_id {id_type}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
+    joined = texts.join(spans.hint("merge").withColumnRenamed("spans", "_spans"), "doc_id", "left")
+    return joined.select(*texts.columns, "_spans").mapInArrow(cut, schema)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
