@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from roadstar import schema
 from roadstar.functions.text import null_if_missing
 
-_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_TIME = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_TIME = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def _days_in_month(year: Column, month: Column) -> Column:

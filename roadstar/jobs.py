@@ -325,6 +325,11 @@ def accidents_by_weekday(spark, folder):
     return reports.accidents_by_weekday(_fact(spark, folder), _dim(spark, folder, schema.DIM_DATE))
 
 
+def accidents_by_weekday_hour(spark, folder):
+    """Accidents per weekday and hour together, Monday 0h to Sunday 23h."""
+    return reports.accidents_by_weekday_hour(_fact(spark, folder), _dim(spark, folder, schema.DIM_DATE))
+
+
 def victims_by_year(spark, folder):
     """People involved (uninjured included) per year."""
     return reports.victims_by_year(_fact(spark, folder), _dim(spark, folder, schema.DIM_DATE))

@@ -32,13 +32,13 @@ def dim_date(clean: DataFrame, scope: str | None = None) -> DataFrame:
         F.quarter(d).alias("trimestre"),
         weekday_name(d).alias("dia_semana"),
     )
-    return ordered_keys(parts, [d.asc()], "id_data", scope=scope)
+    return ordered_keys(parts, [d.asc()], "id_data", scope=scope, unique=True)
 
 
 def dim_location(clean: DataFrame, scope: str | None = None) -> DataFrame:
     """Distinct (km, trecho, sentido), NULL equal to NULL, keyed by sentido, trecho, km."""
     triples = clean.select("km", "trecho", "sentido").distinct()
-    return ordered_keys(triples, location_order(), "id_localizacao", scope=scope).select(
+    return ordered_keys(triples, location_order(), "id_localizacao", scope=scope, unique=True).select(
         "id_localizacao", "km", "trecho", "sentido"
     )
 
@@ -62,4 +62,4 @@ def first_labels(clean: DataFrame) -> DataFrame:
 
 def dim_occurrence(clean: DataFrame, scope: str | None = None) -> DataFrame:
     """One row per occurrence number, labels from its first row, keyed by number."""
-    return ordered_keys(first_labels(clean), [F.col("n_da_ocorrencia").asc()], "id_ocorrencia", scope=scope)
+    return ordered_keys(first_labels(clean), [F.col("n_da_ocorrencia").asc()], "id_ocorrencia", scope=scope, unique=True)

@@ -5,14 +5,12 @@ key (a dimension, a per-file header).  Two physical strategies:
 
 * the lookup side is small (its row count is checked, not assumed):
   broadcast it, so the large side is never shuffled;
-* otherwise a salted shuffle join.  The hot keys of the large side --
-  at most ``max_hot_keys`` keys holding more than ``min_hot_rows`` rows,
-  found by a pre-aggregated key count and a top-k, so their number is
-  bounded -- are broadcast as a flag.  Rows with a hot key get a random
-  salt in ``[0, salts)``; lookup rows of hot keys are repeated once per
-  salt; everything else has salt 0.  One shuffle join on (keys, salt)
-  then spreads each hot key over ``salts`` tasks, in a single pass over
-  the large side.
+* otherwise a salted shuffle join.  A key is hot if it has more rows than an
+  even share per task, which bounds the number of hot keys.  Each is split
+  into as many parts as it has shares: its rows get a salt from a hash of the
+  row, and its lookup row is repeated once per salt; everything else has salt
+  0.  One shuffle join on (keys, salt) then spreads each hot key over several
+  tasks, in a single pass over the large side.
 """
 
 from __future__ import annotations
@@ -24,12 +22,6 @@ from pyspark.sql import functions as F
 
 # Lookup tables up to this many rows are broadcast.
 BROADCAST_ROWS = 1_000_000
-# At most this many keys are salted.
-MAX_HOT_KEYS = 1_000
-# A key is hot when it holds more than this many rows.
-MIN_HOT_ROWS = 1_000_000
-# Each hot key is spread over this many tasks.
-SALTS = 64
 
 
 def _key_condition(left: DataFrame, right: DataFrame, keys: list[str], renamed: list[str], null_safe: bool):
@@ -47,16 +39,18 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, null_saf
     return left.join(r, _key_condition(left, r, keys, renamed, null_safe), how).drop(*renamed)
 
 
-def hot_keys(key_source: DataFrame, keys: list[str], max_hot_keys: int, min_hot_rows: int) -> DataFrame:
-    """The most frequent keys holding more than ``min_hot_rows`` rows, at most ``max_hot_keys``.
+def hot_keys(key_source: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys with more rows than an even share per task, and in how many parts to split each.
 
-    The key counts are pre-aggregated on the map side and cut to a top-k,
-    so at most ``max_hot_keys`` key values reach the driver; they are
-    computed once and reused by both sides of the salted join.
+    There are fewer such keys than shuffle partitions, so few reach the
+    driver whatever the data.  They are computed once and reused by both
+    sides of the salted join.
     """
-    counts = key_source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    top = counts.where(F.col("_rows") > min_hot_rows).orderBy(F.desc("_rows")).limit(max_hot_keys).select(*keys)
-    return key_source.sparkSession.createDataFrame(top.collect(), top.schema)
+    spark = key_source.sparkSession
+    share = key_source.count() // int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    counts = key_source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > share)
+    hot = counts.select(*keys, F.ceil(F.col("_rows") / share).cast("int").alias("_salts"))
+    return spark.createDataFrame(hot.collect(), hot.schema)
 
 
 def lookup_join(
@@ -68,9 +62,6 @@ def lookup_join(
     broadcast_rows: int | None = None,
     key_source: DataFrame | None = None,
     unique_left: bool = False,
-    max_hot_keys: int | None = None,
-    min_hot_rows: int | None = None,
-    salts: int | None = None,
 ) -> DataFrame:
     """Join ``left`` to ``right`` (at most one row per key) on ``keys``.
 
@@ -91,20 +82,14 @@ def lookup_join(
     if unique_left:
         return _join(left, right, keys, how, null_safe, hint=False)
 
-    salts = SALTS if salts is None else salts
-    hot = hot_keys(
-        key_source if key_source is not None else left.select(*keys),
-        keys,
-        MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys,
-        MIN_HOT_ROWS if min_hot_rows is None else min_hot_rows,
-    ).withColumn("_hot", F.lit(True))
+    hot = hot_keys(key_source if key_source is not None else left.select(*keys), keys)
+    # The salt depends on the row alone, so a task that is run again deals its rows out as before.
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
     flagged = _join(left, hot, keys, "left", null_safe, hint=True)
-    salted_left = flagged.withColumn(
-        "_salt", F.when(F.col("_hot"), (F.rand(29) * salts).cast("int")).otherwise(F.lit(0))
-    ).drop("_hot")
-    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_left = flagged.withColumn("_salt", F.coalesce(F.pmod(row_hash, F.col("_salts")).cast("int"), F.lit(0))).drop("_salts")
+    spread = F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)
     salted_right = (
-        _join(right, hot, keys, "left", null_safe, hint=True).withColumn("_salt", F.explode(spread)).drop("_hot")
+        _join(right, hot, keys, "left", null_safe, hint=True).withColumn("_salt", F.explode(spread)).drop("_salts")
     )
     renamed = [f"_lookup_{k}" for k in keys]
     r = salted_right.select(

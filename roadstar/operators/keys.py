@@ -46,6 +46,7 @@ def materialise_ordered(
     partitions: int | None = None,
     then: Callable[[DataFrame], DataFrame] | None = None,
     scope: str | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Range-partition and sort ``df`` by ``order``, stamp and materialise it.
 
@@ -56,8 +57,9 @@ def materialise_ordered(
     rows with a ``_stamp`` column that encodes partition index and
     position within the partition.
     """
-    salted = df.withColumn("_salt", F.rand(17))
-    full_order = order + [F.col("_salt")]
+    # An order without ties needs no salt, and is then the same whenever a task is run again.
+    salted = df if unique else df.withColumn("_salt", F.rand(17))
+    full_order = order if unique else order + [F.col("_salt")]
     # Without a fixed count, adaptive execution sizes the range partitions by
     # bytes, merging only neighbouring ranges, so the order is kept.
     ranged = (
@@ -86,12 +88,13 @@ def number_materialised(stamped: DataFrame, key: str) -> DataFrame:
 
 
 def ordered_keys(
-    df: DataFrame, order: list[Column], key: str, partitions: int | None = None, scope: str | None = None
+    df: DataFrame, order: list[Column], key: str, partitions: int | None = None, scope: str | None = None, unique: bool = False
 ) -> DataFrame:
     """``df`` with a new first column ``key`` numbering rows 1..N in ``order``.
 
-    ``order`` must be a total order up to identical rows.  The result does
+    ``order`` must be a total order up to identical rows; ``unique`` says that
+    no two rows tie.  The result does
     not depend on how the input is split.
     """
-    numbered = number_materialised(materialise_ordered(df, order, partitions, scope=scope), key)
+    numbered = number_materialised(materialise_ordered(df, order, partitions, scope=scope, unique=unique), key)
     return numbered.select(key, *[c for c in numbered.columns if c != key])

@@ -155,6 +155,6 @@ def enforce(tables: dict[str, DataFrame]) -> DataFrame:
     spark = report.sparkSession
     bad = [r for r in rows if r["violacoes"]]
     if bad:
-        detail = "; ".join(f"{r['tabela']}.{r['coluna']} {r['verificacao']}: {r['violacoes']}" for r in bad)
-        raise ValidationError(f"warehouse checks failed: {detail}")
+        detail = "; ".join(f"{r['tabela']}.{r['coluna']} {r['verificacao']}: {r['violacoes']}" for r in rows)
+        raise ValidationError(f"{len(bad)} of {len(rows)} warehouse checks failed: {detail}", rows)
     return spark.createDataFrame(rows, VALIDATION_SCHEMA)

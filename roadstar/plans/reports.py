@@ -97,15 +97,28 @@ def accidents_by_hour(fact: DataFrame) -> DataFrame:
     return g.orderBy("_h").select(F.concat(F.col("_h").cast("string"), F.lit("h")).alias("hora"), N)
 
 
+def _weekday_position() -> Column:
+    """Order of ``dia_semana`` in the week, Monday first; unknown names come last."""
+    position = F.array_position(F.array(*[F.lit(d) for d in schema.WEEKDAYS]), F.col("dia_semana"))
+    return F.when(position > 0, position).asc_nulls_last()
+
+
 def accidents_by_weekday(fact: DataFrame, dim_data: DataFrame) -> DataFrame:
     g = _via(fact, dim_data, "id_data", ["dia_semana"]).groupBy("dia_semana").agg(
         F.sum("_n").cast("bigint").alias(N)
     )
-    order = F.coalesce(
-        F.array_position(F.array(*[F.lit(d) for d in schema.WEEKDAYS]), F.col("dia_semana")), F.lit(0)
-    )
-    rank = F.when(order > 0, order).otherwise(99)
-    return g.orderBy(rank, "dia_semana").select("dia_semana", N)
+    return g.orderBy(_weekday_position(), "dia_semana").select("dia_semana", N)
+
+
+def accidents_by_weekday_hour(fact: DataFrame, dim_data: DataFrame) -> DataFrame:
+    """Accidents with a known time per weekday and hour, in the order of the week."""
+    hour = F.substring("horario", 1, 2).cast("int").alias("_h")
+    per_day = fact.where(F.col("horario").isNotNull()).groupBy("id_data", hour).agg(F.count(F.lit(1)).alias("_n"))
+    days = dim_data.select("id_data", "dia_semana")
+    g = lookup_join(per_day, days, ["id_data"], how="inner", unique_left=True)
+    g = g.groupBy("dia_semana", "_h").agg(F.sum("_n").cast("bigint").alias(N))
+    label = F.concat(F.col("_h").cast("string"), F.lit("h")).alias("hora")
+    return g.orderBy(_weekday_position(), "dia_semana", "_h").select("dia_semana", label, N)
 
 
 def _by_year(fact: DataFrame, dim_data: DataFrame, column: str, name: str) -> DataFrame:
@@ -156,7 +169,7 @@ def accidents_by_road_severity(fact: DataFrame, dim_localizacao: DataFrame) -> D
     per_pair = fact.groupBy("id_localizacao", _ni(F.col("gravidade_acidente")).alias("gravidade_acidente")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    g = lookup_join(per_pair, dim_localizacao.select("id_localizacao", "trecho"), ["id_localizacao"], how="inner")
+    g = lookup_join(per_pair, dim_localizacao.select("id_localizacao", "trecho"), ["id_localizacao"], how="inner", unique_left=True)
     return (
         g.groupBy(_road_label(), "gravidade_acidente").agg(F.sum("_n").cast("bigint").alias(N))
         .orderBy(F.desc(N), "trecho", "gravidade_acidente")

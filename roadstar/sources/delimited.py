@@ -91,6 +91,9 @@ def decode_records(records: DataFrame, columns: list[str] = schema.RAW_COLUMNS,
     headers = materialise(file_headers(records), "headers")
     if check:
         check_headers(headers, columns)
+        headless = records.select("arquivo").distinct().join(headers, "arquivo", "left_anti").agg(F.count("*"), F.min("arquivo")).first()
+        if headless[0]:
+            raise MissingColumnError(f"{headless[0]} file(s) without a header record (e.g. {headless[1]})")
     positions = headers.select(
         "arquivo", *[F.array_position("colunas", c).alias(f"_pos_{c}") for c in columns]
     )

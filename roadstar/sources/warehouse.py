@@ -10,6 +10,8 @@ a plain single-file table at ``<root>/<table>.parquet`` reads the same way.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,13 +67,13 @@ class Warehouse:
         )
 
     def write_load(self, name: str, df: DataFrame, load: str) -> None:
-        """Write (or rewrite) only the partition of ``load``; other loads stay."""
-        (
-            self._writer(name, df, load)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(name))
-        )
+        """Write (or rewrite) only the partition of ``load``; other loads stay.
+
+        The load's own folder is replaced as a whole, so a rerun with fewer
+        rows, or none, leaves no row of the earlier run.
+        """
+        fields = schema.TABLE_SCHEMAS[name].fieldNames()
+        df.select(*fields).write.mode("overwrite").parquet(f"{self.path(name)}/{LOAD_COLUMN}={quote(load, safe='')}")
 
     def truncate(self, name: str) -> None:
         """Empty the table; its schema is kept by every reader of this class."""

@@ -95,3 +95,10 @@ def test_severity_and_totals(spark):
     ).collect()
     assert [r["s"] for r in out] == [r["e"] for r in out]
     assert {r["t3"] for r in out} == {3} and {r["tn"] for r in out} == {-1}
+
+
+def test_dates_and_times_with_a_final_line_break_are_invalid(spark):
+    cells = ["05/01/2024\n", "05/01/2024\r\n", "7:5:0\n", "7:5:0\r\n", "05/01/2024", "7:5:0"]
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    rows = df.select(fn.clean_date(F.col("c")).cast("string"), fn.clean_time(F.col("c"))).collect()
+    assert [tuple(r) for r in rows] == [(None, None)] * 4 + [("2024-01-05", None), (None, "07:05:00")]

@@ -91,8 +91,6 @@ def test_hot_file_is_split_off(spark, monkeypatch):
     from roadstar.operators import joins
 
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
-    monkeypatch.setattr(joins, "SALTS", 4)
     header = ";".join(schema.RAW_COLUMNS)
     rows = [(f, 1, bytearray(header.encode())) for f in ("hot.csv", "cold.csv")]
     rows += [("hot.csv", i, bytearray(f"{i}/1/2024".encode())) for i in range(2, 400)]
@@ -126,3 +124,9 @@ def test_refresh_from_files_matches_sql_over_python_decoding(spark, data_dir):
     expected = collections.Counter(con.execute(star_sql.FACT_ACCIDENTS_SQL).fetchall())
     got = collections.Counter(tuple(r) for r in jobs.warehouse_refresh_from_csv(spark, folder).collect())
     assert got == expected
+
+
+def test_file_without_header_is_named(spark):
+    records = spark.createDataFrame([("a.csv", 1, bytearray(b"data")), ("b.csv", 2, bytearray(b"x"))], "arquivo string, linha long, conteudo binary")
+    with pytest.raises(MissingColumnError, match="b.csv"):
+        decode_records(records, columns=["data"])

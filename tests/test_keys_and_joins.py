@@ -31,8 +31,6 @@ def test_copies_get_consecutive_keys_across_tasks(spark):
 
 def test_lookup_join_hot_keys_null_safe(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 50)
-    monkeypatch.setattr(joins, "SALTS", 4)
     left = spark.createDataFrame(
         [(None, "a")] * 300 + [(1, "b")] * 5 + [(2, "c")] * 2 + [(9, "z")], "k int, tag string"
     )
@@ -46,8 +44,6 @@ def test_lookup_join_hot_keys_null_safe(spark, monkeypatch):
 
 def test_hot_key_rows_are_spread_over_salts(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 100)
-    monkeypatch.setattr(joins, "SALTS", 8)
     left = spark.range(0, 4000).select(F.when(F.col("id") < 3000, 0).otherwise(F.col("id")).alias("k"))
     right = spark.range(0, 4000).select(F.col("id").alias("k"), (F.col("id") + 1).alias("v"))
     out = joins.lookup_join(left, right, ["k"], how="left")
@@ -55,3 +51,13 @@ def test_hot_key_rows_are_spread_over_salts(spark, monkeypatch):
     assert out.where("k = 0 and v = 1").count() == 3000
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
+
+
+def test_several_hot_keys_after_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    key = F.when(F.col("id") < 2000, 0).when(F.col("id") < 3500, 1).otherwise(F.col("id"))
+    left = spark.range(0, 4000).repartition(5, "id").select("id", key.alias("k"))
+    assert {r["k"] for r in joins.hot_keys(left.select("k"), ["k"]).collect()} == {0, 1}
+    right = spark.range(0, 4000).select(F.col("id").alias("k"), (F.col("id") + 1).alias("v"))
+    out = joins.lookup_join(left, right, ["k"], how="inner")
+    assert out.where("v = k + 1").select("id").distinct().count() == out.count() == 4000

@@ -42,8 +42,9 @@ def test_missing_dimension_rows_are_orphans(star):
     star[schema.DIM_LOCATION] = star[schema.DIM_LOCATION].where("id_localizacao != 3")
     fk = _d(quality.check_foreign_keys(star), "dimensao", "orfaos")
     assert fk == {"dim_data": 3, "dim_localizacao": 2, "dim_ocorrencia": 0}
-    with pytest.raises(quality.ValidationError, match="chave estrangeira"):
+    with pytest.raises(quality.ValidationError, match="chave estrangeira") as failure:
         quality.enforce(star)
+    assert len(failure.value.args[1]) == 30 and failure.value.args[0].count(";") == 29
 
 
 def test_null_fact_key_is_an_orphan_and_a_null(star):

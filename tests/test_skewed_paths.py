@@ -1,6 +1,6 @@
 """The shuffle paths give the same answers as the broadcast paths.
 
-Broadcasting is switched off and the hot-key threshold lowered, so every
+Broadcasting is switched off, so every
 lookup takes the salted shuffle join and the shared occurrence number 0
 is treated as hot.
 """
@@ -19,8 +19,6 @@ from roadstar.plans import reports_sql
 @pytest.fixture
 def forced(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 200)
-    monkeypatch.setattr(joins, "SALTS", 4)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield

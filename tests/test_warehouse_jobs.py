@@ -124,3 +124,13 @@ def test_refresh_replaces_appended_batches_even_in_dynamic_mode(spark, data_dir)
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     n = clean_accidents(feed(spark, folder)).count()
     assert wh.table(schema.FACT).count() == n
+
+
+def test_rerun_of_a_load_leaves_only_its_new_rows(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    dates = spark.createDataFrame([(i, None, 1, 1, 2024, 1, "segunda-feira") for i in range(5)], schema.TABLE_SCHEMAS[schema.DIM_DATE])
+    wh.write_load(schema.DIM_DATE, dates, "a")
+    wh.write_load(schema.DIM_DATE, dates, "b/1 x")
+    assert wh.load_table(schema.DIM_DATE, "b/1 x").count() == 5
+    wh.write_load(schema.DIM_DATE, dates.limit(0), "b/1 x")
+    assert wh.table(schema.DIM_DATE).count() == wh.load_table(schema.DIM_DATE, "a").count() == 5
