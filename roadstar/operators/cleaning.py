@@ -45,11 +45,6 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     return df.select(*ROW_ID, *schema.RAW_COLUMNS).repartition(cores)
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Trim and lower-case column names."""
-    return df.toDF(*[c.strip().lower() for c in df.columns])
-
-
 def clean_dates(raw: DataFrame) -> DataFrame:
     return raw.select(*ROW_ID, fn.clean_date(_cell("data")).alias("data"))
 
@@ -203,8 +198,3 @@ def fact_measures(clean: DataFrame) -> list[Column]:
 
 def project_fact_columns(clean: DataFrame) -> DataFrame:
     return clean.select(*ROW_ID, *fact_measures(clean))
-
-
-def narrow_clean(clean: DataFrame) -> DataFrame:
-    """Cast a wide clean table to the published clean types."""
-    return clean.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.CLEAN_SCHEMA.fields])

@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadstar.session import work_folder
+from roadstar.session import remove_at_session_end, work_folder
 
 _POSITION_BITS = 33
 
@@ -37,6 +37,7 @@ def materialise(df: DataFrame, name: str, scope: str | None = None) -> DataFrame
     """
     path = work_folder(df.sparkSession, name, scope)
     df.write.parquet(path)
+    remove_at_session_end(df.sparkSession, path)
     return df.sparkSession.read.parquet(path)
 
 

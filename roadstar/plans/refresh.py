@@ -11,7 +11,7 @@ Plan at scale:
    shuffle), numbered with range-partitioned ordered keys.
 3. Fact keys come from the checkpoint's partition offsets; the three
    lookups broadcast dimensions whose row count is small and otherwise
-   split frequent keys off to a broadcast join (see ``lookup_join``).
+   split frequent keys over several tasks (see ``lookup_join``).
 4. The fact is materialised, all 30 checks run on the wide types, and
    only then are the four tables written, dimensions first.  Independent
    dimension jobs are submitted together so they share the cluster.  Keys are a

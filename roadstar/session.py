@@ -54,3 +54,18 @@ def remove_folder(spark: SparkSession, path: str) -> bool:
         return False
     folder = jvm.org.apache.hadoop.fs.Path(path)
     return bool(folder.getFileSystem(conf).delete(folder, True))
+
+
+def remove_at_session_end(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder of this run deleted when the session's JVM ends.
+
+    For tables that are read lazily after the run.  Without access to the file
+    system (Spark Connect) the folder stays.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(conf).deleteOnExit(folder)
