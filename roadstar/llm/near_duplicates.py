@@ -41,6 +41,8 @@ BAND_ROWS = 5
 MISSED = 1e-6
 BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 2_000_000
+SIGNED_BITS = 44
+"""Signatures read these upper bits of a shingle's hash, which blocks of any size keep."""
 
 _SIGNATURE = "doc_id long, copy_a long, copy_b long, n_shingles long, bands array<long>"
 
@@ -54,6 +56,8 @@ def shingle_sets(block: tb.Block, size: int) -> tuple[np.ndarray, np.ndarray, tb
     """Distinct shingles of each text: values in order, and where each text's begin.
 
     A text of fewer words than ``size`` has one shingle, its whole sequence.
+    The more texts a block has, the more low bits of a value are 0, so values
+    of different blocks compare by their upper bits alone.
     """
     found = tb.words(block)
     counts, n = found.per_text, block.n_texts
@@ -75,7 +79,7 @@ def shingle_sets(block: tb.Block, size: int) -> tuple[np.ndarray, np.ndarray, tb
 
 def circulant_signature(values: np.ndarray, starts: np.ndarray, coordinates: int) -> np.ndarray:
     """Smallest shifted and permuted value of each set, one row per coordinate."""
-    first = (tb.mix(values) >> np.uint64(32)).astype(np.uint32)
+    first = (tb.mix(values >> np.uint64(64 - SIGNED_BITS)) >> np.uint64(32)).astype(np.uint32)
     out = np.empty((coordinates, len(starts)), np.uint32)
     work, high = np.empty_like(first), np.empty_like(first)
     for k in range(coordinates):

@@ -1,7 +1,7 @@
 import random
 import re
 
-from roadstar.llm.near_duplicates import near_duplicates
+from roadstar.llm.near_duplicates import near_duplicates, signatures
 
 
 def expected(rows, size, percent):
@@ -57,3 +57,9 @@ def test_empty_table_and_extra_columns(spark):
     rows = [(1, "a b c d e f", "x", 3), (2, "A b c d e f", None, None), (3, "q", "y", 1)]
     df = spark.createDataFrame(rows, "doc_id long, text string, bands string, cluster int")
     assert found(near_duplicates(df)) == {1: (2, 1, True), 2: (2, 1, False), 3: (1, 3, True)}
+
+
+def test_signatures_do_not_depend_on_how_rows_are_split(spark):
+    documents = spark.createDataFrame(made_up_documents(), "doc_id long, text string")
+    together, apart = (sorted(map(tuple, signatures(d, 3, 85).collect())) for d in (documents.coalesce(1), documents.repartition(40)))
+    assert together == apart
