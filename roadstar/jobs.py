@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadstar import schema
 from roadstar.operators import cleaning, dimensions, fact, profiles, quality
-from roadstar.plans import refresh, reports
+from roadstar.plans import feed_reports, refresh, reports
 from roadstar.operators.keys import materialise
 from roadstar.session import remove_folder, work_folder
 from roadstar.sources.delimited import decode_records, file_headers
@@ -293,6 +293,21 @@ def landing_delay_by_month(spark, folder):
     return profiles.landing_delay_by_month(feed(spark, folder))
 
 
+def redelivered_accidents(spark, folder):
+    """Per landing month, records that repeat another record and the surplus facts they make."""
+    return feed_reports.redelivered_accidents(feed(spark, folder))
+
+
+def misreported_accident_types(spark, folder):
+    """Per accident type, how many accidents are reported under another type that shares their number."""
+    return feed_reports.misreported_accident_types(clean(spark, folder))
+
+
+def refresh_preview(spark, folder):
+    """How a full refresh would change each month's accidents, people and deaths."""
+    return feed_reports.refresh_preview(clean(spark, folder), _fact(spark, folder), _dim(spark, folder, schema.DIM_DATE))
+
+
 # --- reports over the stored star ------------------------------------------------
 
 def accidents_by_month(spark, folder):
@@ -405,6 +420,11 @@ def fatality_rate_by_road(spark, folder):
     return reports.fatality_rate_by_road(_fact(spark, folder), _dim(spark, folder, schema.DIM_LOCATION))
 
 
+def dangerous_stretches(spark, folder):
+    """The kilometre of road around each marker, most accidents first."""
+    return feed_reports.dangerous_stretches(_fact(spark, folder), _dim(spark, folder, schema.DIM_LOCATION))
+
+
 def star_join(spark, folder):
     """Stored facts with the attributes of all three dimensions, as the reports join them."""
     s = star(spark, folder)

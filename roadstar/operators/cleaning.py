@@ -105,14 +105,16 @@ def default_occurrence_numbers(raw: DataFrame) -> DataFrame:
     return t.select(*ROW_ID, fn.parse_occurrence_number(F.col("_t")).alias("n_da_ocorrencia"))
 
 
-def clean_accidents(raw: DataFrame, narrow: bool = True) -> DataFrame:
+def clean_accidents(raw: DataFrame, narrow: bool = True, name_misfits: bool = False) -> DataFrame:
     """Raw feed -> clean accident table, one row per record with a valid date.
 
     Columns follow :data:`roadstar.schema.CLEAN_SCHEMA`.  Counters stay
     untruncated doubles (NULL -> 0); totals and severity are computed from
     them.  With ``narrow=False`` ``km`` keeps a wide decimal(38,2), so that
     out-of-range markers can be counted before they are narrowed to the
-    warehouse's decimal(10,2).
+    warehouse's decimal(10,2).  With ``name_misfits`` a last column
+    ``fora_do_intervalo`` lists the columns whose value was read but is too
+    large for the warehouse (see :func:`roadstar.operators.quality.require_fitting`).
 
     The work is staged in three projections -- prepare each cell once,
     parse and classify, then derive -- so no costly expression (a regular
@@ -129,6 +131,7 @@ def clean_accidents(raw: DataFrame, narrow: bool = True) -> DataFrame:
         fn.normalize_text(_cell("tipo_de_ocorrencia")).alias("_ocorrencia"),
         F.translate(fn.number_text(_cell("km")), ",", ".").alias("_km"),
         fn.extract_road_number(_cell("trecho")).alias("trecho"),
+        *([_cell("trecho").alias("_trecho")] if name_misfits else []),
         fn.normalize_text(_cell("sentido")).alias("_sentido"),
         fn.normalize_text(_cell("tipo_de_acidente")).alias("_acidente"),
         *[fn.number_text(_cell(c)).alias(f"_{c}") for c in schema.METRICS],
@@ -141,12 +144,23 @@ def clean_accidents(raw: DataFrame, narrow: bool = True) -> DataFrame:
         fn.occurrence_class(F.col("_ocorrencia")).alias("tipo_de_ocorrencia"),
         fn.parse_number(F.col("_km")).alias("_km"),
         "trecho",
+        *(["_trecho", "_n"] if name_misfits else []),
         fn.direction(F.col("_sentido")).alias("sentido"),
         fn.accident_type(F.col("_acidente")).alias("tipo_de_acidente"),
         *[F.coalesce(fn.parse_number(F.col(f"_{c}")), F.lit(0.0)).alias(c) for c in schema.METRICS],
     )
     d = F.col("data")
     m = {c: F.col(c) for c in schema.METRICS}
+    vehicles, people = (truncated_sum([m[c] for c in group]) for group in (schema.VEHICLES, schema.PEOPLE))
+    misfits = {
+        "n_da_ocorrencia": fn.parse_number(F.col("_n")).isNotNull() & fn.parse_number(F.col("_n")).try_cast("bigint").isNull(),
+        "km": F.col("_km").isNotNull() & fn.round_km(F.col("_km")).isNull(),
+        "trecho": F.col("trecho").isNull() & fn.null_if_missing(F.col("_trecho")).rlike("[0-9]"),
+        **{c: m[c].try_cast("int").isNull() for c in schema.METRICS},
+        "total_veiculos_envolvidos": vehicles.isNull(),
+        "total_vitimas": people.isNull(),
+    }
+    named = F.array_compact(F.array(*[F.when(unfit, F.lit(c)) for c, unfit in misfits.items()])).alias("fora_do_intervalo")
     return parsed.select(
         *ROW_ID,
         "data",
@@ -163,11 +177,12 @@ def clean_accidents(raw: DataFrame, narrow: bool = True) -> DataFrame:
         F.year(d).alias("ano"),
         F.quarter(d).alias("trimestre"),
         fn.weekday_name(d).alias("dia_semana"),
-        truncated_sum([m[c] for c in schema.VEHICLES]).alias("total_veiculos_envolvidos"),
-        truncated_sum([m[c] for c in schema.PEOPLE]).alias("total_vitimas"),
+        vehicles.alias("total_veiculos_envolvidos"),
+        people.alias("total_vitimas"),
         severity(m["mortos"], m["gravemente_feridos"], m["moderadamente_feridos"], m["levemente_feridos"]).alias(
             "gravidade_acidente"
         ),
+        *([named] if name_misfits else []),
     )
 
 

@@ -9,7 +9,7 @@ then numbered 1..N in the dimension's order with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstar.functions import weekday_name
@@ -43,6 +43,11 @@ def dim_location(clean: DataFrame, scope: str | None = None) -> DataFrame:
     )
 
 
+def input_position() -> Column:
+    """A record's place in input order, as one value to compare; NULL files and lines come last."""
+    return F.struct(F.col("arquivo").isNull(), F.col("arquivo"), F.col("linha").isNull(), F.col("linha"))
+
+
 def first_labels(clean: DataFrame) -> DataFrame:
     """One row per occurrence number with the labels of its first row in input order.
 
@@ -50,11 +55,7 @@ def first_labels(clean: DataFrame) -> DataFrame:
     one row.  ``min_by`` aggregates partially on the map side, so the
     shared number 0 costs one row per map task in the shuffle.
     """
-    # NULL flags first, so rows with a NULL arquivo or linha come last.
-    position = F.struct(
-        F.col("arquivo").isNull(), F.col("arquivo"), F.col("linha").isNull(), F.col("linha")
-    )
-    first = F.min_by(F.struct("tipo_de_ocorrencia", "tipo_de_acidente"), position)
+    first = F.min_by(F.struct("tipo_de_ocorrencia", "tipo_de_acidente"), input_position())
     return clean.groupBy("n_da_ocorrencia").agg(first.alias("_r")).select(
         "n_da_ocorrencia", "_r.tipo_de_ocorrencia", "_r.tipo_de_acidente"
     )

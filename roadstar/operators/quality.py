@@ -144,6 +144,18 @@ def validation_report(tables: dict[str, DataFrame]) -> DataFrame:
     return fk.unionByName(uk).unionByName(dom)
 
 
+def require_fitting(clean: DataFrame) -> None:
+    """Raise if a clean record holds a value too large for its warehouse column.
+
+    Such a value would be stored as NULL or 0 and reports would count it as
+    nothing.  ``clean`` has the column ``fora_do_intervalo``.
+    """
+    counts = clean.select(F.explode("fora_do_intervalo").alias("coluna")).groupBy("coluna").count().collect()
+    if counts:
+        detail = ", ".join(f"{column}: {n}" for column, n in sorted(counts))
+        raise ValidationError(f"values too large for their warehouse column ({detail}); nothing was written")
+
+
 def enforce(tables: dict[str, DataFrame]) -> DataFrame:
     """Compute every check once; raise listing all counts if any is above 0.
 

@@ -49,6 +49,7 @@ def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
     stored = {name: wh.table(name, exclude_load=load) for name in schema.TABLES}
     scope = work_folder(spark, "append")
     clean = fact.ordered_clean(feed, narrow=True, scope=scope)
+    quality.require_fitting(clean)
 
     d = F.col("data_completa")
     dates = _new_members(clean.select(F.col("data").alias("data_completa")).distinct(), stored[schema.DIM_DATE],

@@ -98,6 +98,7 @@ def refresh_warehouse(feed: DataFrame, root: str, scope: str | None = None) -> R
     spark = feed.sparkSession
     scope = scope or work_folder(spark, "refresh")
     star = build_star(feed, scope)
+    quality.require_fitting(star.clean)
     checks = quality.enforce(star.tables)
     wh = Warehouse(spark, root)
     in_parallel(*[lambda n=name: wh.replace(n, narrow(n, star.tables[n])) for name in schema.DIMENSIONS])

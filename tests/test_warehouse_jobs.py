@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roadstar import schema
 from roadstar.jobs import feed
 from roadstar.operators.cleaning import clean_accidents
+from roadstar.operators.quality import ValidationError
 from roadstar.plans import append, maintenance, refresh
 from roadstar.sources.feed import MissingColumnError
 from roadstar.sources.warehouse import Warehouse, read_star_table
@@ -134,3 +135,21 @@ def test_rerun_of_a_load_leaves_only_its_new_rows(spark, scratch):
     assert wh.load_table(schema.DIM_DATE, "b/1 x").count() == 5
     wh.write_load(schema.DIM_DATE, dates.limit(0), "b/1 x")
     assert wh.table(schema.DIM_DATE).count() == wh.load_table(schema.DIM_DATE, "a").count() == 5
+
+
+@pytest.mark.parametrize(
+    "column,value",
+    [("mortos", "3000000000"), ("trecho", "BR-99999999999"), ("n_da_ocorrencia", "1e30"), ("km", "123456789,5")],
+)
+def test_values_too_large_for_their_column_stop_every_load(spark, data_dir, column, value):
+    # The oversized value is made up for the test.
+    row = feed(spark, os.path.join(data_dir, SF)).limit(1).withColumn("data", F.lit("05/01/2024")).withColumn(column, F.lit(value))
+    root = tempfile.mkdtemp(prefix="roadstar-wh-")
+    with pytest.raises(ValidationError, match=f"{column}: 1"):
+        refresh.refresh_warehouse(row, root)
+    assert os.listdir(root) == []
+    root, wh = _seed(spark, os.path.join(data_dir, SF))
+    before = wh.table(schema.FACT).count()
+    with pytest.raises(ValidationError, match=f"{column}: 1"):
+        append.append_batch(row, root, "b1")
+    assert wh.table(schema.FACT).count() == before
