@@ -4,7 +4,10 @@ A suffix array of a whole corpus fits no single task, so the corpus is cut
 into many small ones.  Every ``min_bytes`` long string contains an anchor: the
 run of bytes, a quarter as long, with the smallest hash.  Equal strings have equal
 anchors at equal places, so all copies of a repeated string meet under their
-anchor.  For each anchor the bytes around its occurrences are compared:
+anchor.  Where a string holds its anchor several times, the first one is enough;
+so the bytes before an anchor count only back to the last equal anchor, and a
+passage that repeats a few bytes over and over has few different surroundings.
+For each anchor the bytes around its occurrences are compared:
 
 * occurrences whose whole surroundings are equal are known to be repeated from
   their hashes alone, however many there are;
@@ -75,8 +78,14 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return out
 
 
-def find_anchors(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, place, hash and hash with surroundings of each anchor in a block of texts."""
+def find_anchors(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> dict[str, np.ndarray]:
+    """The anchors in a block of texts.
+
+    ``left`` is how many bytes before the anchor count, ``around`` the hash of
+    the anchor with its surroundings.  Equal neighbours whose surroundings
+    overlap are one entry: the first is at ``place``, the last ``stretch``
+    bytes further on.
+    """
     run = min_bytes // ANCHOR_SHARE
     reach = min_bytes - run
     n = len(data)
@@ -93,25 +102,33 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple
     text = np.searchsorted(offsets, places, side="right") - 1
     left = np.minimum(places - offsets[text], reach)
     right = np.minimum(ends[places] - places - run, reach)
+    order = np.lexsort((places, hashes[places], text))
+    one, other = order[:-1], order[1:]
+    again = (text[one] == text[other]) & (hashes[places[one]] == hashes[places[other]])
+    left[other[again]] = np.minimum(left[other], places[other] - places[one] - 1)[again]
+    enough = left + run + right >= min_bytes
+    text, places, left, right = text[enough], places[enough], left[enough], right[enough]
     around = rolling(places - left, places + run + right)
     around = tb.mix(around + (left * (reach + 1) + right).astype(np.uint64))
-    return text, places - offsets[text], hashes[places], around
+    new = np.ones(len(places), bool)
+    new[1:] = (text[1:] != text[:-1]) | (around[1:] != around[:-1]) | (hashes[places[1:]] != hashes[places[:-1]]) | (places[1:] - left[1:] > places[:-1] + run + right[:-1])
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(places))[: len(first)] - 1
+    return {"text": text[first], "place": places[first] - offsets[text[first]], "stretch": places[last] - places[first], "left": left[first], "anchor": hashes[places[first]], "around": around[first]}
 
 
 def anchors(documents: DataFrame, min_bytes: int) -> DataFrame:
-    """(doc_id, place, anchor, around) for each anchor of each document."""
+    """(doc_id, place, stretch, left, anchor, around) for each anchor of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
             for block in tb.blocks(batch.column(1), 1 << 20):
-                text, place, anchor, around = find_anchors(block.data, block.offsets, min_bytes)
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(text + block.first_row)), pa.array(place), pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64))],
-                    names=["doc_id", "place", "anchor", "around"],
-                )
+                found = find_anchors(block.data, block.offsets, min_bytes)
+                rows = ids.take(pa.array(found.pop("text") + block.first_row))
+                yield pa.RecordBatch.from_arrays([rows, *(pa.array(c.view(np.int64)) for c in found.values())], names=["doc_id", *found])
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, place long, anchor long, around long")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, place long, stretch long, left long, anchor long, around long")
 
 
 def common_length(a: bytes, b: bytes) -> int:
@@ -173,7 +190,7 @@ def _surroundings(documents: DataFrame, wanted: DataFrame, min_bytes: int) -> Da
     """
     run = min_bytes // ANCHOR_SHARE
     reach = min_bytes - run
-    by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor", "around", "copies")).alias("wanted"))
+    by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("place", "left", "anchor", "around")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,13 +201,13 @@ def _surroundings(documents: DataFrame, wanted: DataFrame, min_bytes: int) -> Da
                 data = text.as_py().encode()
                 for w in places.as_py():
                     p = w["place"]
-                    rows.append((w["anchor"], w["around"], w["copies"], data[max(0, p - reach) : p][::-1], data[p + run : p + run + reach]))
+                    rows.append((w["anchor"], w["around"], data[p - w["left"] : p][::-1], data[p + run : p + run + reach]))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))], names=["anchor", "around", "copies", "before", "after"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], names=["anchor", "around", "before", "after"])
 
     # Repeats grow with the documents, so both sides are shuffled at every size; the same
     # columns and join as at the end let Spark shuffle the texts once for both.
-    return documents.join(by_document.hint("merge"), "doc_id", "left").select(*documents.columns, "wanted").mapInArrow(cut, "anchor long, around long, copies long, before binary, after binary")
+    return documents.join(by_document.hint("merge"), "doc_id", "left").select(*documents.columns, "wanted").mapInArrow(cut, "anchor long, around long, before binary, after binary")
 
 
 def _sorted_extents(contexts: DataFrame, reach: int) -> DataFrame:
@@ -244,9 +261,10 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 400, group_contexts: i
     reach = min_bytes - run
     every = anchors(documents, min_bytes)
     # Most anchors occur once.  Finding them twice costs less than storing them all.
-    repeated = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    copies = F.sum(F.when(F.col("stretch") > 0, 2).otherwise(1))
+    repeated = every.groupBy("anchor").agg(copies.alias("n")).where("n > 1").select("anchor")
     found = store(every.join(repeated.hint("merge"), "anchor", "left_semi"), "anchors")
-    kinds = found.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "place")).alias("one"))
+    kinds = found.groupBy("anchor", "around").agg(copies.alias("copies"), F.min(F.struct("doc_id", "place", "left")).alias("one"))
     kinds = store(kinds.select("anchor", "around", "copies", "one.*"), "anchor-kinds")
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     contexts = _surroundings(_texts(documents, keep or ["doc_id"]), kinds.join(mixed, "anchor"), min_bytes)
@@ -254,10 +272,10 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 400, group_contexts: i
     if not (large := mixed.where(F.col("kinds") > group_contexts).select("anchor")).isEmpty():
         contexts = store(contexts, "surroundings")
         extents = _sorted_extents(contexts.join(large, "anchor", "left_anti"), reach).unionByName(_counted_extents(contexts.join(large, "anchor"), reach))
-    copied = kinds.where("copies > 1").select("anchor", "around", F.lit(reach).cast("long").alias("left"), F.lit(reach).cast("long").alias("right"))
+    copied = kinds.where("copies > 1").select("anchor", "around", "left", F.lit(reach).cast("long").alias("right"))
     extents = extents.unionByName(copied).groupBy("anchor", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
-    start = F.greatest(F.lit(0), F.col("place") - F.col("left"))
-    spans = found.join(extents, ["anchor", "around"]).select("doc_id", F.struct(start.alias("start"), (F.col("place") + run + F.col("right")).alias("end")).alias("span"))
+    start, end = F.col("place") - F.col("left"), F.col("place") + F.col("stretch") + run + F.col("right")
+    spans = found.drop("left").join(extents, ["anchor", "around"]).select("doc_id", F.struct(start.alias("start"), end.alias("end")).alias("span"))
     return spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
 
 

@@ -50,6 +50,16 @@ def test_anchor_with_many_surroundings_is_counted(spark):
     assert found(cut_repeated_passages(df, 40, group_contexts=2)) == expected(rows, 40)
 
 
+def test_few_bytes_repeated_over_and_over(spark):
+    # Made up for the test: periodic passages between texts that differ or agree.
+    rng = random.Random(5)
+    edges = ["".join(rng.choice("abcdefg") for _ in range(n)) for n in (0, 3, 25, 50)]
+    rows = [(i, rng.choice(edges) + (rng.choice(["xyz", "Is on ", "q", edges[2]]) * 60)[: rng.randrange(20, 200)] + rng.choice(edges)) for i in range(80)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert found(cut_repeated_passages(df, 40)) == expected(rows, 40)
+    assert found(cut_repeated_passages(df, 40, group_contexts=2)) == expected(rows, 40)
+
+
 def test_empty_table_and_extra_columns(spark):
     df = spark.createDataFrame([(1, "x" * 500, "p", 1), (2, None, None, None)], "doc_id long, text string, spans string, anchor int")
     assert found(cut_repeated_passages(df)) == {1: (500, 500, 1, b""), 2: (0, 0, 0, b"")}
