@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadstar import schema
 from roadstar.operators import cleaning, dimensions, fact, profiles, quality
-from roadstar.plans import feed_reports, refresh, reports
+from roadstar.plans import deliveries, feed_reports, refresh, reports
 from roadstar.operators.keys import materialise
 from roadstar.session import remove_folder, work_folder
 from roadstar.sources.delimited import decode_records, file_headers
@@ -298,6 +298,11 @@ def redelivered_accidents(spark, folder):
     return feed_reports.redelivered_accidents(feed(spark, folder))
 
 
+def deduplicate_feed(spark, folder):
+    """Each accident of the feed once, at its first delivery; the others go to a table of their own."""
+    return deliveries.deduplicate_feed(feed(spark, folder), work_folder(spark, "removed-deliveries"))
+
+
 def misreported_accident_types(spark, folder):
     """Per accident type, how many accidents are reported under another type that shares their number."""
     return feed_reports.misreported_accident_types(clean(spark, folder))

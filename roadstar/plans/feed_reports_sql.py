@@ -25,6 +25,15 @@ FROM marked WHERE mes_recebido IS NOT NULL
 GROUP BY mes_recebido ORDER BY mes_recebido
 """
 
+DEDUPLICATE_FEED_SQL = f"""
+WITH entregas_unicas AS (
+  SELECT * FROM acidentes_brutos QUALIFY row_number() OVER (PARTITION BY arquivo, linha) = 1
+)
+SELECT * REPLACE (recebido_em AT TIME ZONE 'UTC' AS recebido_em), count(*) OVER (PARTITION BY {_CELLS}) AS entregas
+FROM entregas_unicas
+QUALIFY row_number() OVER (PARTITION BY {_CELLS} ORDER BY recebido_em, arquivo, linha) = 1
+"""
+
 MISREPORTED_ACCIDENT_TYPES_SQL = with_star("""
 , pares AS (
   SELECT c.tipo_de_acidente AS proprio, o.tipo_de_acidente AS relatado

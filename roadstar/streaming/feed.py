@@ -6,12 +6,15 @@ query reads new files as they appear, cleans each record on its own
 and appends the clean rows to a Parquet table.  Cleaning is stateless,
 so there is no watermark: a record is kept however late it lands.  The
 query's checkpoint makes the file sink exactly-once, so a restart after
-a stop neither loses nor repeats records.
+a stop neither loses nor repeats records.  A value too large for its
+warehouse column stops the query before its batch is written, as it stops
+a refresh; it is never stored as NULL or 0.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -27,7 +30,11 @@ def clean_stream(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing)
     )
-    return clean_accidents(raw, narrow=True)
+    clean = clean_accidents(raw, narrow=True, name_misfits=True)
+    unfit = F.concat(F.lit("values too large for their warehouse column: "), F.concat_ws(", ", "fora_do_intervalo"),
+                     F.lit(" in "), F.coalesce("arquivo", F.lit("?")), F.lit(" line "), F.coalesce(F.col("linha").cast("string"), F.lit("?")))
+    fits = F.when(F.size("fora_do_intervalo") == 0, True).otherwise(F.raise_error(unfit).cast("boolean"))
+    return clean.where(fits).drop("fora_do_intervalo")
 
 
 def start_feed_cleaning(
