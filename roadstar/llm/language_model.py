@@ -1,21 +1,20 @@
 """Score texts by a hierarchical Pitman-Yor language model.
 
-Every class of preceding word has a restaurant whose customers are the words
-that follow it.  All of these restaurants share one parent, which serves the
-words themselves and falls back on an even choice among the vocabulary and one
-unseen word.  A word's class is that of its last character, so the number of
-restaurants is fixed while the words they serve grow with the corpus.
-
-Seating is sampled by Gibbs sweeps: all customers of a word leave a restaurant
-and sit down again one after another, given where everybody else sits.  (Of
-long queues, up to an eighth of those already seated sit down in one draw.)
-Given the restaurants' totals, words are independent, so a sweep is one pass
-over the table of words, written to shared storage, and a sum of totals.  The
-predictive probabilities of several sweeps are averaged.
-
-For scoring, the most frequent words are looked up in a broadcast table of
-bounded size; they make up most of any text.  All others are joined by
-shuffling, counted by document first.
+Every word has a restaurant whose customers are the words that follow it, so
+restaurants grow with the corpus.  All of them share one parent, which serves
+the words themselves and falls back on an even choice among the vocabulary and
+one unseen word.
+
+Seating is sampled in sweeps.  All customers of a word leave a restaurant and
+sit down again one after another, given the tables of the other words there and
+the parent's probabilities; then the parent's own customers do the same.  (Of
+long queues, up to an eighth of those already seated sit down in one draw.)  A
+word that follows another only once always has one table, so only repeated
+pairs are sampled.  The tables of several sweeps are averaged.
+
+Pairs, restaurants and words are tables of their own, joined by shuffling.  For
+scoring, the most frequent pairs are looked up in a broadcast table of bounded
+size; all others are counted by document and joined.
 """
 
 from __future__ import annotations
@@ -29,51 +28,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar.llm import textblocks as tb
-from roadstar.llm.tables import read_table, store_at
+from roadstar.llm.tables import read_table, store, store_at
 from roadstar.session import remove_folder
 
 DISCOUNT, STRENGTH = 0.75, 1.0
-SWEEPS, BURNED = 3, 1
-FREQUENT_WORDS = 100_000
-"""Size of the broadcast table: about 13 MB."""
+SWEEPS, BURNED = 5, 1
+FREQUENT_PAIRS = 200_000
+"""Size of the broadcast table: about 8 MB."""
 COUNTED_TOKENS = 4_000_000
 """Tokens that a task counts in memory before it passes the counts on."""
 
-START = 29
-CLASSES = 30
-_CLASS = np.full(256, 28, np.uint8)
-_CLASS[97:123] = np.arange(26)
-_CLASS[48:58] = 27
-_CLASS[128:] = 26
-_END = np.uint64(0x5E17E4CE)
+_EDGE = np.uint64(0x5E17E4CE)
+"""Stands for the end of a text, and as a context for its start."""
 
 
 def tokens(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word, class of the word before, and text number of each token; the last of a text is its end."""
+    """Word, word before, and text number of each token, in order; the last of a text is its end."""
     found = tb.words(block)
-    last = _CLASS[tb.lowered(block.data[found.ends - 1])]
-    before = np.append(START, last[:-1]).astype(np.uint8) if len(last) else last
-    full = found.per_text > 0
-    before[found.text_starts[:-1][full]] = START
-    final = np.full(block.n_texts, START, np.uint8)
-    final[full] = last[found.text_starts[1:][full] - 1]
-    n = np.arange(block.n_texts)
-    return np.append(found.hashes, np.full(block.n_texts, _END)), np.append(before, final), np.append(found.text_of, n)
+    words = np.insert(found.hashes, found.text_starts[1:], _EDGE)
+    return words, np.append(_EDGE, words[:-1])[: len(words)], np.repeat(np.arange(block.n_texts), found.per_text + 1)
 
 
-def count_tokens(documents: DataFrame) -> DataFrame:
-    """(word, classes, customers): for each word, how often it follows each class."""
+def _pair_key(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    return tb.mix(contexts) + words
+
+
+def _first_of_runs(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of equal rows begins."""
+    if not len(columns[0]):
+        return np.empty(0, np.int64)
+    return np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0)))
+
+
+def count_pairs(documents: DataFrame) -> DataFrame:
+    """(word, context, n): how often each word follows each other word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[tuple[np.ndarray, np.ndarray]] = []
 
         def counted() -> pa.RecordBatch:
-            words, classes = (np.concatenate(x) for x in zip(*kept))
-            order = np.lexsort((classes, words))
-            words, classes = words[order], classes[order]
-            first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (classes[1:] != classes[:-1])))
+            words, contexts = (np.concatenate(x) for x in zip(*kept))
+            order = np.argsort(_pair_key(words, contexts))
+            words, contexts = words[order], contexts[order]
+            first = _first_of_runs(words, contexts)
             n = np.diff(np.append(first, len(words)))
-            return pa.RecordBatch.from_arrays([pa.array(words[first].view(np.int64)), pa.array(classes[first].astype(np.int32)), pa.array(n)], names=["word", "class", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(words[first].view(np.int64)), pa.array(contexts[first].view(np.int64)), pa.array(n)], names=["word", "context", "n"])
 
         for batch in batches:
             for block in tb.blocks(batch.column(0)):
@@ -84,11 +83,7 @@ def count_tokens(documents: DataFrame) -> DataFrame:
         if kept:
             yield counted()
 
-    pairs = documents.select("text").mapInArrow(run, "word long, class int, n long")
-    # One shuffle by word serves both groupings.
-    pairs = pairs.repartition("word").groupBy("word", "class").agg(F.sum("n").alias("n"))
-    served = pairs.groupBy("word").agg(F.collect_list(F.struct("class", "n")).alias("served"))
-    return served.select("word", F.col("served.class").alias("classes"), F.col("served.n").alias("customers"))
+    return documents.select("text").mapInArrow(run, "word long, context long, n long").groupBy("word", "context").agg(F.sum("n").alias("n"))
 
 
 def seat(customers: np.ndarray, others: np.ndarray, parent: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -105,98 +100,92 @@ def seat(customers: np.ndarray, others: np.ndarray, parent: np.ndarray, rng: np.
     return tables
 
 
-@dataclass
-class Totals:
-    """Customers and tables of each restaurant and of the parent, and the number of different words."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_customers: int
-    parent_tables: int
-    words: int
-
-    @property
-    def back_off(self) -> np.ndarray:
-        """Share that each restaurant leaves to the parent."""
-        return (STRENGTH + DISCOUNT * self.tables) / (STRENGTH + self.customers)
-
-    @property
-    def unseen(self) -> float:
-        """The parent's probability of a word it never served."""
-        return (STRENGTH + DISCOUNT * self.parent_tables) / (STRENGTH + self.parent_customers) / (self.words + 1)
-
-
-def _totals(state: DataFrame) -> Totals:
-    by_class = state.select(F.explode(F.arrays_zip("classes", "customers", "tables")).alias("s")).groupBy("s.classes").agg(F.sum("s.customers"), F.sum("s.tables")).collect()
-    customers, tables = np.zeros(CLASSES), np.zeros(CLASSES)
-    for k, c, t in by_class:
-        customers[k], tables[k] = c, t
-    words, parent = state.agg(F.count("*"), F.coalesce(F.sum("parent_tables"), F.lit(0))).first()
-    return Totals(customers, tables, int(tables.sum()), parent, words)
-
-
-_STATE = "word long, classes array<int>, customers array<long>, tables array<long>, parent_tables long, own array<float>, parent double"
-
-
-def _sweep(state: DataFrame, totals: Totals, keep: bool, move: bool, seed: int) -> DataFrame:
-    """Add the present seating's probabilities if ``keep``, then seat everybody anew if ``move``."""
+def _seated(groups: DataFrame, seed: int) -> DataFrame:
+    """Replace ``tables`` by a new draw; ``groups`` has word, customers, tables, all_tables and parent."""
+    names = groups.columns
+    place = {name: i for i, name in enumerate(names)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [batch.column(i) for i in (1, 2, 3, 5)]
-            classes, customers, tables, own = (x.flatten().to_numpy(zero_copy_only=False) for x in lists)
-            sizes = np.diff(lists[0].offsets.to_numpy())
-            first = np.append(0, np.cumsum(sizes)[:-1])
-            parent_tables, parent = batch.column(4).to_numpy(), batch.column(6).to_numpy()
-            rng = np.random.default_rng([seed, abs(int(batch.column(0)[0].as_py()))] if len(batch) else seed)
-            served = np.add.reduceat(tables, first) if len(first) else tables
-            from_parent = (served - DISCOUNT * parent_tables) / (STRENGTH + totals.parent_customers) + totals.unseen
-            if keep:
-                own = own + (customers - DISCOUNT * tables) / (STRENGTH + totals.customers[classes])
-                parent = parent + from_parent
-            if move:
-                tables = seat(customers, totals.tables[classes] - tables, np.repeat(from_parent, sizes), rng)
-                served = np.add.reduceat(tables, first) if len(first) else tables
-                even = np.full(len(served), 1 / (totals.words + 1))
-                parent_tables = seat(served, totals.parent_tables - parent_tables, even, rng)
-            offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (classes, customers, tables, own.astype(np.float32))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *lists[:3], pa.array(parent_tables), lists[3], pa.array(parent)], names=["word", "classes", "customers", "tables", "parent_tables", "own", "parent"])
-
-    return state.mapInArrow(run, _STATE)
+            if not batch.num_rows:
+                continue
+            customers, tables, all_tables, parent = (batch.column(place[c]).to_numpy() for c in ("customers", "tables", "all_tables", "parent"))
+            rng = np.random.default_rng([seed, abs(int(batch.column(place["word"])[0].as_py()))])
+            drawn = pa.array(seat(customers, all_tables - tables, parent, rng))
+            yield pa.RecordBatch.from_arrays([drawn if c == "tables" else batch.column(place[c]) for c in names], names=names)
+
+    return groups.mapInArrow(run, groups.schema)
 
 
 @dataclass
 class LanguageModel:
-    """Averaged probabilities: ``words`` has word, n, classes, own (by class) and parent."""
+    """Seating averaged over sweeps.
+
+    ``pairs`` has word, context, n and tables; ``contexts`` has context,
+    customers and back_off, the share left to the parent; ``words`` has word, n
+    and parent, the parent's probability.
+    """
 
+    pairs: DataFrame
+    contexts: DataFrame
     words: DataFrame
-    back_off: np.ndarray
     unseen: float
     n_words: int
     n_tokens: int
 
+    def seen(self, pairs: DataFrame) -> DataFrame:
+        """(word, context, count, log_p) of ``pairs``; count is that of the word."""
+        rows = pairs.join(self.contexts, "context").join(self.words.select("word", F.col("n").alias("count"), "parent"), "word")
+        own = (F.col("n") - DISCOUNT * F.col("tables")) / (STRENGTH + F.col("customers"))
+        return rows.select("word", "context", "count", F.log10(own + F.col("back_off") * F.col("parent")).alias("log_p"))
+
+
+def _tables_by(key: str, fixed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``all_tables``, those of single and repeated pairs together, to the rows of ``fixed``."""
+    rest = [c for c in fixed.columns if c != key]
+    both = fixed.withColumn("t", F.col("singles")).unionByName(repeated.select(key, F.col("tables").alias("t")), allowMissingColumns=True)
+    return both.groupBy(key).agg(*[F.max(c).alias(c) for c in rest], F.sum("t").alias("all_tables"))
+
 
 def fit(documents: DataFrame) -> LanguageModel:
-    """Count all tokens of ``documents`` and sample the seating."""
-    one = F.transform("customers", lambda c: F.lit(1).cast("long"))
-    nothing = F.transform("customers", lambda c: F.lit(0).cast("float"))
-    state = count_tokens(documents).select("word", "classes", "customers", one.alias("tables"), F.lit(1).cast("long").alias("parent_tables"), nothing.alias("own"), F.lit(0.0).alias("parent"))
-    path, state = store_at(state, "seating")
-    back_off, unseen, kept = np.zeros(CLASSES), 0.0, 0
-    for sweep in range(SWEEPS + 1):
-        totals, keep = _totals(state), sweep > BURNED
-        if keep:
-            back_off, unseen, kept = back_off + totals.back_off, unseen + totals.unseen, kept + 1
-        before = path
-        path, state = store_at(_sweep(state, totals, keep, sweep < SWEEPS, sweep), "seating")
-        remove_folder(documents.sparkSession, before)
-    n = F.aggregate("customers", F.lit(0).cast("long"), lambda a, c: a + c)
-    words = state.select("word", n.alias("n"), "classes", F.transform("own", lambda p: p / kept).alias("own"), (F.col("parent") / kept).alias("parent"))
-    return LanguageModel(words, back_off / kept, unseen / kept, totals.words, int(totals.customers.sum()))
-
-
-def score_texts(documents: DataFrame, model: LanguageModel, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+    """Count all pairs of ``documents`` and sample the seating."""
+    spark = documents.sparkSession
+    pairs = store(count_pairs(documents), "word-pairs")
+    single = F.sum(F.when(F.col("n") == 1, 1).otherwise(0)).alias("singles")
+    contexts = store(pairs.groupBy("context").agg(F.sum("n").alias("customers"), single), "restaurants")
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    parent_path, parent = store_at(pairs.groupBy("word").agg(F.sum("n").alias("n"), single).select("*", one.alias("tables"), zero.alias("kept_customers"), zero.alias("kept_tables")), "parent")
+    path, repeated = store_at(pairs.where("n > 1").select("word", "context", F.col("n").alias("customers"), one.alias("tables"), zero.alias("kept")), "seating")
+    n_words, n_tokens = parent.agg(F.count("*"), F.coalesce(F.sum("n"), zero)).first()
+    parent_tables = n_words
+    for sweep in range(SWEEPS):
+        keep = F.lit(int(sweep >= BURNED)).cast("long")
+        served = _tables_by("word", parent, repeated).withColumnRenamed("all_tables", "customers")
+        moved = _seated(served.select("*", F.lit(parent_tables).cast("long").alias("all_tables"), F.lit(1 / (n_words + 1)).alias("parent")), 2 * sweep)
+        moved = moved.select("word", "n", "singles", "tables", (F.col("kept_customers") + keep * F.col("customers")).alias("kept_customers"), (F.col("kept_tables") + keep * F.col("tables")).alias("kept_tables"), "customers")
+        before, (parent_path, dishes) = parent_path, store_at(moved, "parent")
+        remove_folder(spark, before)
+        customers, parent_tables = dishes.agg(F.coalesce(F.sum("customers"), zero), F.coalesce(F.sum("tables"), zero)).first()
+        unseen = (STRENGTH + DISCOUNT * parent_tables) / (STRENGTH + customers) / (n_words + 1)
+        chance = dishes.select("word", ((F.col("customers") - DISCOUNT * F.col("tables")) / (STRENGTH + customers) + unseen).alias("parent"))
+        parent = dishes.drop("customers")
+        room_path, rooms = store_at(_tables_by("context", contexts, repeated).select("context", "all_tables"), "rooms")
+        moved = _seated(repeated.join(rooms, "context").join(chance, "word").select(*repeated.columns, "all_tables", "parent"), 2 * sweep + 1)
+        before, (path, repeated) = path, store_at(moved.select("word", "context", "customers", "tables", (F.col("kept") + keep * F.col("tables")).alias("kept")), "seating")
+        remove_folder(spark, before)
+        remove_folder(spark, room_path)
+    kept = SWEEPS - BURNED
+    repeated = repeated.select("word", "context", F.col("customers").alias("n"), (F.col("kept") / kept).alias("tables"))
+    contexts = _tables_by("context", contexts, repeated)
+    contexts = store(contexts.select("context", "customers", ((STRENGTH + DISCOUNT * F.col("all_tables")) / (STRENGTH + F.col("customers"))).alias("back_off")), "restaurants")
+    customers, tables = (x / kept for x in parent.agg(F.coalesce(F.sum("kept_customers"), zero), F.coalesce(F.sum("kept_tables"), zero)).first())
+    unseen = (STRENGTH + DISCOUNT * tables) / (STRENGTH + customers) / (n_words + 1)
+    words = parent.select("word", "n", ((F.col("kept_customers") - DISCOUNT * F.col("kept_tables")) / kept / (STRENGTH + customers) + unseen).alias("parent"))
+    singles = pairs.where("n = 1").select("word", "context", "n", F.lit(1.0).alias("tables"))
+    return LanguageModel(singles.unionByName(repeated), contexts, words, unseen, n_words, n_tokens)
+
+
+def score_texts(documents: DataFrame, model: LanguageModel, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) for every document.
 
     ``score`` is the log10 probability of the text and its end under the
@@ -204,54 +193,54 @@ def score_texts(documents: DataFrame, model: LanguageModel, frequent_words: int
     A null or empty text is its end alone.  ``doc_id`` must be unique.
     """
     spark = documents.sparkSession
-    rows = model.words.orderBy(F.desc("n"), "word").limit(frequent_words).collect()
-    rows.sort(key=lambda r: r.word)
-    known = np.array([r.word for r in rows], np.int64)
-    counts = np.array([r.n for r in rows], np.int64)
-    table = np.array([r.parent for r in rows])[:, None] * model.back_off
-    for i, r in enumerate(rows):
-        table[i, r.classes] += r.own
     mass = model.n_tokens + model.n_words + 1
-    shared = spark.sparkContext.broadcast((known, np.log10((counts + 1) / mass).astype(np.float64), np.log10(table).astype(np.float32)))
+    top = model.seen(model.pairs.orderBy(F.desc("n"), "word", "context").limit(frequent_pairs)).toArrow()
+    words, contexts = (top.column(c).to_numpy().astype(np.int64).view(np.uint64) for c in ("word", "context"))
+    keys = _pair_key(words, contexts)
+    order = np.argsort(keys)
+    shared = spark.sparkContext.broadcast((keys[order], np.log10((top.column("count").to_numpy()[order] + 1) / mass), top.column("log_p").to_numpy()[order]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, base, table = shared.value
-        names = ["doc_id", "word", "class", "n", "n_known", "base", "score"]
+        known, base, log_p = shared.value
+        names = ["doc_id", "word", "context", "n", "n_known", "base", "score"]
         for batch in batches:
             for block in tb.blocks(batch.column(1)):
-                words, classes, text = tokens(block)
-                words = words.view(np.int64)
-                place = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
-                found = known[place] == words if len(known) else np.zeros(len(words), bool)
+                words, contexts, text = tokens(block)
+                keys = _pair_key(words, contexts)
+                place = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
+                found = known[place] == keys if len(known) else np.zeros(len(keys), bool)
                 total = lambda values: np.bincount(text[found], weights=values, minlength=block.n_texts).astype(np.float64)
                 n = np.bincount(text, minlength=block.n_texts)
-                sums = total(np.ones(int(found.sum()))), total(base[place[found]]), total(table[place[found], classes[found]])
+                sums = np.bincount(text[found], minlength=block.n_texts), total(base[place[found]]), total(log_p[place[found]])
                 ids = batch.column(0).slice(block.first_row, block.n_texts)
                 # The row of a text's sums has a key of its own, so that these rows spread over all tasks.
-                own_key = tb.mix(np.arange(block.n_texts, dtype=np.uint64) + words[:1].view(np.uint64)[0]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(own_key), pa.array(np.full(block.n_texts, -1, np.int32)), pa.array(n), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names=names)
+                own_key = tb.mix(np.arange(block.n_texts, dtype=np.uint64) + words[:1]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(own_key), pa.nulls(block.n_texts, pa.int64()), pa.array(n), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names=names)
                 rare = np.flatnonzero(~found)
-                order = rare[np.lexsort((classes[rare], words[rare], text[rare]))]
-                w, c, t = words[order], classes[order], text[order]
-                first = np.flatnonzero(np.append(True, (w[1:] != w[:-1]) | (c[1:] != c[:-1]) | (t[1:] != t[:-1]))) if len(w) else order
+                order = rare[np.lexsort((keys[rare], text[rare]))]
+                w, c, t = words[order], contexts[order], text[order]
+                first = _first_of_runs(w, c, t)
                 zeros = np.zeros(len(first))
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(t[first])), pa.array(w[first]), pa.array(c[first].astype(np.int32)), pa.array(np.diff(np.append(first, len(w)))), pa.array(zeros.astype(np.int64)), pa.array(zeros), pa.array(zeros)], names=names)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(t[first])), pa.array(w[first].view(np.int64)), pa.array(c[first].view(np.int64)), pa.array(np.diff(np.append(first, len(w)))), pa.array(zeros.astype(np.int64)), pa.array(zeros), pa.array(zeros)], names=names)
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    found = documents.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, word long, class int, n long, n_known long, base double, score double")
-    words = model.words.select("word", F.col("n").alias("count"), "classes", "own", "parent")
-    joined = found.join(words.hint("merge"), "word", "left")
-    own = F.coalesce(F.get("own", F.array_position("classes", F.col("class")).cast("int") - 1), F.lit(0.0))
-    back_off = F.get(F.array(*[F.lit(float(b)) for b in model.back_off]), F.col("class"))
-    log_p = F.log10(own + back_off * F.coalesce("parent", F.lit(float(model.unseen))))
-    base = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(mass)))
-    rare = F.col("class") >= 0
-    return joined.groupBy("doc_id").agg(
-        F.sum(F.when(~rare, F.col("n"))).alias("n_tokens"),
-        F.sum(F.when(rare, F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0)).otherwise(F.col("n_known"))).alias("n_known"),
-        F.sum(F.when(rare, F.col("n") * base).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(rare, F.col("n") * log_p).otherwise(F.col("score"))).alias("score"),
+    found = documents.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, word long, context long, n long, n_known long, base double, score double")
+    joined = found.join(model.seen(model.pairs), ["word", "context"], "left")
+    base = lambda count: F.log10((F.coalesce(count, F.lit(0)) + 1) / F.lit(float(mass)))
+    is_pair, is_seen = F.col("context").isNotNull(), F.col("log_p").isNotNull()
+    seen = joined.groupBy("doc_id").agg(
+        F.sum(F.when(~is_pair, F.col("n"))).alias("n_tokens"),
+        F.sum(F.when(is_seen, F.col("n")).otherwise(F.col("n_known"))).alias("n_known"),
+        F.sum(F.when(is_seen, F.col("n") * base(F.col("count"))).otherwise(F.col("base"))).alias("base_score"),
+        F.sum(F.when(is_seen, F.col("n") * F.col("log_p")).otherwise(F.col("score"))).alias("score"),
+        F.collect_list(F.when(is_pair & ~is_seen, F.struct("word", "context", "n"))).alias("new_pairs"),
     )
+    seen = store(seen, "scores")
+    # Pairs that the model never saw get what the restaurant leaves to the parent.
+    new = seen.select("doc_id", F.inline("new_pairs")).join(model.contexts, "context", "left").join(model.words.select("word", F.col("n").alias("count"), "parent"), "word", "left")
+    log_p = F.log10(F.coalesce("back_off", F.lit(1.0)) * F.coalesce("parent", F.lit(float(model.unseen))))
+    new = new.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0).alias("n_known"), (F.col("n") * base(F.col("count"))).alias("base_score"), (F.col("n") * log_p).alias("score"))
+    return seen.drop("new_pairs").unionByName(new).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -1,3 +1,4 @@
+import collections
 import math
 import re
 from collections import Counter
@@ -32,11 +33,23 @@ def test_base_scores_equal_plain_counting(spark, frequent):
 def test_probabilities_of_each_restaurant_sum_to_one(spark):
     df = spark.createDataFrame([(i, "the cat sat on the mat and the dog " * (i % 5) + f"w{i}") for i in range(200)], "doc_id long, text string")
     model = language_model.fit(df)
-    rows = model.words.collect()
-    table = np.array([r.parent for r in rows])[:, None] * model.back_off
-    for i, r in enumerate(rows):
-        table[i, r.classes] += r.own
-    assert np.allclose(table.sum(axis=0) + model.back_off * model.unseen, 1, atol=1e-4)
+    parent = {r.word: r.parent for r in model.words.collect()}
+    assert sum(parent.values()) + model.unseen == pytest.approx(1)
+    log_p = collections.defaultdict(dict)
+    for r in model.seen(model.pairs).collect():
+        log_p[r.context][r.word] = r.log_p
+    rooms = model.contexts.collect()
+    assert len(rooms) == len(log_p) > 160
+    for r in rooms:
+        new = 1 - sum(parent[w] for w in log_p[r.context])
+        assert sum(10**p for p in log_p[r.context].values()) + r.back_off * new == pytest.approx(1)
+
+
+def test_word_order_matters(spark):
+    """The sentences are made up for the test; all words end in the same letter."""
+    df = spark.createDataFrame([(i, "one blue whale gave some large cake") for i in range(50)] + [(50, "large whale one cake blue some gave")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(df, language_model.fit(df.where("doc_id < 50"))).collect()}
+    assert found[0] > -1 and found[50] < found[0] - 7
 
 
 def test_held_out_texts_are_more_likely_than_by_word_counts(spark, data_dir):
