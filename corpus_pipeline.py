@@ -25,8 +25,15 @@ PASSAGE_BYTES = 240
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters and texts that look like no known language."""
-    labelled = identify_languages(docs, fit_language_model(docs), keep=docs.columns)
+    """Drop texts without letters and texts that look like no known language.
+
+    If no document names its language, no language is known, and all texts
+    with letters stay.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = identify_languages(docs, model, keep=docs.columns)
     return labelled.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
 
 

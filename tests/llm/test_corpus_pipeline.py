@@ -25,3 +25,9 @@ def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_without_named_languages_all_texts_with_letters_stay(spark):
+    """Texts are made up for the test."""
+    docs = spark.createDataFrame([(1, "some words", None), (2, "слова", None), (3, "12 34", None), (4, None, None), (5, "", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.with_known_language(spark, docs, "").collect()} == {1, 2}
