@@ -24,12 +24,37 @@ PASSAGE_BYTES = 240
 """Repeated passages from this length, about 45 words of prose, are cut."""
 
 
+def _marked(docs: DataFrame) -> DataFrame:
+    """Add ``unclear``: whether the row's doc_id is null or that of another row too."""
+    reused = store(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("reused")), "reused-ids")
+    if reused.isEmpty():
+        return docs.withColumn("unclear", F.col("doc_id").isNull())
+    return docs.join(reused, "doc_id", "left").select(*docs.columns, F.coalesce("reused", F.col("doc_id").isNull()).alias("unclear"))
+
+
+def _each_once(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id and text, however often it was delivered."""
+    marked = _marked(docs)
+    return marked.where("not unclear").unionByName(marked.where("unclear").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+
+
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """Move doc_id to ``given_id``; null and reused ones are replaced by a hash of id and text."""
+    own = F.when(F.col("unclear"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    return _marked(docs).withColumn("given_id", F.col("doc_id")).withColumn("doc_id", own).drop("unclear")
+
+
+def _with_given_ids(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.withColumn("doc_id", F.col("given_id")).select(*columns)
+
+
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters and texts that look like no known language.
+    """Drop repeated deliveries, texts without letters and texts that look like no known language.
 
     If no document names its language, no language is known, and all texts
     with letters stay.
     """
+    docs = _each_once(docs)
     model = fit_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -39,22 +64,25 @@ def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    own = _with_own_ids(docs)
+    kept = near_duplicates(own).where("kept").select("doc_id")
+    return _with_given_ids(own.join(kept, "doc_id", "left_semi"), docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur in several places; documents with nothing left go."""
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    cut = cut_repeated_passages(docs, PASSAGE_BYTES, whole_characters=True, keep=others)
+    own = _with_own_ids(docs)
+    others = [c for c in own.columns if c not in ("text", "n_chars")]
+    cut = cut_repeated_passages(own, PASSAGE_BYTES, whole_characters=True, keep=others)
     rest = cut.withColumn("text", F.col("kept").cast("string")).where(F.trim("text") != "")
-    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return _with_given_ids(rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)), docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark."""
-    found = find_benchmark_passages(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    own = _with_own_ids(docs)
+    found = find_benchmark_passages(own, read_table(spark, folder, "benchmark"))
+    return _with_given_ids(own.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti"), docs.columns)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

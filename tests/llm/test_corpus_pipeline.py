@@ -21,6 +21,20 @@ def test_stages_catch_what_they_should_and_keep_the_rest(spark, tmp_path):
     assert passage[100:200] not in back[15] and passage[100:200] not in back[16]
 
 
+def test_repeated_deliveries_and_unclear_ids_lose_no_text(spark, tmp_path):
+    """Prose is made up for the test; no row names its language."""
+    rng = random.Random(2)
+    texts = [" ".join("".join(rng.choices(["the", "ing", "er", "on", "at", "re", "th"], k=rng.randrange(1, 4))) for _ in range(120)) for _ in range(7)]
+    ids = [0, 1, 2, 2, None, None, 6]
+    rows = [(i, t, None, "s", len(t)) for i, t in zip(ids, texts)]
+    rows += [rows[0], rows[2], rows[4], (7, "12 34", None, "s", 5)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, texts[6][:300])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = corpus_pipeline.run(spark, str(tmp_path))
+    back = [(r.doc_id, r.decoded) for r in decode(docs, Pieces.load(default_model_file()), ["doc_id"]).collect()]
+    assert sorted(back, key=str) == sorted(zip(ids[:6], texts), key=str)
+
+
 def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
