@@ -26,18 +26,44 @@ from roadstar.llm.tables import read_table
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Opening or customary wording of well-known licenses, by SPDX identifier.
+_BSD = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met "
+    "[1] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
+    "[2] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+    "in the documentation and or other materials provided with the distribution "
+)
+_BSD_ADVERTISING = "[3] all advertising materials mentioning features or use of this software must display the following acknowledgement this product includes software developed by {20} "
+_BSD_NAMES = "[3] [4] neither the name of {12} nor the names of {2} contributors may be used to endorse or promote products derived from this software without specific prior written permission "
+_BSD_DISCLAIMER = (
+    "this software is provided by {12} as is and any express or implied warranties including but not limited to the implied warranties of merchantability "
+    "and fitness for a particular purpose are disclaimed in no event shall {12} be liable for any direct indirect incidental special exemplary or consequential damages "
+    "including but not limited to procurement of substitute goods or services loss of use data or profits or business interruption however caused and on any theory of liability "
+    "whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage"
+)
+
+# Whole texts of short licenses and customary notices of long ones, by SPDX identifier.
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license [version] 2 0",
-    "bsd-3-clause": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+    "bsd-2-clause": _BSD + _BSD_DISCLAIMER,
+    "bsd-3-clause": _BSD + _BSD_NAMES + _BSD_DISCLAIMER,
+    "bsd-4-clause": _BSD + _BSD_ADVERTISING + _BSD_NAMES + _BSD_DISCLAIMER,
     "cc-by-4.0": "licensed under [a] [the] [creative commons] cc by 4 0 [international] [license]",
     "cc-by-nc-4.0": "licensed under [a] [the] [creative commons] cc by nc 4 0 [international] [license]",
     "cc-by-sa-4.0": "licensed under [a] [the] [creative commons] cc by sa 4 0 [international] [license]",
     "gpl-2.0": "licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version 2",
     "gpl-3.0": "licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version 3",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "isc": "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies "
+    "the software is provided as is and {8} disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness "
+    "in no event shall {8} be liable for any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits "
+    "whether in an action of contract negligence or other tortious action arising out of or in connection with the use or performance of this software",
     "mit": "[released] [licensed] [available] under the mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of {8} and associated documentation files [the {2}] to deal in {3} without restriction",
+    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of {8} and associated documentation files [the {2}] to deal in {3} without restriction "
+    "including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of {3} and to permit persons to whom {3} is furnished to do so "
+    "subject to the following conditions the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or substantial portions of {3} "
+    "{3} is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement "
+    "in no event shall {12} be liable for any claim damages or other liability whether in an action of contract tort or otherwise "
+    "arising from out of or in connection with {3} or the use or other dealings in {3}",
     "mpl-2.0": "subject to the terms of the mozilla public license v 2 0",
     "notice": "copyright [c] {1} [by] {6} all rights reserved",
 }

@@ -1,6 +1,6 @@
 import re
 
-from roadstar.llm.license_scan import PHRASES, compile_template, scan_licenses
+from roadstar.llm.license_scan import PHRASES, TEMPLATES, compile_template, scan_licenses
 
 
 def test_templates_accept_markup_and_nothing_else():
@@ -12,6 +12,16 @@ def test_templates_accept_markup_and_nothing_else():
     assert t.mandatory == ["licensed", "under"]
 
 
+def test_whole_license_texts_are_told_apart(spark):
+    """Texts are filled in from the templates; the holder and the changed clauses are made up for the test."""
+    fill = lambda name: re.sub(r"\{\d+\}", "Acme", re.sub(r"\[[^\]]*\]", "", TEMPLATES[name]))
+    names = ["bsd-2-clause", "bsd-3-clause", "bsd-4-clause", "isc", "mit-text"]
+    changed = [fill("mit-text").replace("merge publish", "publish"), fill("isc").replace("appear in all copies", "appear in no copies"), fill("bsd-3-clause").split("neither")[0]]
+    df = spark.createDataFrame(list(enumerate([fill(n) for n in names] + changed)), "doc_id long, text string")
+    found = {r.doc_id: r.templates for r in scan_licenses(df).collect()}
+    assert [found[i] for i in range(8)] == [[n] for n in names] + [[], [], []]
+
+
 def test_scan_of_small_rows(spark):
     # Statements made up for the test, around customary license wording.
     texts = {
