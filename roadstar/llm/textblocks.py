@@ -112,11 +112,11 @@ class Words:
         return np.repeat(np.arange(len(self.text_starts) - 1), self.per_text)
 
 
-def words(block: Block, separators: bytes = SPACES) -> Words:
-    """Find the words between separators, with A-Z lower-cased for the hash."""
+def words(block: Block, separators: bytes = SPACES, keep_case: bool = False) -> Words:
+    """Find the words between separators, with A-Z lower-cased for the hash unless ``keep_case``."""
     is_word = np.ones(256, bool)
     is_word[list(separators)] = False
-    data = _LOWER[block.data]
+    data = block.data if keep_case else _LOWER[block.data]
     inside = is_word[data]
     before = np.empty(len(data) + 1, bool)
     before[0] = before[-1] = False
