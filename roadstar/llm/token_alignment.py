@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType
+from pyspark.sql.types import ArrayType, LongType
 
 from roadstar.llm import textblocks as tb
 from roadstar.llm.tables import read_table, store, store_at
@@ -39,7 +39,8 @@ from roadstar.session import remove_folder
 
 SHARE_PAIRS = 4_000_000
 """Id pairs that are numbered together: 32 MB of pairs and as much for their counts."""
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+"""Texts are encoded, and their tokens aligned, in blocks of about this size."""
 CHUNK = 1 << 17
 """Counters of a dense vector that travel as one row."""
 BRANCHES = 16
@@ -49,6 +50,9 @@ BRANCHES = 16
 _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(b): b for b in _PRINTED} | {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
 
+_ID = np.dtype("<u2")
+"""Ids are stored in two bytes; larger vocabularies are refused."""
+
 # Contractions, words, numbers, other signs and white space, split before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -79,6 +83,8 @@ class TokenizerPair:
             model = f.read()
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         of = lambda i: bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode()
+        if max(len(a_bytes), pieces.get_piece_size()) > np.iinfo(_ID).max + 1:
+            raise ValueError("vocabularies can have 65,536 tokens at most")
         return cls(ranks, model, a_bytes, [of(i) for i in range(pieces.get_piece_size())])
 
     @classmethod
@@ -106,6 +112,20 @@ class TokenizerPair:
         return a, b
 
 
+def pack_ids(texts: list[list[int]]) -> pa.BinaryArray:
+    """Each text's ids packed into one value, which takes half the room of a list and far less work in Spark."""
+    return pa.array([np.array(ids, _ID).tobytes() for ids in texts], pa.binary())
+
+
+def unpack_ids(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of ids of each text, and all ids in order."""
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+    if data is None or not len(column):
+        return np.zeros(len(column), np.int64), np.empty(0, np.int64)
+    return np.diff(offsets) // _ID.itemsize, np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(_ID).astype(np.int64)
+
+
 @dataclass
 class Alignment:
     """Tokens of several texts, one text after another, with the number of the group that each is in."""
@@ -118,10 +138,10 @@ class Alignment:
     """Text of each group."""
 
     @classmethod
-    def of(cls, a: pa.ListArray, b: pa.ListArray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
-        """``a`` and ``b``: ids of each text, of equal length in bytes; sizes: bytes of each id."""
-        counts = a.value_lengths().to_numpy()
-        a, b = a.flatten().to_numpy(), b.flatten().to_numpy()
+    def of(cls, a: pa.BinaryArray, b: pa.BinaryArray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
+        """``a`` and ``b``: packed ids of texts that have equal lengths in both; sizes: bytes of each id."""
+        counts, a = unpack_ids(a)
+        b = unpack_ids(b)[1]
         a_end, b_end = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
         ends = np.zeros((2, int(a_end[-1]) + 1 if len(a) else 1), bool)
         ends[0, a_end], ends[1, b_end] = True, True
@@ -219,14 +239,14 @@ def _sizes(tokens: list[bytes]) -> np.ndarray:
 def encode_both(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """(doc_id, a, b, pairs): both encodings; ``pairs`` are id pairs that the text's task met for the first time."""
     shared = documents.sparkSession.sparkContext.broadcast(tokenizers)
-    schema = documents.select("doc_id").schema.add("a", ArrayType(IntegerType())).add("b", ArrayType(IntegerType())).add("pairs", ArrayType(LongType()))
+    schema = documents.select("doc_id").schema.add("a", "binary").add("b", "binary").add("pairs", ArrayType(LongType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_sizes, b_sizes = _sizes(shared.value.a_bytes), _sizes(shared.value.b_bytes)
         met = np.empty(0, np.uint64)
         for batch in batches:
             for block in tb.blocks(batch.column(1), BLOCK_BYTES):
-                a, b = (pa.array(x, pa.list_(pa.int32())) for x in shared.value.encode(batch.column(1).slice(block.first_row, block.n_texts).to_pylist()))
+                a, b = map(pack_ids, shared.value.encode(batch.column(1).slice(block.first_row, block.n_texts).to_pylist()))
                 _, of_a, of_b, _ = Alignment.of(a, b, a_sizes, b_sizes).links()
                 new = np.setdiff1d(_pair(of_a, of_b), met)
                 met = np.union1d(met, new) if len(met) < SHARE_PAIRS else new
@@ -242,10 +262,10 @@ def _aligned(encoded: DataFrame, tokenizers: TokenizerPair, work: Callable[[Iter
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
         for batch in batches:
-            tokens = np.append(0, np.cumsum(batch.column(batch.num_columns - 2).value_lengths().to_numpy()))
+            tokens = np.append(0, np.cumsum(unpack_ids(batch.column(batch.num_columns - 2))[0]))
             first = 0
             while first < batch.num_rows:
-                last = max(first + 1, int(np.searchsorted(tokens, tokens[first] + BLOCK_BYTES // 2)) - 1)
+                last = max(first + 1, int(np.searchsorted(tokens, tokens[first] + BLOCK_BYTES)) - 1)
                 part = batch.slice(first, last - first)
                 yield part, Alignment.of(*part.columns[-2:], a_sizes, b_sizes)
                 first = last
@@ -287,8 +307,8 @@ def count_documents(encoded: DataFrame, tokenizers: TokenizerPair, pairs: Number
     return np.frombuffer(b"".join(summed.column("counts").to_pylist()), np.int64)
 
 
-def write_groups(found: Alignment, n_texts: int) -> list[str]:
-    """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
+def write_groups(found: Alignment, n_texts: int, written: list[str]) -> list[str]:
+    """Each text's groups as ``a1,a2|b1;a3|b2,b3``; ``written`` has every id with each of the signs ``,|;``."""
     n = len(found.text)
     a_last, b_last = np.append(found.a_group[1:], n) != found.a_group, np.append(found.b_group[1:], n) != found.b_group
     a_before = np.append(0, np.cumsum(np.bincount(found.a_group, minlength=n)))
@@ -297,11 +317,9 @@ def write_groups(found: Alignment, n_texts: int) -> list[str]:
     # A group's A tokens come first, then its B tokens; each id is followed by the sign after it.
     ids[np.arange(len(found.a)) + b_before[found.a_group]] = found.a * 3 + a_last
     ids[np.arange(len(found.b)) + a_before[found.b_group + 1]] = found.b * 3 + 2 * b_last
-    written = [f"{i}{sign}" for i in range(int(ids.max(initial=0)) // 3 + 1) for sign in ",|;"] if len(ids) > 100_000 else None
-    write = written.__getitem__ if written else lambda x: f"{x // 3}{',|;'[x % 3]}"
     ends = np.searchsorted(found.text, np.arange(n_texts + 1))
     ends = a_before[ends] + b_before[ends]
-    return ["".join(map(write, ids[a:b].tolist()))[:-1] for a, b in zip(ends, ends[1:])]
+    return ["".join(map(written.__getitem__, ids[a:b].tolist()))[:-1] for a, b in zip(ends, ends[1:])]
 
 
 def compare_tokenizers(documents: DataFrame, tokenizers: TokenizerPair, share_pairs: int = SHARE_PAIRS) -> DataFrame:
@@ -347,7 +365,7 @@ def _add_counts(rows: DataFrame, tokenizers: TokenizerPair, pair_counts: DataFra
     counts = np.zeros(len(pairs.pairs), np.int64)
     counts[pairs.hash(_unsigned(table, "pair"))] = table.column("n").to_numpy()
     shared = rows.sparkSession.sparkContext.broadcast((pairs, counts, best))
-    schema = rows.schema
+    schema, n_ids = rows.schema, max(len(tokenizers.a_bytes), len(tokenizers.b_bytes))
     if last:
         schema = rows.select("doc_id").schema
         for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"):
@@ -356,6 +374,7 @@ def _add_counts(rows: DataFrame, tokenizers: TokenizerPair, pair_counts: DataFra
 
     def look_up(parts: Iterator[tuple[pa.RecordBatch, Alignment]]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = shared.value
+        written = [f"{i}{sign}" for i in range(n_ids) for sign in ",|;"] if last else []
         for part, found in parts:
             group, a, b, times = found.links()
             known, numbers = pairs.find(_pair(a, b))
@@ -368,8 +387,8 @@ def _add_counts(rows: DataFrame, tokenizers: TokenizerPair, pair_counts: DataFra
                 yield pa.RecordBatch.from_arrays([part.column(0), *sums, *part.columns[3:]], names=part.schema.names)
                 continue
             np.add.at(total[2], text, times)
-            n_a, n_b = (part.column(k).value_lengths().cast(pa.int64()) for k in (3, 4))
-            digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in write_groups(found, part.num_rows)]
+            n_a, n_b = (pa.array(unpack_ids(part.column(k))[0].astype(np.int64)) for k in (3, 4))
+            digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in write_groups(found, part.num_rows, written)]
             yield pa.RecordBatch.from_arrays([part.column(0), n_a, n_b, pa.array(np.bincount(found.text, minlength=part.num_rows)), pa.array(total[2]), *sums, pa.array(digests, pa.string())], names=schema.names)
 
     return _aligned(rows, tokenizers, look_up, schema)
