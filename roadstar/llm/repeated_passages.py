@@ -67,7 +67,7 @@ class RollingHash:
         return tb.mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` (minimum or maximum) over ``width`` values from each place; the last ones see fewer."""
     out, have = values.copy(), 1
     while have < width:
@@ -95,9 +95,9 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> dict[
     hashes = np.full(n, np.iinfo(np.uint64).max, np.uint64)
     fits = np.flatnonzero(room >= run)
     hashes[fits] = rolling(fits, fits + run)
-    least = _sliding(hashes, reach + 1, np.minimum)
+    least = sliding(hashes, reach + 1, np.minimum)
     least[room < min_bytes] = 0
-    chosen = _sliding(least[::-1], reach + 1, np.maximum)[::-1]
+    chosen = sliding(least[::-1], reach + 1, np.maximum)[::-1]
     places = np.flatnonzero((chosen == hashes) & (room >= run))
     text = np.searchsorted(offsets, places, side="right") - 1
     left = np.minimum(places - offsets[text], reach)

@@ -5,15 +5,19 @@ grouping.  A count-min sketch finds those that may occur more often: each
 window adds to one counter in every row of the sketch, and the smallest of its
 counters is never below its true count.
 
+Copies of whole texts are set aside first: all their windows stand in the copy
+with the smallest doc_id, which is enough.
+
 A sketch that is sharp enough grows with the corpus and fits no single machine,
-so it is cut into slices by the windows' hashes, each of one size.  Every task
-sends its share of each slice, and the shares are merged slice by slice.
+so it is cut into slices of one size.  The slice of a window follows from the
+smallest hash of four words in it, which neighbouring windows mostly share.
+Every task sends its share of each slice, and the shares are merged slice by slice.
 Within a task, a window counts for the smallest document that has it; the
 task's other documents with the window are known to repeat it.  So a window
 that stands in a third of all documents reaches its slice once per task.
 
 The second pass reads the documents again and takes only windows estimated to
-be repeated.  These are grouped exactly, by 128-bit hashes, in the same way.
+be repeated.  These are grouped exactly, by 96-bit hashes, in the same way.
 """
 
 from __future__ import annotations
@@ -28,7 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar.llm import textblocks as tb
-from roadstar.llm.tables import read_table
+from roadstar.llm.repeated_passages import sliding
+from roadstar.llm.tables import read_table, store
+from roadstar.operators.joins import lookup_join
 
 SLICE_WINDOWS = 1 << 20
 """Windows for which a slice of the sketch is made."""
@@ -37,8 +43,11 @@ ROWS, WIDTH = 2, 1 << 23
 TASK_WINDOWS = 1 << 22
 """Windows that a task gathers before it sends them on."""
 BYTES_PER_WORD = 6
+ROUTE_WORDS = 4
+EVERYTHING = -1
+"""Stands for all windows of a text."""
 
-_ARRAYS = {"doc": pa.int64(), "text": pa.int64(), "place": pa.int32(), "mark": pa.int32(), "one": pa.int64(), "other": pa.int64()}
+_ARRAYS = {"doc": pa.int64(), "text": pa.int64(), "place": pa.int32(), "mark": pa.int32(), "one": pa.int64(), "other": pa.int32()}
 
 
 def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
@@ -49,18 +58,19 @@ def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
     return out
 
 
-def _window_hashes(block: tb.Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first word and two hashes of each window of ``size`` words."""
+def _window_hashes(block: tb.Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, first word, two hashes and route of each window of ``size`` words."""
     found = tb.words(block, keep_case=True)
     text = found.text_of
     first = np.flatnonzero(text[: len(text) - size + 1] == text[size - 1 :]) if len(text) >= size else np.empty(0, np.int64)
     text = text[first]
-    return text, first - found.text_starts[text], tb.runs(found.hashes, size)[first], tb.runs(tb.mix(found.hashes + np.uint64(1)), size)[first]
+    routes = sliding(tb.runs(found.hashes, min(size, ROUTE_WORDS)), size - min(size, ROUTE_WORDS) + 1, np.minimum)
+    return text, first - found.text_starts[text], tb.runs(found.hashes, size)[first], tb.runs(tb.mix(found.hashes + np.uint64(1)), size)[first], tb.mix(routes[first])
 
 
 def _parcels(columns: dict[str, np.ndarray], slices: np.ndarray, known: bool) -> pa.RecordBatch:
     """One row for each slice, with the slice's values as lists."""
-    order = np.lexsort((columns["doc"], slices))
+    order = np.lexsort((*([columns["place"]] if "place" in columns else []), columns["doc"], slices))
     slices = slices[order]
     first = np.flatnonzero(_starts(slices))
     offsets = pa.array(np.append(first, len(slices)).astype(np.int32))
@@ -68,7 +78,7 @@ def _parcels(columns: dict[str, np.ndarray], slices: np.ndarray, known: bool) ->
     return pa.RecordBatch.from_arrays([pa.array(slices[first].astype(np.int32)), pa.array(np.full(len(first), known)), *lists], names=["slice", "known", *columns])
 
 
-def _split_known(columns: dict[str, np.ndarray], hashes: list[np.ndarray], n_slices: int, with_first: bool) -> Iterator[pa.RecordBatch]:
+def _split_known(columns: dict[str, np.ndarray], hashes: list[np.ndarray], slices: np.ndarray, n_slices: int, with_first: bool) -> Iterator[pa.RecordBatch]:
     """Send each window's smallest document to the window's slice, and its other documents anywhere as known repeats.
 
     ``with_first``: if there are others, the smallest document is sent with them too.
@@ -78,14 +88,16 @@ def _split_known(columns: dict[str, np.ndarray], hashes: list[np.ndarray], n_sli
     hashes = [h[order] for h in hashes]
     first = _starts(*hashes)
     least = columns["doc"][np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]
-    yield _parcels({k: v[first] for k, v in columns.items()}, hashes[-1][first] % np.uint64(n_slices), False)
+    yield _parcels({k: v[first] for k, v in columns.items()}, slices[order][first], False)
     later = columns["doc"] != least
     if with_first:
         shared = np.zeros(first.sum(), bool)
         shared[(np.cumsum(first) - 1)[later]] = True
         later[np.flatnonzero(first)[shared]] = True
     if later.any():
-        yield _parcels({k: v[later] for k, v in columns.items()}, columns["doc"][later] % n_slices, True)
+        # Hashes of known repeats are not looked at again; zeros take no room.
+        known = {k: np.zeros(later.sum(), v.dtype) if k in ("one", "other") else v[later] for k, v in columns.items()}
+        yield _parcels(known, known["doc"] % n_slices, True)
 
 
 def _per_slice(parcels: DataFrame, solve: Callable[[dict[str, np.ndarray]], np.ndarray], result: list[str]) -> DataFrame:
@@ -132,32 +144,41 @@ def _later_ones(columns: dict[str, np.ndarray]) -> np.ndarray:
     return order[doc != doc[np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]]
 
 
+def later_copies(keys: DataFrame) -> DataFrame:
+    """(doc_id, text): documents whose whole text stands in a document with a smaller doc_id; ``text`` is the text's hash.
+
+    ``keys`` has doc_id, text and digest of every document.
+    """
+    first = keys.where("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return lookup_join(keys, first.select("digest", "first"), ["digest"], "inner").where("doc_id > first").select("doc_id", "text").distinct()
+
+
 def _ids(column: pa.Array) -> np.ndarray:
     return column.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def possible_repeats(documents: DataFrame, size: int, n_slices: int) -> DataFrame:
+def possible_repeats(texts: DataFrame, size: int, n_slices: int) -> DataFrame:
     """(doc_id, mark): 32-bit marks of each document's windows that may stand in another document too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple[np.ndarray, np.ndarray]] = []
+        kept: list[tuple[np.ndarray, ...]] = []
 
         def sent() -> Iterator[pa.RecordBatch]:
-            doc, hashes = (np.concatenate(x) for x in zip(*kept))
+            doc, hashes, slices = (np.concatenate(x) for x in zip(*kept))
             kept.clear()
-            return _split_known({"doc": doc, "mark": (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)}, [hashes], n_slices, True)
+            return _split_known({"doc": doc, "mark": (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)}, [hashes], slices, n_slices, True)
 
         for batch in batches:
             ids = _ids(batch.column(0))
             for block in tb.blocks(batch.column(1)):
-                text, _, hashes, _ = _window_hashes(block, size)
-                kept.append((ids[text + block.first_row], hashes))
-                if sum(len(h) for _, h in kept) >= TASK_WINDOWS:
+                text, _, hashes, _, routes = _window_hashes(block, size)
+                kept.append((ids[text + block.first_row], hashes, (routes % np.uint64(n_slices)).astype(np.int32)))
+                if sum(len(k[0]) for k in kept) >= TASK_WINDOWS:
                     yield from sent()
         if kept:
             yield from sent()
 
-    parcels = documents.where("doc_id is not null").select("doc_id", "_text").mapInArrow(run, "slice int, known boolean, doc array<long>, mark array<int>")
+    parcels = texts.where("doc_id is not null").select("doc_id", "_text").mapInArrow(run, "slice int, known boolean, doc array<long>, mark array<int>")
     return _per_slice(parcels, _estimated_repeated, ["mark"])
 
 
@@ -170,19 +191,18 @@ def repeated_windows(texts: DataFrame, marks: DataFrame, size: int, n_slices: in
             batch = batch.filter(batch.column(3).is_valid())
             ids, of_text = _ids(batch.column(0)), _ids(batch.column(1))
             for block in tb.blocks(batch.column(2)):
-                text, place, one, other = _window_hashes(block, size)
+                text, place, one, other, routes = _window_hashes(block, size)
                 wanted = batch.column(3).slice(block.first_row, block.n_texts)
                 owner = np.repeat(np.arange(block.n_texts, dtype=np.int64), wanted.value_lengths().to_numpy())
                 wanted = (owner << 32) | wanted.flatten().to_numpy().view(np.uint32)
                 found = np.isin((text << 32) | (one >> np.uint64(32)).astype(np.int64), wanted)
                 row = text[found] + block.first_row
-                columns = {"doc": ids[row], "text": of_text[row], "place": place[found], "one": one[found].view(np.int64), "other": other[found].view(np.int64)}
+                columns = {"doc": ids[row], "text": of_text[row], "place": place[found], "one": one[found].view(np.int64), "other": other[found].astype(np.uint32).view(np.int32)}
                 if len(row):
-                    yield from _split_known(columns, [other[found], one[found]], n_slices, False)
+                    yield from _split_known(columns, [columns["other"], one[found]], (routes[found] % np.uint64(n_slices)).astype(np.int32), n_slices, False)
 
-    # A merge join at every size: the same shuffle of the texts serves the cut at the end.
     joined = texts.join(marked.hint("merge"), "doc_id", "left").select("doc_id", "_hash", "_text", "_marks")
-    parcels = joined.mapInArrow(run, "slice int, known boolean, doc array<long>, text array<long>, place array<int>, one array<long>, other array<long>")
+    parcels = joined.mapInArrow(run, "slice int, known boolean, doc array<long>, text array<long>, place array<int>, one array<long>, other array<int>")
     return _per_slice(parcels, _later_ones, ["text", "place"])
 
 
@@ -199,9 +219,14 @@ def cut_repeated_windows(documents: DataFrame, size: int = 13, slice_windows: in
     doc_id are judged each by its own text, and take nothing from each other.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("_hash"), F.coalesce("text", F.lit("")).alias("_text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("_text").cast("long"))).first()[0] or 0
-    n_slices = max(1, -(-n_bytes // (BYTES_PER_WORD * slice_windows)))
-    found = repeated_windows(texts, possible_repeats(texts, size, n_slices), size, n_slices)
+    keys = store(texts.select("doc_id", F.col("_hash").alias("text"), F.unhex(F.md5("_text")).alias("digest"), F.octet_length("_text").cast("long").alias("size")), "text-keys")
+    n_slices = max(1, -(-(keys.agg(F.sum("size")).first()[0] or 0) // (BYTES_PER_WORD * slice_windows)))
+    copies = store(later_copies(keys), "copies")
+    copied = copies.groupBy("doc_id").agg(F.collect_list("text").alias("_copied"))
+    # Merge joins at every size: Spark then shuffles the texts once for this, the second pass and the cut.
+    others = texts.join(copied.hint("merge"), "doc_id", "left").where("_copied is null or not array_contains(_copied, _hash)")
+    found = repeated_windows(texts, possible_repeats(others, size, n_slices), size, n_slices)
+    found = found.unionByName(copies.select("doc_id", F.array("text").alias("text"), F.array(F.lit(EVERYTHING)).alias("place")))
     found = found.groupBy("doc_id").agg(F.flatten(F.collect_list("text")).alias("_of"), F.flatten(F.collect_list("place")).alias("_places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,6 +237,8 @@ def cut_repeated_windows(documents: DataFrame, size: int = 13, slice_windows: in
                 n_words.append(len(words))
                 if places.is_valid:
                     starts = places.values.to_numpy()[of.values.to_numpy() == own.as_py()]
+                    if EVERYTHING in starts:
+                        starts = np.arange(len(words) - size + 1)
                     change = np.bincount(starts, minlength=len(words) + size) - np.bincount(starts + size, minlength=len(words) + size)
                     words = list(compress(words, (np.cumsum(change)[: len(words)] == 0).tolist()))
                 n_removed.append(n_words[-1] - len(words))
