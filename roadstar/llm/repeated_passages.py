@@ -335,7 +335,10 @@ def cut_repeated_passages(documents: DataFrame, min_bytes: int = 400, group_cont
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of ``documents`` once strings of 400 bytes that occur twice are cut, as digests."""
+    """What is left of ``documents`` once strings of 400 bytes that occur twice are cut, with its digest.
+
+    In ``text``, bytes of characters that a cut went through are replaced.
+    """
     done = cut_repeated_passages(read_table(spark, folder, "documents"), min_bytes=400)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return done.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return done.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

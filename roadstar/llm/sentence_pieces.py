@@ -1,7 +1,7 @@
 """Encode texts into the pieces of a SentencePiece BPE model, and decode them.
 
-All pieces are found in a block of texts at once.  The different segments of
-the block (a run of spaces with the word after it) are laid end to end and
+All pieces are found in a block of texts at once.  The segments of the block (a
+run of spaces with the word after it) that the task has not met before are laid end to end and
 indexed by a suffix array, in which a binary search for each piece gives the
 range of all its occurrences.  Every occurrence is an edge from its first to
 its last character.  The edges are sorted by where they end and relaxed in
@@ -13,7 +13,7 @@ admits one encoding, the one that merging pair by pair gives.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,8 +29,11 @@ from roadstar.llm.tables import read_table
 SPACE = "▁".encode()
 _CUT, _HIGH = 0xFE, b"\xff"  # bytes that UTF-8 never uses
 _START, _NONE = -2, -1
-KNOWN_PAIRS = 2_000_000
+KNOWN_PAIRS = 1_000_000
 """Neighbours whose verdict a task keeps; beyond that it starts anew."""
+KNOWN_SEGMENTS = 1_000_000
+"""Segments whose encoding a task keeps; beyond that it starts anew."""
+BLOCK_BYTES = 1 << 18
 
 
 def default_model_file() -> str:
@@ -46,6 +49,9 @@ class Pieces:
     first_byte: int
     _ranks: dict[str, int] = field(default_factory=dict)
     _apart: dict[int, bool] = field(default_factory=dict)
+    _known: list[tuple[np.ndarray, pa.ListArray]] = field(default_factory=list)
+    _merges: dict[str, tuple | None] = field(default_factory=dict)
+    _sorted: list[tuple] = field(default_factory=list)
 
     @classmethod
     def load(cls, model_file: str) -> Pieces:
@@ -62,18 +68,53 @@ class Pieces:
         return cls(texts, np.array(plain, np.int32), model.piece_to_id("<0x00>"))
 
     def __getstate__(self):
-        return {"texts": self.texts, "ids": self.ids, "first_byte": self.first_byte, "_ranks": {}, "_apart": {}}
-
-    def merge(self, text: str) -> list[str]:
-        """Byte-pair merging: join the best neighbours, leftmost first, until none form a piece."""
-        ranks = self._ranks or self._ranks.update((t, i) for i, t in enumerate(self.texts)) or self._ranks
-        parts = list(text)
-        while len(parts) > 1:
-            rank, i = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(ranks):
-                break
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        return {"texts": self.texts, "ids": self.ids, "first_byte": self.first_byte, "_ranks": {}, "_apart": {}, "_known": [], "_merges": {}, "_sorted": []}
+
+    def sorted_bytes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
+        """Pieces in the order of their bytes, the smallest and largest text that begins with each, and the characters of every piece."""
+        if not self._sorted:
+            raw = [t.encode() for t in self.texts]
+            width = max(map(len, raw))
+            least = np.array(raw)
+            order = np.argsort(least)
+            self._sorted.append((order, least[order], np.array([r + _HIGH * (width - len(r)) for r in raw])[order], np.array([len(t) for t in self.texts]), width))
+        return self._sorted[0]
+
+    def merges(self, text: str) -> tuple[list[int], list[str], list[str]] | None:
+        """Byte-pair merging of a piece: the ranks of its merges, and the first and last part before each and after the last.
+
+        The best neighbours are joined first, the leftmost of equal ones.  None if the piece never comes about.
+        """
+        if text not in self._merges:
+            ranks = self._ranks or self._ranks.update((t, i) for i, t in enumerate(self.texts)) or self._ranks
+            parts, order, first, last = list(text), [], [text[0]], [text[-1]]
+            while len(parts) > 1:
+                rank, i = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if rank == len(ranks):
+                    break
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+                order.append(rank)
+                first.append(parts[0])
+                last.append(parts[-1])
+            self._merges[text] = (order + [len(ranks)], first, last) if len(parts) == 1 else None
+        return self._merges[text]
+
+    def stays_apart(self, left: str, right: str) -> bool:
+        """Whether merging ``left + right`` ends with these two.
+
+        Both sides merge as they do alone until their neighbouring parts are the best to join.
+        """
+        a, b = self.merges(left), self.merges(right)
+        if a is None or b is None:
+            return False
+        i, j, end = 0, 0, len(self.texts)
+        while True:
+            own, other, across = a[0][i], b[0][j], self._ranks.get(a[2][i] + b[1][j], end)
+            if across < own and across <= other and across < end:
+                return False
+            if own == other == end:
+                return True
+            i, j = (i + 1, j) if own <= other else (i, j + 1)
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging leaves each pair of neighbouring pieces as it is."""
@@ -84,7 +125,7 @@ class Pieces:
         for n, pair in enumerate(pairs.tolist()):
             if (known := self._apart.get(pair)) is None:
                 a, b = (self.texts[i] for i in divmod(pair, len(self.texts)))
-                known = self._apart[pair] = self.merge(a + b) == [a, b]
+                known = self._apart[pair] = self.stays_apart(a, b)
             out[n] = known
         return out[which]
 
@@ -117,21 +158,17 @@ def encode_segments(segments: list[bytes], pieces: Pieces) -> pa.ListArray:
     characters = np.flatnonzero((data & 0xC0) != 0x80)
     cuts = np.flatnonzero(data[characters] == _CUT)
     first = np.append(0, cuts[:-1] + 1)
-    raw = [t.encode() for t in pieces.texts]
-    width = max(map(len, raw))
+    in_order, least, most, sizes, width = pieces.sorted_bytes()
     order, keys = _suffix_array(data, characters, width)
-    low = np.searchsorted(keys, np.array(raw, f"S{width}"))
-    high = np.searchsorted(keys, np.array([r + _HIGH * (width - len(r)) for r in raw], f"S{width}"), side="right")
-    high = np.where(np.array([len(r) == width for r in raw]), np.searchsorted(keys, np.array(raw, f"S{width}"), side="right"), high)
-    n = high - low
-    piece = np.repeat(np.arange(len(raw)), n)
+    low = np.searchsorted(keys, least)
+    n = np.searchsorted(keys, most, side="right") - low
+    piece = np.repeat(in_order, n)
     start = order[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)]
-    sizes = np.array([len(t) for t in pieces.texts])
     covered = np.zeros(len(characters), bool)
     covered[start[sizes[piece] == 1]] = True
     covered[cuts] = True
     bare = np.flatnonzero(~covered)
-    unknown = len(raw)
+    unknown = len(pieces.texts)
     piece, start = np.append(piece, np.full(len(bare), unknown)), np.append(start, bare)
     end = start + np.append(sizes, 1)[piece]
     depth = end - first[np.searchsorted(cuts, start)]
@@ -166,14 +203,41 @@ def encode_segments(segments: list[bytes], pieces: Pieces) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
 
 
+def encode_different(hashes: np.ndarray, segment: Callable[[int], bytes], pieces: Pieces) -> pa.ListArray:
+    """Piece ids of segments with different, sorted hashes; only those that are new to the task are encoded.
+
+    Encodings are kept in sorted runs, each at least twice as long as the next.
+    """
+    place, found, n = np.full(len(hashes), -1), [], 0
+    for known, lists in pieces._known:
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        hit = np.flatnonzero(known[at] == hashes)
+        found.append(lists.take(pa.array(at[hit])))
+        place[hit] = np.arange(n, n + len(hit))
+        n += len(hit)
+    if len(new := np.flatnonzero(place < 0)):
+        run = hashes[new], encode_segments([segment(i) for i in new.tolist()], pieces)
+        found.append(run[1])
+        place[new] = np.arange(n, n + len(new))
+        if sum(len(known) for known, _ in pieces._known) > KNOWN_SEGMENTS:
+            pieces._known.clear()
+        while pieces._known and len(pieces._known[-1][0]) < 2 * len(run[0]):
+            known, lists = pieces._known.pop()
+            both = np.append(known, run[0])
+            order = np.argsort(both)
+            run = both[order], pa.concat_arrays([lists, run[1]]).take(pa.array(order))
+        pieces._known.append(run)
+    return pa.concat_arrays(found).take(pa.array(place))
+
+
 def encode_block(block: tb.Block, pieces: Pieces) -> pa.ListArray:
     """Piece ids of each text of a block."""
     data, starts, counts = _segments(block)
     if not len(starts):
         return pa.array([[]] * block.n_texts, pa.list_(pa.int32()))
     ends = np.append(starts[1:], len(data))
-    _, one, which = np.unique(RollingHash(data)(starts, ends), return_index=True, return_inverse=True)
-    different = encode_segments([data[a:b].tobytes() for a, b in zip(starts[one], ends[one])], pieces)
+    hashes, one, which = np.unique(RollingHash(data)(starts, ends), return_index=True, return_inverse=True)
+    different = encode_different(hashes, lambda i: data[starts[one[i]] : ends[one[i]]].tobytes(), pieces)
     every = different.take(pa.array(which))
     bounds = every.offsets.to_numpy()[np.append(0, np.cumsum(counts))]
     return pa.ListArray.from_arrays(pa.array(bounds - bounds[0]), every.flatten())
@@ -186,7 +250,7 @@ def encode(texts: DataFrame, pieces: Pieces, keep: list[str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in tb.blocks(batch.column(len(keep))):
+            for block in tb.blocks(batch.column(len(keep)), BLOCK_BYTES):
                 own = [batch.column(i).slice(block.first_row, block.n_texts) for i in range(len(keep))]
                 yield pa.RecordBatch.from_arrays([*own, encode_block(block, shared.value)], names=[*keep, "pieces"])
 
