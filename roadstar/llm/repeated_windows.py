@@ -169,6 +169,8 @@ def possible_repeats(texts: DataFrame, size: int, n_slices: int) -> DataFrame:
             return _split_known({"doc": doc, "mark": (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)}, [hashes], slices, n_slices, True)
 
         for batch in batches:
+            # Left out here and not before: Spark would filter the texts first, and shuffle them once more for it.
+            batch = batch.filter(batch.column(0).is_valid())
             ids = _ids(batch.column(0))
             for block in tb.blocks(batch.column(1)):
                 text, _, hashes, _, routes = _window_hashes(block, size)
@@ -178,7 +180,7 @@ def possible_repeats(texts: DataFrame, size: int, n_slices: int) -> DataFrame:
         if kept:
             yield from sent()
 
-    parcels = texts.where("doc_id is not null").select("doc_id", "_text").mapInArrow(run, "slice int, known boolean, doc array<long>, mark array<int>")
+    parcels = texts.select("doc_id", "_text").mapInArrow(run, "slice int, known boolean, doc array<long>, mark array<int>")
     return _per_slice(parcels, _estimated_repeated, ["mark"])
 
 
