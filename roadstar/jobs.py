@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstar import schema
-from roadstar.operators import cleaning, dimensions, fact, profiles, quality
+from roadstar.operators import cleaning, dimensions, fact, profiles, quality, quarantine
 from roadstar.plans import deliveries, feed_reports, refresh, reports
 from roadstar.operators.keys import materialise
-from roadstar.session import remove_folder, work_folder
+from roadstar.session import remove_at_session_end, remove_folder, work_folder
 from roadstar.sources.delimited import decode_records, file_headers
 from roadstar.sources.feed import read_feed
 from roadstar.sources.warehouse import read_star_table
@@ -65,6 +65,15 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
     return file_headers(records(spark, folder))
 
 
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed cells that cleaning loses, with the reason; records without a valid date go to a table of their own."""
+    raw = feed(spark, folder)
+    path = work_folder(spark, "quarantine")
+    quarantine.set_aside_undated(raw, path)
+    remove_at_session_end(spark, path)
+    return quarantine.lost_cells(raw)
+
+
 # --- cell cleaning ------------------------------------------------------------
 
 def clean_dates(spark, folder):
