@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadstar import schema
 from roadstar.operators import cleaning, dimensions, fact, profiles, quality, quarantine
-from roadstar.plans import deliveries, feed_reports, refresh, reports
+from roadstar.plans import deliveries, feed_reports, publish, refresh, reports
 from roadstar.operators.keys import materialise
 from roadstar.session import remove_at_session_end, remove_folder, work_folder
 from roadstar.sources.delimited import decode_records, file_headers
@@ -443,3 +443,11 @@ def star_join(spark, folder):
     """Stored facts with the attributes of all three dimensions, as the reports join them."""
     s = star(spark, folder)
     return reports.star_join(s[schema.FACT], s[schema.DIM_DATE], s[schema.DIM_LOCATION], s[schema.DIM_OCCURRENCE])
+
+
+def publish_reports(spark, folder):
+    """All twenty reports as rows of one published table, from one scan of the fact."""
+    root = work_folder(spark, "published")
+    published = publish.publish_reports(spark, star(spark, folder), root)
+    remove_at_session_end(spark, root)
+    return published

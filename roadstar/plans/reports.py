@@ -41,7 +41,7 @@ def _via(fact: DataFrame, dim: DataFrame, key: str, attrs: list[str], **measures
     return lookup_join(per_key, dim.select(key, *attrs), [key], how="inner", unique_left=True)
 
 
-def _rounded_mean(total: str, rows: str) -> Column:
+def rounded_mean(total: str, rows: str) -> Column:
     """Exact mean ``total / rows`` to 2 places, halves away from zero; NULL if no rows.
 
     Uses exact integer division (``div``) on the sum and row count, so no
@@ -97,7 +97,7 @@ def accidents_by_hour(fact: DataFrame) -> DataFrame:
     return g.orderBy("_h").select(F.concat(F.col("_h").cast("string"), F.lit("h")).alias("hora"), N)
 
 
-def _weekday_position() -> Column:
+def weekday_position() -> Column:
     """Order of ``dia_semana`` in the week, Monday first; unknown names come last."""
     position = F.array_position(F.array(*[F.lit(d) for d in schema.WEEKDAYS]), F.col("dia_semana"))
     return F.when(position > 0, position).asc_nulls_last()
@@ -107,7 +107,7 @@ def accidents_by_weekday(fact: DataFrame, dim_data: DataFrame) -> DataFrame:
     g = _via(fact, dim_data, "id_data", ["dia_semana"]).groupBy("dia_semana").agg(
         F.sum("_n").cast("bigint").alias(N)
     )
-    return g.orderBy(_weekday_position(), "dia_semana").select("dia_semana", N)
+    return g.orderBy(weekday_position(), "dia_semana").select("dia_semana", N)
 
 
 def accidents_by_weekday_hour(fact: DataFrame, dim_data: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def accidents_by_weekday_hour(fact: DataFrame, dim_data: DataFrame) -> DataFrame
     g = lookup_join(per_day, days, ["id_data"], how="inner", unique_left=True)
     g = g.groupBy("dia_semana", "_h").agg(F.sum("_n").cast("bigint").alias(N))
     label = F.concat(F.col("_h").cast("string"), F.lit("h")).alias("hora")
-    return g.orderBy(_weekday_position(), "dia_semana", "_h").select("dia_semana", label, N)
+    return g.orderBy(weekday_position(), "dia_semana", "_h").select("dia_semana", label, N)
 
 
 def _by_year(fact: DataFrame, dim_data: DataFrame, column: str, name: str) -> DataFrame:
@@ -156,7 +156,7 @@ def avg_vehicles_by_severity(fact: DataFrame) -> DataFrame:
     g = fact.groupBy(label).agg(
         F.sum(_z("total_veiculos_envolvidos")).alias("_s"), F.count(F.lit(1)).alias("_n")
     )
-    return g.select("gravidade_acidente", _rounded_mean("_s", "_n").alias("media_veiculos")).orderBy(
+    return g.select("gravidade_acidente", rounded_mean("_s", "_n").alias("media_veiculos")).orderBy(
         F.desc("media_veiculos"), "gravidade_acidente"
     )
 
@@ -178,7 +178,7 @@ def accidents_by_road_severity(fact: DataFrame, dim_localizacao: DataFrame) -> D
 
 def _global_mean(fact: DataFrame, column: str, name: str) -> DataFrame:
     g = fact.agg(F.sum(_z(column)).alias("_s"), F.count(F.lit(1)).alias("_n"))
-    return g.select(_rounded_mean("_s", "_n").alias(name))
+    return g.select(rounded_mean("_s", "_n").alias(name))
 
 
 def avg_victims_per_accident(fact: DataFrame) -> DataFrame:
@@ -240,7 +240,7 @@ def fatality_rate_by_road(fact: DataFrame, dim_localizacao: DataFrame) -> DataFr
     )
     return per_road.select(
         "trecho", N, "acidentes_fatais", "total_mortos",
-        _rounded_mean("acidentes_fatais * 100", N).alias("taxa_fatal"),
+        rounded_mean("acidentes_fatais * 100", N).alias("taxa_fatal"),
     ).orderBy(F.desc("taxa_fatal"), F.desc(N), "trecho")
 
 

@@ -92,14 +92,12 @@ VICTIMS_BY_YEAR_SQL = _by_year("total_vitimas", "total_vitimas")
 DEATHS_BY_YEAR_SQL = _by_year("mortos", "total_mortos")
 SERIOUS_INJURIES_BY_YEAR_SQL = _by_year("gravemente_feridos", "total_feridos_graves")
 
-VEHICLES_BY_TYPE_SQL = (
-    "SELECT tipo_veiculo, total FROM (\n"
-    + "\nUNION ALL\n".join(
-        f"SELECT '{c}' AS tipo_veiculo, CAST(sum(coalesce({c}, 0)) AS BIGINT) AS total FROM fato_acidentes"
-        for c in schema.VEHICLES
-    )
-    + "\n) t ORDER BY total DESC NULLS LAST, tipo_veiculo"
-)
+VEHICLES_BY_TYPE_SQL = f"""
+SELECT * FROM (
+  SELECT unnest({schema.VEHICLES}) AS tipo_veiculo, unnest(totais) AS total
+  FROM (SELECT [{', '.join(f"CAST(sum(coalesce({c}, 0)) AS BIGINT)" for c in schema.VEHICLES)}] AS totais FROM fato_acidentes) t
+) t ORDER BY total DESC NULLS LAST, tipo_veiculo
+"""
 
 AVG_VEHICLES_BY_SEVERITY_SQL = f"""
 SELECT gravidade_acidente, {_mean('s', 'n')} AS media_veiculos FROM (
@@ -196,3 +194,37 @@ JOIN dim_data d ON f.id_data = d.id_data
 JOIN dim_localizacao l ON f.id_localizacao = l.id_localizacao
 JOIN dim_ocorrencia o ON f.id_ocorrencia = o.id_ocorrencia
 """
+
+_PUBLISHED = {
+    "accidents_by_month": ACCIDENTS_BY_MONTH_SQL,
+    "top_accident_types": TOP_ACCIDENT_TYPES_SQL,
+    "accidents_by_severity": ACCIDENTS_BY_SEVERITY_SQL,
+    "top_km_by_accidents": TOP_KM_BY_ACCIDENTS_SQL,
+    "accidents_by_hour": ACCIDENTS_BY_HOUR_SQL,
+    "accidents_by_weekday": ACCIDENTS_BY_WEEKDAY_SQL,
+    "victims_by_year": VICTIMS_BY_YEAR_SQL,
+    "vehicles_by_type": VEHICLES_BY_TYPE_SQL,
+    "avg_vehicles_by_severity": AVG_VEHICLES_BY_SEVERITY_SQL,
+    "accidents_by_road_severity": ACCIDENTS_BY_ROAD_SEVERITY_SQL,
+    "deaths_by_year": DEATHS_BY_YEAR_SQL,
+    "serious_injuries_by_year": SERIOUS_INJURIES_BY_YEAR_SQL,
+    "avg_victims_per_accident": AVG_VICTIMS_PER_ACCIDENT_SQL,
+    "avg_vehicles_per_accident": AVG_VEHICLES_PER_ACCIDENT_SQL,
+    "accidents_by_occurrence_type": ACCIDENTS_BY_OCCURRENCE_TYPE_SQL,
+    "accidents_by_quarter": ACCIDENTS_BY_QUARTER_SQL,
+    "accidents_by_road": ACCIDENTS_BY_ROAD_SQL,
+    "accidents_by_direction": ACCIDENTS_BY_DIRECTION_SQL,
+    "top_km_by_deaths": TOP_KM_BY_DEATHS_SQL,
+    "top_km_by_victims": TOP_KM_BY_VICTIMS_SQL,
+}
+
+
+def _published(name: str, sql: str) -> str:
+    """A report's rows, numbered in its own order; its last column is the value, the others are the label."""
+    labels = ["a", "b"] if name == "accidents_by_road_severity" else [] if name.endswith("_per_accident") else ["a"]
+    label = " || ' | ' || ".join(f"CAST({c} AS VARCHAR)" for c in labels) or "NULL"
+    return f"""SELECT '{name}' AS relatorio, CAST(row_number() OVER () AS INTEGER) AS posicao, {label} AS rotulo, CAST(v AS DOUBLE) AS valor
+FROM ({sql}) AS t({', '.join([*labels, 'v'])})"""
+
+
+PUBLISH_REPORTS_SQL = "\nUNION ALL\n".join(_published(*r) for r in _PUBLISHED.items())
