@@ -35,22 +35,14 @@ def _new_members(candidates: DataFrame, stored: DataFrame, keys: list[str], null
 
 
 def _numbered(df: DataFrame, order, key: str, start: int, scope: str) -> DataFrame:
-    return ordered_keys(df, order, "_k", scope=scope).withColumn(key, F.col("_k") + F.lit(start)).drop("_k")
+    return ordered_keys(df, order, "_k", scope=scope, unique=True).withColumn(key, F.col("_k") + F.lit(start)).drop("_k")
 
 
-def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
-    """Append ``feed`` to the warehouse at ``root`` as load ``load``.
+def extend_star(stored: dict[str, DataFrame], clean: DataFrame, scope: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame], DataFrame]:
+    """New dimension members, the dimensions with them, and the facts of ``clean``, an ordered clean table.
 
-    Returns the appended facts with their attributes read back through
-    the updated dimensions.
+    Stored members keep their keys and labels.  New keys lie above all stored ones.
     """
-    spark = feed.sparkSession
-    wh = Warehouse(spark, root)
-    stored = {name: wh.table(name, exclude_load=load) for name in schema.TABLES}
-    scope = work_folder(spark, "append")
-    clean = fact.ordered_clean(feed, narrow=True, scope=scope)
-    quality.require_fitting(clean)
-
     d = F.col("data_completa")
     dates = _new_members(clean.select(F.col("data").alias("data_completa")).distinct(), stored[schema.DIM_DATE],
                          ["data_completa"], False)
@@ -80,7 +72,32 @@ def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
         fact.build_fact(numbered, updated[schema.DIM_DATE], updated[schema.DIM_LOCATION],
                         updated[schema.DIM_OCCURRENCE]),
     )
-    new_facts = materialise(new_facts, "fact", scope)
+    return new_dims, updated, materialise(new_facts, "fact", scope)
+
+
+def with_attributes(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Facts with the attributes that the dimensions give their keys, instead of the keys."""
+    out = facts
+    for name, key in ((schema.DIM_DATE, "id_data"), (schema.DIM_LOCATION, "id_localizacao"), (schema.DIM_OCCURRENCE, "id_ocorrencia")):
+        attributes = ["data_completa"] if name == schema.DIM_DATE else [c for c in dims[name].columns if c != key]
+        out = lookup_join(out, dims[name].select(key, *attributes), [key], "inner")
+    return out.select("data_completa", "km", "trecho", "sentido", "n_da_ocorrencia", "tipo_de_ocorrencia", "tipo_de_acidente", *schema.FACT_MEASURES)
+
+
+def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
+    """Append ``feed`` to the warehouse at ``root`` as load ``load``.
+
+    Returns the appended facts with their attributes read back through
+    the updated dimensions.
+    """
+    spark = feed.sparkSession
+    wh = Warehouse(spark, root).pinned()
+    stored = {name: wh.table(name, exclude_load=load) for name in schema.TABLES}
+    scope = work_folder(spark, "append")
+    clean = fact.ordered_clean(feed, narrow=True, scope=scope)
+    quality.require_fitting(clean)
+
+    new_dims, updated, new_facts = extend_star(stored, clean, scope)
 
     # Before commit: the new facts must reference members of the updated
     # dimensions, and keys must stay unique.  New members were checked
@@ -100,13 +117,4 @@ def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
     final = {n: wh.table(n) for n in schema.DIMENSIONS}
     appended = wh.load_table(schema.FACT, load)
     remove_folder(spark, scope)
-    out = lookup_join(appended, final[schema.DIM_DATE].select("id_data", "data_completa"), ["id_data"], "inner")
-    out = lookup_join(out, final[schema.DIM_LOCATION].select("id_localizacao", "km", "trecho", "sentido"),
-                      ["id_localizacao"], "inner")
-    out = lookup_join(out, final[schema.DIM_OCCURRENCE].select("id_ocorrencia", "n_da_ocorrencia",
-                                                                "tipo_de_ocorrencia", "tipo_de_acidente"),
-                      ["id_ocorrencia"], "inner")
-    return out.select(
-        "data_completa", "km", "trecho", "sentido", "n_da_ocorrencia", "tipo_de_ocorrencia", "tipo_de_acidente",
-        "horario", "total_veiculos_envolvidos", "total_vitimas", "gravidade_acidente",
-    )
+    return with_attributes(appended, final).drop(*schema.METRICS)

@@ -13,10 +13,10 @@ Plan at scale:
    lookups broadcast dimensions whose row count is small and otherwise
    split frequent keys over several tasks (see ``lookup_join``).
 4. The fact is materialised, all 30 checks run on the wide types, and
-   only then are the four tables written, dimensions first.  Independent
-   dimension jobs are submitted together so they share the cluster.  Keys are a
-   pure function of the input, so a restarted refresh rewrites exactly
-   the same tables.
+   only then are the four tables written to a new version, which readers see
+   once all of it is there.  Independent dimension jobs are submitted together
+   so they share the cluster.  Keys are a pure function of the input, so a
+   restarted refresh writes exactly the same tables.
 """
 
 from __future__ import annotations
@@ -91,18 +91,19 @@ def refresh_warehouse(feed: DataFrame, root: str, scope: str | None = None) -> R
     """Rebuild the warehouse at ``root`` from ``feed``, replacing all four tables.
 
     Fails before any write if a required column is missing or any check
-    finds a violation.  The four table overwrites are each atomic per
-    file commit but not as a group; since the output is a pure function of
-    the input, rerunning after a failure restores a consistent warehouse.
+    finds a violation.  Readers see the old star until all four new tables are
+    written, and then the new one; a refresh that stops before leaves the old
+    star in force.
     """
     spark = feed.sparkSession
     scope = scope or work_folder(spark, "refresh")
     star = build_star(feed, scope)
     quality.require_fitting(star.clean)
     checks = quality.enforce(star.tables)
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root).replacement()
     in_parallel(*[lambda n=name: wh.replace(n, narrow(n, star.tables[n])) for name in schema.DIMENSIONS])
     wh.replace(schema.FACT, narrow(schema.FACT, star.tables[schema.FACT]))
+    wh.switch()
     counts = profile_row_counts(
         {"entrada": feed, **{n: wh.table(n) for n in schema.DIMENSIONS}, schema.FACT: wh.table(schema.FACT)}
     )

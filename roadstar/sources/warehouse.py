@@ -6,6 +6,9 @@ tables (one ``lote``), a batch append writes only its own ``lote``.
 Rerunning a load therefore rewrites exactly what that load wrote, which
 makes every load safe to restart.  Readers drop the ``lote`` column, and
 a plain single-file table at ``<root>/<table>.parquet`` reads the same way.
+
+A load that replaces tables writes all four to a new version's folder under
+``<root>`` and then switches to it (see :mod:`roadstar.sources.versions`).
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar import schema
+from roadstar.sources.versions import current_folder, new_folder, switch_to
 
 LOAD_COLUMN = "lote"
 FULL_LOAD = "completa"
@@ -33,14 +37,27 @@ def read_star_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Warehouse:
-    """The four star tables under ``root``."""
+    """The four star tables under ``root``: those of the current version, or of ``folder`` if given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, folder: str | None = None):
         self.spark = spark
         self.root = root
+        self.folder = folder
+
+    def pinned(self) -> Warehouse:
+        """The version that is current now, whatever is switched to later."""
+        return Warehouse(self.spark, self.root, self.folder or current_folder(self.spark, self.root))
+
+    def replacement(self) -> Warehouse:
+        """A new version to write all tables to; readers see it once :meth:`switch` is called on it."""
+        return Warehouse(self.spark, self.root, new_folder(self.root))
+
+    def switch(self) -> None:
+        """Make this version, with all four tables written, the current one."""
+        switch_to(self.spark, self.root, self.folder)
 
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        return table_path(self.folder or current_folder(self.spark, self.root), name)
 
     def table(self, name: str, exclude_load: str | None = None) -> DataFrame:
         """A table's rows; ``exclude_load`` leaves out one load's partition."""
@@ -55,7 +72,9 @@ class Warehouse:
         return df.select(*schema.TABLE_SCHEMAS[name].fieldNames())
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in schema.TABLES}
+        """All four tables, of one version."""
+        now = self.pinned()
+        return {name: now.table(name) for name in schema.TABLES}
 
     def replace(self, name: str, df: DataFrame, load: str = FULL_LOAD) -> None:
         """Replace the whole table with ``df`` (one load), whatever the session's overwrite mode."""
