@@ -26,6 +26,27 @@ from pyspark.sql import functions as F
 from roadstar.session import remove_at_session_end, work_folder
 
 _POSITION_BITS = 33
+RANGE_BYTES = 128 << 20
+"""Stored input that one range should hold; unpacked and sorted it is several times larger."""
+_UNKNOWN_BYTES = 1 << 60
+
+
+def ranges_for(df: DataFrame, range_bytes: int | None = None) -> int | None:
+    """How many ranges an input needs so that each fits a task, whatever its size.
+
+    None, which leaves the number to the session and to adaptive execution, if
+    the session's shuffle partitions are enough or the size isn't known.
+    ``df`` should be little more than a scan: Spark's estimate is then the size
+    of the files.
+    """
+    try:
+        plan = df._jdf.queryExecution().optimizedPlan()
+    except AttributeError:
+        return None  # Spark Connect gives no access to estimates
+    size = int(plan.stats().sizeInBytes())
+    wanted = -(-size // (range_bytes or RANGE_BYTES))
+    session = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return wanted if size < _UNKNOWN_BYTES and wanted > session else None
 
 
 def materialise(df: DataFrame, name: str, scope: str | None = None) -> DataFrame:
@@ -61,8 +82,8 @@ def materialise_ordered(
     # An order without ties needs no salt, and is then the same whenever a task is run again.
     salted = df if unique else df.withColumn("_salt", F.rand(17))
     full_order = order if unique else order + [F.col("_salt")]
-    # Without a fixed count, adaptive execution sizes the range partitions by
-    # bytes, merging only neighbouring ranges, so the order is kept.
+    # Without a fixed count, adaptive execution merges small neighbouring ranges,
+    # so the order is kept.  It cannot split large ones; see ranges_for.
     ranged = (
         salted.repartitionByRange(partitions, *full_order) if partitions else salted.repartitionByRange(*full_order)
     ).sortWithinPartitions(*full_order)

@@ -1,9 +1,12 @@
 """Ordered surrogate keys and skew-aware lookups."""
 
+import os
+
 from pyspark.sql import functions as F
 
-from roadstar.operators import joins
-from roadstar.operators.keys import materialise_ordered, ordered_keys
+from roadstar.jobs import feed
+from roadstar.operators import fact, joins, keys
+from roadstar.operators.keys import materialise_ordered, ordered_keys, ranges_for
 
 
 def test_keys_follow_order_and_ignore_partitioning(spark):
@@ -61,3 +64,21 @@ def test_several_hot_keys_after_a_shuffle(spark, monkeypatch):
     right = spark.range(0, 4000).select(F.col("id").alias("k"), (F.col("id") + 1).alias("v"))
     out = joins.lookup_join(left, right, ["k"], how="inner")
     assert out.where("v = k + 1").select("id").distinct().count() == out.count() == 4000
+
+
+def test_larger_inputs_get_more_ranges(spark, data_dir, monkeypatch):
+    small, large = (feed(spark, os.path.join(data_dir, sf)) for sf in ("sf0.001", "sf0.01"))
+    assert ranges_for(large) is None  # the session's partitions are enough
+    monkeypatch.setattr(keys, "RANGE_BYTES", 5_000)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 4)
+    try:
+        used = []
+        for raw in (small, large):
+            numbered = fact.number_accidents(raw)
+            stamped = fact.ordered_clean(raw)
+            used.append(stamped.select(F.shiftright("_stamp", 33)).distinct().count())
+            assert numbered.agg(F.min("id"), F.max("id"), F.countDistinct("id")).first() == (1, n := numbered.count(), n)
+        assert 4 < used[0] < used[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
