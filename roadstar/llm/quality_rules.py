@@ -4,7 +4,7 @@ The list is learned by sequential covering.  A rule is a conjunction of
 thresholds on the measures.  It grows by the threshold that gains most on two
 thirds of the labelled documents, and is then pruned to the prefix that does
 best on the other third.  Documents that it covers are set aside, and the next
-rule is learned from the rest.  The outcome is an ordered conditional
+rule is learned from the rest, until none is precise enough.  The outcome is an ordered conditional
 expression that reads like hand-written rules.
 
 Measures, counts and the final verdict are DataFrame expressions throughout;
@@ -35,7 +35,7 @@ SHARES = {
     "words": "cast(n_words AS double)",
 }
 QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95]
-MAX_RULES, MAX_CONDITIONS = 6, 3
+MAX_CONDITIONS = 3
 MIN_PRECISION, MIN_COVERED = 0.9, 5
 
 
@@ -116,7 +116,8 @@ def learn_rules(measures: DataFrame, labels: DataFrame) -> list[str]:
     shares = measures.select("doc_id", *[F.expr(e).cast("double").alias(name) for name, e in SHARES.items()])
     rows = store(shares.join(judged, "doc_id").withColumn("check", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0), "labelled-measures")
     rules: list[str] = []
-    for _ in range(MAX_RULES):
+    # Every rule takes away bad documents of the checking third, so this ends.
+    while True:
         left = rows.where(" AND ".join(f"NOT ({r})" for r in rules) or "true")
         grown = _grow(left.where("NOT check"))
         if not grown:

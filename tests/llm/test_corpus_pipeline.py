@@ -45,3 +45,24 @@ def test_without_named_languages_all_texts_with_letters_stay(spark):
     """Texts are made up for the test."""
     docs = spark.createDataFrame([(1, "some words", None), (2, "слова", None), (3, "12 34", None), (4, None, None), (5, "", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.with_known_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_columns_that_share_names_with_the_stages_come_through(spark, tmp_path):
+    """Prose is made up for the test; the passage stands in two texts."""
+    rng = random.Random(3)
+    prose = lambda n: " ".join("".join(rng.choices(["the", "ing", "er", "on", "at", "re", "th"], k=rng.randrange(1, 4))) for _ in range(n))
+    passage = prose(90)
+    texts = [prose(120), prose(99) + " " + passage, passage + " " + prose(99), prose(120)]
+    names = ["given_id", "unclear", "reused", "spans", "kept", "n_bytes", "score", "lang_pred", "cluster", "count", "place", "column_0", "a.b c"]
+    rows = [(i if i < 3 else None, t, "en", "s", len(t), *[f"{name} {i}" for name in names]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", "n_chars", *names])
+    spark.createDataFrame([(1, "something else")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        docs = spark.createDataFrame(kept.collect(), docs.schema)
+    found = {r["given_id"]: r for r in docs.collect()}
+    assert len(found) == 4 and found["given_id 3"].doc_id is None
+    for i in range(4):
+        assert [found[f"given_id {i}"][name] for name in names] == [f"{name} {i}" for name in names]
+    assert found["given_id 1"].n_chars < 900

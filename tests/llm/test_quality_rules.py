@@ -37,3 +37,14 @@ def test_without_labels_there_are_no_rules(spark):
     measures = quality_rules.measure(df)
     assert quality_rules.learn_rules(measures, spark.createDataFrame([(1, None)], "doc_id long, quality int")) == []
     assert quality_rules.judge(measures, []).first()["rule"] is None
+
+
+def test_learning_goes_on_while_rules_are_precise(spark):
+    """Eight kinds of bad documents, each with its own number of words, between good ones."""
+    rows = [(i, 100 * (i % 8 + 1), True) for i in range(800)] + [(i, 100 * (i % 9) + 50, False) for i in range(800, 2600)]
+    numbers = ["word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_exclamations"]
+    measures = spark.createDataFrame([(i, n) for i, n, _ in rows], "doc_id long, n_words long").selectExpr("*", *[f"0L AS {c}" for c in numbers])
+    rules = quality_rules.learn_rules(measures, spark.createDataFrame([(i, int(not bad)) for i, _, bad in rows], "doc_id long, quality int"))
+    assert len(rules) > 6
+    dropped = {r.doc_id for r in quality_rules.judge(measures, rules).where("rule is not null").collect()}
+    assert dropped == {i for i, _, bad in rows if bad}
