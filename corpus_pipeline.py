@@ -2,11 +2,15 @@
 
 Each stage takes (spark, docs, folder) and returns what it keeps; ``run``
 writes every result to shared storage and hands the stored rows to the next.
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``.  They use doc_id,
+text, lang and n_chars; other columns can have any name and come through as they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,23 @@ PASSAGE_BYTES = 240
 """Repeated passages from this length, about 45 words of prose, are cut."""
 
 
+USED_COLUMNS = ("doc_id", "text", "lang", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _keeps_columns(stage: Stage) -> Stage:
+    """Number the columns that a stage doesn't use while it runs, so that none shares a name with its own."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        names = [c if c in USED_COLUMNS else f"column_{i}" for i, c in enumerate(docs.columns)]
+        kept = stage(spark, docs.toDF(*names), folder)
+        return kept.select(*names).toDF(*docs.columns)
+
+    return run
+
+
 def _marked(docs: DataFrame) -> DataFrame:
     """Add ``unclear``: whether the row's doc_id is null or that of another row too."""
     reused = store(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("reused")), "reused-ids")
@@ -48,6 +69,7 @@ def _with_given_ids(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.withColumn("doc_id", F.col("given_id")).select(*columns)
 
 
+@_keeps_columns
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop repeated deliveries, texts without letters and texts that look like no known language.
 
@@ -62,6 +84,7 @@ def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return labelled.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
 
 
+@_keeps_columns
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     own = _with_own_ids(docs)
@@ -69,6 +92,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     return _with_given_ids(own.join(kept, "doc_id", "left_semi"), docs.columns)
 
 
+@_keeps_columns
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur in several places; documents with nothing left go."""
     own = _with_own_ids(docs)
@@ -78,6 +102,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
     return _with_given_ids(rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)), docs.columns)
 
 
+@_keeps_columns
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark."""
     own = _with_own_ids(docs)
