@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadstar import schema
 from roadstar.operators import cleaning, dimensions, fact, profiles, quality, quarantine
-from roadstar.plans import deliveries, feed_reports, publish, refresh, reports
+from roadstar.plans import analyses, deliveries, feed_reports, publish, refresh, reports
 from roadstar.operators.keys import materialise
 from roadstar.session import remove_at_session_end, remove_folder, work_folder
 from roadstar.sources.delimited import decode_records, file_headers
@@ -318,8 +318,15 @@ def misreported_accident_types(spark, folder):
 
 
 def refresh_preview(spark, folder):
-    """How a full refresh would change each month's accidents, people and deaths."""
-    return feed_reports.refresh_preview(clean(spark, folder), _fact(spark, folder), _dim(spark, folder, schema.DIM_DATE))
+    """How a full refresh would change each month's accidents, people and deaths; fails where the refresh would."""
+    built = cleaning.clean_accidents(cleaning.spread_thin_input(feed(spark, folder)), name_misfits=True)
+    quality.require_fitting(built)
+    return feed_reports.refresh_preview(built, _fact(spark, folder), _dim(spark, folder, schema.DIM_DATE))
+
+
+def misspelled_accident_types(spark, folder):
+    """Accident types that are probably another spelling of a more common one."""
+    return analyses.misspelled_accident_types(clean(spark, folder))
 
 
 # --- reports over the stored star ------------------------------------------------
@@ -451,3 +458,21 @@ def publish_reports(spark, folder):
     published = publish.publish_reports(spark, star(spark, folder), root)
     remove_at_session_end(spark, root)
     return published
+
+
+def accident_cube(spark, folder):
+    """Accidents, people and deaths by year, road, direction, type and severity, subtotals included, as one published table."""
+    root = work_folder(spark, "cube")
+    published = analyses.publish_cube(spark, star(spark, folder), root)
+    remove_at_session_end(spark, root)
+    return published
+
+
+def road_accident_trends(spark, folder):
+    """Each road's accidents of the last twelve months against the twelve before, month by month."""
+    return analyses.road_accident_trends(_fact(spark, folder), _dim(spark, folder, schema.DIM_DATE), _dim(spark, folder, schema.DIM_LOCATION))
+
+
+def secondary_accidents(spark, folder):
+    """Accidents shortly after and close to an earlier one on the same road."""
+    return analyses.secondary_accidents(_fact(spark, folder), _dim(spark, folder, schema.DIM_DATE), _dim(spark, folder, schema.DIM_LOCATION))

@@ -8,10 +8,10 @@ import pytest
 
 from roadstar import jobs
 from roadstar.operators import cleaning_sql, quality_sql, quarantine_sql, star_sql
-from roadstar.plans import feed_reports_sql, reports_sql
+from roadstar.plans import analyses_sql, feed_reports_sql, reports_sql
 from roadstar.sources import delimited_sql
 
-SQL_MODULES = [cleaning_sql, star_sql, quality_sql, reports_sql, delimited_sql, feed_reports_sql, quarantine_sql]
+SQL_MODULES = [cleaning_sql, star_sql, quality_sql, reports_sql, delimited_sql, feed_reports_sql, quarantine_sql, analyses_sql]
 PAIRS = sorted(
     (name[: -len("_SQL")].lower(), getattr(m, name))
     for m in SQL_MODULES
