@@ -12,9 +12,10 @@ long queues, up to an eighth of those already seated sit down in one draw.)  A
 word that follows another only once always has one table, so only repeated
 pairs are sampled.  The tables of several sweeps are averaged.
 
-Pairs, restaurants and words are tables of their own, joined by shuffling.  For
-scoring, the most frequent pairs are looked up in a broadcast table of bounded
-size; all others are counted by document and joined.
+Words are numbered: a dictionary of bounded size gives common words small numbers,
+all others keep their 64-bit hash.  Pairs, restaurants and words are tables
+of their own.  What belongs to common words is looked up in broadcast tables, as are the
+most frequent pairs in scoring; all else is joined by shuffling, to the same result.
 """
 
 from __future__ import annotations
@@ -24,17 +25,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar.llm import textblocks as tb
-from roadstar.llm.tables import read_table, store, store_at
+from roadstar.llm.tables import read_table, shuffle_files_removed, store, store_at
 from roadstar.session import remove_folder
 
 DISCOUNT, STRENGTH = 0.75, 1.0
 SWEEPS, BURNED = 5, 1
 FREQUENT_PAIRS = 200_000
 """Size of the broadcast table: about 8 MB."""
+COMMON_WORDS = 1 << 19
+"""Slots of the dictionary; each holds the most frequent word that falls into it."""
 COUNTED_TOKENS = 4_000_000
 """Tokens that a task counts in memory before it passes the counts on."""
 
@@ -42,11 +46,40 @@ _EDGE = np.uint64(0x5E17E4CE)
 """Stands for the end of a text, and as a context for its start."""
 
 
-def tokens(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _numbered(words: np.ndarray, dictionary: np.ndarray) -> np.ndarray:
+    """Common words by their place in the dictionary, all others unchanged."""
+    slots = words % np.uint64(len(dictionary))
+    return np.where(dictionary[slots.astype(np.int64)] == words, slots, words)
+
+
+def tokens(block: tb.Block, dictionary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word, word before, and text number of each token, in order; the last of a text is its end."""
     found = tb.words(block)
-    words = np.insert(found.hashes, found.text_starts[1:], _EDGE)
-    return words, np.append(_EDGE, words[:-1])[: len(words)], np.repeat(np.arange(block.n_texts), found.per_text + 1)
+    words = _numbered(np.insert(found.hashes, found.text_starts[1:], _EDGE), dictionary)
+    return words, np.append(_numbered(np.array([_EDGE]), dictionary), words[:-1])[: len(words)], np.repeat(np.arange(block.n_texts), found.per_text + 1)
+
+
+def _by_pair(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """An order that puts equal pairs side by side, except for a few with uncommon words."""
+    return np.argsort((contexts << np.uint64(32)) + words)
+
+
+def common_words(documents: DataFrame, slots: int = COMMON_WORDS) -> np.ndarray:
+    """The dictionary: in each slot the most frequent of its words, or one that belongs elsewhere if it has none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in tb.blocks(batch.column(0)):
+                words, n = np.unique(np.append(tb.words(block).hashes, _EDGE), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array((words % np.uint64(slots)).astype(np.int64)), pa.array(n)], names=["word", "slot", "n"])
+
+    counts = documents.select("text").mapInArrow(run, "word long, slot long, n long").groupBy("slot", "word").agg(F.sum("n").alias("n"))
+    best = counts.groupBy("slot").agg(F.max(F.struct("n", "word")).alias("best")).select("slot", "best.word").toArrow()
+    # Slot 0 can't hold 1, nor any other slot 0.
+    dictionary = np.zeros(slots, np.uint64)
+    dictionary[0] = 1
+    dictionary[best.column("slot").to_numpy()] = best.column("word").to_numpy().astype(np.int64).view(np.uint64)
+    return dictionary
 
 
 def _pair_key(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
@@ -60,7 +93,7 @@ def _first_of_runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0)))
 
 
-def count_pairs(documents: DataFrame) -> DataFrame:
+def count_pairs(documents: DataFrame, dictionary: Broadcast[np.ndarray]) -> DataFrame:
     """(word, context, n): how often each word follows each other word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +101,7 @@ def count_pairs(documents: DataFrame) -> DataFrame:
 
         def counted() -> pa.RecordBatch:
             words, contexts = (np.concatenate(x) for x in zip(*kept))
-            order = np.argsort(_pair_key(words, contexts))
+            order = _by_pair(words, contexts)
             words, contexts = words[order], contexts[order]
             first = _first_of_runs(words, contexts)
             n = np.diff(np.append(first, len(words)))
@@ -76,7 +109,7 @@ def count_pairs(documents: DataFrame) -> DataFrame:
 
         for batch in batches:
             for block in tb.blocks(batch.column(0)):
-                kept.append(tokens(block)[:2])
+                kept.append(tokens(block, dictionary.value)[:2])
                 if sum(len(w) for w, _ in kept) >= COUNTED_TOKENS:
                     yield counted()
                     kept.clear()
@@ -132,6 +165,10 @@ class LanguageModel:
     unseen: float
     n_words: int
     n_tokens: int
+    dictionary: Broadcast[np.ndarray]
+
+    def is_common(self, key: str) -> Column:
+        return _is_common(key, len(self.dictionary.value))
 
     def seen(self, pairs: DataFrame) -> DataFrame:
         """(word, context, count, log_p) of ``pairs``; count is that of the word."""
@@ -140,6 +177,18 @@ class LanguageModel:
         return rows.select("word", "context", "count", F.log10(own + F.col("back_off") * F.col("parent")).alias("log_p"))
 
 
+def _is_common(key: str, slots: int) -> Column:
+    return F.col(key).between(0, slots - 1)
+
+
+def _with_context_and_word(pairs: DataFrame, contexts: DataFrame, words: DataFrame, slots: int) -> DataFrame:
+    """Join stored ``pairs`` to both tables; those of common words without a shuffle."""
+    common = _is_common("context", slots) & _is_common("word", slots)
+    near = pairs.where(common).join(F.broadcast(contexts.where(_is_common("context", slots))), "context").join(F.broadcast(words.where(_is_common("word", slots))), "word")
+    far = pairs.where(~common).join(contexts.hint("shuffle_hash"), "context").join(words.hint("shuffle_hash"), "word")
+    return near.unionByName(far)
+
+
 def _tables_by(key: str, fixed: DataFrame, repeated: DataFrame) -> DataFrame:
     """Add ``all_tables``, those of single and repeated pairs together, to the rows of ``fixed``."""
     rest = [c for c in fixed.columns if c != key]
@@ -147,12 +196,13 @@ def _tables_by(key: str, fixed: DataFrame, repeated: DataFrame) -> DataFrame:
     return both.groupBy(key).agg(*[F.max(c).alias(c) for c in rest], F.sum("t").alias("all_tables"))
 
 
-def fit(documents: DataFrame) -> LanguageModel:
-    """Count all pairs of ``documents`` and sample the seating."""
+def fit(documents: DataFrame, slots: int = COMMON_WORDS) -> LanguageModel:
+    """Count all pairs of ``documents`` and sample the seating; ``slots`` is the size of the dictionary."""
     spark = documents.sparkSession
-    pairs = store(count_pairs(documents), "word-pairs")
+    dictionary = spark.sparkContext.broadcast(common_words(documents, slots))
+    pairs = store(count_pairs(documents, dictionary), "word-pairs")
     single = F.sum(F.when(F.col("n") == 1, 1).otherwise(0)).alias("singles")
-    contexts = store(pairs.groupBy("context").agg(F.sum("n").alias("customers"), single), "restaurants")
+    counted_path, counted = store_at(pairs.groupBy("context").agg(F.sum("n").alias("customers"), single), "restaurants")
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     parent_path, parent = store_at(pairs.groupBy("word").agg(F.sum("n").alias("n"), single).select("*", one.alias("tables"), zero.alias("kept_customers"), zero.alias("kept_tables")), "parent")
     path, repeated = store_at(pairs.where("n > 1").select("word", "context", F.col("n").alias("customers"), one.alias("tables"), zero.alias("kept")), "seating")
@@ -169,20 +219,23 @@ def fit(documents: DataFrame) -> LanguageModel:
         unseen = (STRENGTH + DISCOUNT * parent_tables) / (STRENGTH + customers) / (n_words + 1)
         chance = dishes.select("word", ((F.col("customers") - DISCOUNT * F.col("tables")) / (STRENGTH + customers) + unseen).alias("parent"))
         parent = dishes.drop("customers")
-        room_path, rooms = store_at(_tables_by("context", contexts, repeated).select("context", "all_tables"), "rooms")
-        moved = _seated(repeated.join(rooms, "context").join(chance, "word").select(*repeated.columns, "all_tables", "parent"), 2 * sweep + 1)
+        room_path, rooms = store_at(_tables_by("context", counted, repeated).select("context", "all_tables"), "rooms")
+        moved = _seated(_with_context_and_word(repeated, rooms, chance, slots).select(*repeated.columns, "all_tables", "parent"), 2 * sweep + 1)
         before, (path, repeated) = path, store_at(moved.select("word", "context", "customers", "tables", (F.col("kept") + keep * F.col("tables")).alias("kept")), "seating")
         remove_folder(spark, before)
         remove_folder(spark, room_path)
     kept = SWEEPS - BURNED
     repeated = repeated.select("word", "context", F.col("customers").alias("n"), (F.col("kept") / kept).alias("tables"))
-    contexts = _tables_by("context", contexts, repeated)
+    contexts = _tables_by("context", counted, repeated)
     contexts = store(contexts.select("context", "customers", ((STRENGTH + DISCOUNT * F.col("all_tables")) / (STRENGTH + F.col("customers"))).alias("back_off")), "restaurants")
     customers, tables = (x / kept for x in parent.agg(F.coalesce(F.sum("kept_customers"), zero), F.coalesce(F.sum("kept_tables"), zero)).first())
     unseen = (STRENGTH + DISCOUNT * tables) / (STRENGTH + customers) / (n_words + 1)
     words = parent.select("word", "n", ((F.col("kept_customers") - DISCOUNT * F.col("kept_tables")) / kept / (STRENGTH + customers) + unseen).alias("parent"))
+    words = store(words, "words")
+    remove_folder(spark, counted_path)
+    remove_folder(spark, parent_path)
     singles = pairs.where("n = 1").select("word", "context", "n", F.lit(1.0).alias("tables"))
-    return LanguageModel(singles.unionByName(repeated), contexts, words, unseen, n_words, n_tokens)
+    return LanguageModel(singles.unionByName(repeated), contexts, words, unseen, n_words, n_tokens, dictionary)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
@@ -192,7 +245,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, frequent_pairs: int
     model; ``base_score`` that of single words with one added to each count.
     A null or empty text is its end alone.  ``doc_id`` must be unique.
     """
-    spark = documents.sparkSession
+    spark, dictionary = documents.sparkSession, model.dictionary
     mass = model.n_tokens + model.n_words + 1
     top = model.seen(model.pairs.orderBy(F.desc("n"), "word", "context").limit(frequent_pairs)).toArrow()
     words, contexts = (top.column(c).to_numpy().astype(np.int64).view(np.uint64) for c in ("word", "context"))
@@ -205,7 +258,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, frequent_pairs: int
         names = ["doc_id", "word", "context", "n", "n_known", "base", "score"]
         for batch in batches:
             for block in tb.blocks(batch.column(1)):
-                words, contexts, text = tokens(block)
+                words, contexts, text = tokens(block, dictionary.value)
                 keys = _pair_key(words, contexts)
                 place = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
                 found = known[place] == keys if len(known) else np.zeros(len(keys), bool)
@@ -217,7 +270,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, frequent_pairs: int
                 own_key = tb.mix(np.arange(block.n_texts, dtype=np.uint64) + words[:1]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([ids, pa.array(own_key), pa.nulls(block.n_texts, pa.int64()), pa.array(n), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names=names)
                 rare = np.flatnonzero(~found)
-                order = rare[np.lexsort((keys[rare], text[rare]))]
+                order = rare[_by_pair(words[rare], contexts[rare])]
                 w, c, t = words[order], contexts[order], text[order]
                 first = _first_of_runs(w, c, t)
                 zeros = np.zeros(len(first))
@@ -225,22 +278,38 @@ def score_texts(documents: DataFrame, model: LanguageModel, frequent_pairs: int
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     found = documents.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, word long, context long, n long, n_known long, base double, score double")
-    joined = found.join(model.seen(model.pairs), ["word", "context"], "left")
-    base = lambda count: F.log10((F.coalesce(count, F.lit(0)) + 1) / F.lit(float(mass)))
-    is_pair, is_seen = F.col("context").isNotNull(), F.col("log_p").isNotNull()
-    seen = joined.groupBy("doc_id").agg(
+    pairs = model.pairs.withColumnRenamed("n", "seen")
+    contexts, known_words = model.contexts, model.words.withColumnRenamed("n", "count")
+    base = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(mass)))
+    # Where the model never saw the pair, the word or the context, what is missing falls back on the parent.
+    own = F.coalesce((F.col("seen") - DISCOUNT * F.col("tables")) / (STRENGTH + F.col("customers")), F.lit(0.0))
+    log_p = F.log10(own + F.coalesce("back_off", F.lit(1.0)) * F.coalesce("parent", F.lit(float(model.unseen))))
+    known = F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0)
+    # One number stands for two common words, so less is shuffled, and sorting rarely needs the second key.
+    common = model.is_common("context") & model.is_common("word")
+    packed = F.shiftleft(F.coalesce("context", F.lit(0).cast("long")), 32).bitwiseXOR(F.col("word")).alias("pair")
+    keys = [packed, F.when(common, F.lit(-1).cast("long")).otherwise(F.col("context")).alias("rest")]
+    joined = found.select(*keys, *[c for c in found.columns if c not in ("word", "context")]).join(pairs.select(*keys, "seen", "tables"), ["pair", "rest"], "left")
+    joined = joined.withColumn("context", F.when(F.col("rest") == -1, F.shiftright("pair", 32)).otherwise(F.col("rest")))
+    joined = joined.withColumn("word", F.col("pair").bitwiseXOR(F.shiftleft(F.coalesce("context", F.lit(0).cast("long")), 32))).drop("pair", "rest")
+    joined = joined.join(F.broadcast(contexts.where(model.is_common("context"))), "context", "left").join(F.broadcast(known_words.where(model.is_common("word"))), "word", "left")
+    is_pair = F.col("context").isNotNull()
+    # Pairs with an uncommon word keep a row of their own until restaurant and word are joined too.
+    other = lambda c: F.when(is_pair & ~common, F.col(c)).alias(f"other_{c}")
+    sums = joined.groupBy("doc_id", other("word"), other("context")).agg(
+        F.sum("n").alias("n"),
         F.sum(F.when(~is_pair, F.col("n"))).alias("n_tokens"),
-        F.sum(F.when(is_seen, F.col("n")).otherwise(F.col("n_known"))).alias("n_known"),
-        F.sum(F.when(is_seen, F.col("n") * base(F.col("count"))).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(is_seen, F.col("n") * F.col("log_p")).otherwise(F.col("score"))).alias("score"),
-        F.collect_list(F.when(is_pair & ~is_seen, F.struct("word", "context", "n"))).alias("new_pairs"),
+        F.sum(F.when(is_pair, known).otherwise(F.col("n_known"))).alias("n_known"),
+        F.sum(F.when(is_pair, F.col("n") * base).otherwise(F.col("base"))).alias("base_score"),
+        F.sum(F.when(is_pair, F.col("n") * log_p).otherwise(F.col("score"))).alias("score"),
+        F.max("seen").alias("seen"), F.max("tables").alias("tables"),
     )
-    seen = store(seen, "scores")
-    # Pairs that the model never saw get what the restaurant leaves to the parent.
-    new = seen.select("doc_id", F.inline("new_pairs")).join(model.contexts, "context", "left").join(model.words.select("word", F.col("n").alias("count"), "parent"), "word", "left")
-    log_p = F.log10(F.coalesce("back_off", F.lit(1.0)) * F.coalesce("parent", F.lit(float(model.unseen))))
-    new = new.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0).alias("n_known"), (F.col("n") * base(F.col("count"))).alias("base_score"), (F.col("n") * log_p).alias("score"))
-    return seen.drop("new_pairs").unionByName(new).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    sums = store(sums, "scores")
+    others = sums.where("other_context is not null").select("doc_id", F.col("other_word").alias("word"), F.col("other_context").alias("context"), "n", "seen", "tables")
+    others = others.join(contexts.hint("shuffle_hash"), "context", "left").join(known_words.hint("shuffle_hash"), "word", "left")
+    others = others.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), known.alias("n_known"), (F.col("n") * base).alias("base_score"), (F.col("n") * log_p).alias("score"))
+    columns = ["n_tokens", "n_known", "base_score", "score"]
+    return sums.where("other_context is null").select("doc_id", *columns).unionByName(others).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in columns])
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -251,6 +320,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every text of ``documents`` under a model of six sevenths of them."""
     documents = read_table(spark, folder, "documents")
-    model = fit(documents.where(~held_out()))
-    scores = score_texts(documents, model)
+    with shuffle_files_removed(spark):
+        model = fit(documents.where(~held_out()))
+        scores = score_texts(documents, model)
     return scores.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstar.session import work_folder
@@ -30,3 +33,21 @@ def store_at(df: DataFrame, name: str) -> tuple[str, DataFrame]:
 def store(df: DataFrame, name: str) -> DataFrame:
     """The stored rows alone, for results that are read until the session ends."""
     return store_at(df, name)[1]
+
+
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove each query's shuffle files when the query ends, instead of some time later.
+
+    For jobs of many steps that each store their rows.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -14,11 +14,11 @@ def split(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
 
 
-@pytest.mark.parametrize("frequent", [0, 3, 1000])
-def test_base_scores_equal_plain_counting(spark, frequent):
+@pytest.mark.parametrize("frequent,slots", [(0, 1 << 12), (3, 1 << 12), (1000, 1 << 12), (0, 1), (3, 4)])
+def test_base_scores_equal_plain_counting(spark, frequent, slots):
     texts = ["a b a", "A c.", None, "", "é É\tb", "z " * 300, "unseen words here"]
     df = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(texts)], "doc_id long, text string, word int, class string")
-    model = language_model.fit(df.where("doc_id < 6"))
+    model = language_model.fit(df.where("doc_id < 6"), slots)
     counts = Counter(w for t in texts[:6] for w in split(t))
     mass = sum(counts.values()) + len(counts) + 1
     found = {r.doc_id: r for r in language_model.score_texts(df, model, frequent).collect()}
