@@ -81,15 +81,18 @@ def _parcels(columns: dict[str, np.ndarray], slices: np.ndarray, known: bool) ->
 def _split_known(columns: dict[str, np.ndarray], hashes: list[np.ndarray], slices: np.ndarray, n_slices: int, with_first: bool) -> Iterator[pa.RecordBatch]:
     """Send each window's smallest document to the window's slice, and its other documents anywhere as known repeats.
 
-    ``with_first``: if there are others, the smallest document is sent with them too.
+    ``with_first``: if there are others, the smallest document is sent with them too,
+    and its own repeats of the window are left out.  Otherwise all places of the
+    window in the smallest document are sent, as another task may have a smaller one.
     """
     order = np.lexsort((columns["doc"], *hashes))
     columns = {k: v[order] for k, v in columns.items()}
     hashes = [h[order] for h in hashes]
     first = _starts(*hashes)
     least = columns["doc"][np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]
-    yield _parcels({k: v[first] for k, v in columns.items()}, slices[order][first], False)
     later = columns["doc"] != least
+    sent = first if with_first else ~later
+    yield _parcels({k: v[sent] for k, v in columns.items()}, slices[order][sent], False)
     if with_first:
         shared = np.zeros(first.sum(), bool)
         shared[(np.cumsum(first) - 1)[later]] = True

@@ -42,6 +42,16 @@ def test_common_passages_and_few_different_words(spark):
     assert cut(spark, rows, 5, slice_windows=200) == brute_force(rows, 5)
 
 
+def test_window_twice_in_one_document(spark):
+    rows = [(i, f"start{i} one two three middle{i} one two three end{i}") for i in range(40)]
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merged, "false")  # so that most tasks don't see the first document
+    try:
+        assert cut(spark, rows, 3) == brute_force(rows, 3)
+    finally:
+        spark.conf.unset(merged)
+
+
 def test_odd_rows(spark):
     text = "one two three four"
     rows = [(1, text), (1, text), (1, "x " + text), (2, text + " six"), (None, text), (None, None), (3, None), (4, ""), (5, "three four"), (-6, "three\tfour\x0bfive")]
