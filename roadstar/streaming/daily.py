@@ -54,7 +54,8 @@ def start_daily_totals(
     landed = spark.readStream.schema(feed_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
 
     def write(changed: DataFrame, batch: int) -> None:
-        changed.coalesce(1).write.mode("overwrite").parquet(f"{output.rstrip('/')}/{_BATCH}={batch}")
+        # A shuffle of the few changed days; coalesce would count all partitions in one task.
+        changed.repartition(1).write.mode("overwrite").parquet(f"{output.rstrip('/')}/{_BATCH}={batch}")
 
     writer = daily_totals(landed).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

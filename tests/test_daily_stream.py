@@ -44,3 +44,15 @@ def test_batch_that_is_run_again_replaces_its_days(spark, scratch):
     for checkpoint in ("one", "two"):  # a lost checkpoint starts the numbers anew
         start_daily_totals(spark, f"{scratch}/landing", f"{scratch}/days", f"{scratch}/{checkpoint}", feed.schema).awaitTermination()
         assert totals(spark, f"{scratch}/days") == EXPECTED
+
+
+def test_each_partition_is_counted_in_a_task_of_its_own(spark, scratch):
+    feed = made_up_feed(spark, FIRST)
+    feed.write.parquet(f"{scratch}/landing")
+    query = start_daily_totals(spark, f"{scratch}/landing", f"{scratch}/days", f"{scratch}/checkpoint", feed.schema)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    tasks = [found.numTasks for s in stages if (found := tracker.getStageInfo(s))]
+    # Telling records apart, and adding them up.
+    assert tasks.count(int(spark.conf.get("spark.sql.shuffle.partitions"))) == 2
