@@ -21,15 +21,23 @@ def deduplicate_feed(raw: DataFrame, removed: str) -> DataFrame:
     to the new Parquet table ``removed``, each with the file and line kept in
     its place (``arquivo_mantido``, ``linha_mantida``).
 
-    Deliveries are counted per accident before the join, and the join splits
-    accidents that are delivered very often over several tasks.
+    First deliveries are found on rows of place and digest alone, so that the
+    full records are shuffled once.  Deliveries are counted per accident before
+    the join, and the join splits accidents that are delivered very often over
+    several tasks.
     """
     cells = F.struct(*[F.col(c).cast("string").alias(c) for c in schema.RAW_COLUMNS])
-    deliveries = materialise(raw.dropDuplicates(PLACE).withColumn("_accident", F.sha2(F.to_json(cells), 256)), "deliveries")
-    first = F.min(F.struct("recebido_em", *PLACE)).alias("_first")
-    accidents = materialise(deliveries.groupBy("_accident").agg(first, F.count("*").alias("entregas")), "accidents")
-    marked = lookup_join(deliveries, accidents, ["_accident"], how="inner", key_source=deliveries.select("_accident"))
-    is_first = F.struct("recebido_em", *PLACE).eqNullSafe(F.col("_first"))
-    others = marked.where(~is_first).withColumns({"arquivo_mantido": F.col("_first.arquivo"), "linha_mantida": F.col("_first.linha")})
+    # Should records of one place differ, both groupings by place choose the same one.
+    choice = F.struct("recebido_em", F.unhex(F.md5(F.to_json(cells))).alias("_accident"))
+    placed = raw.select(F.struct(*PLACE).alias("_place"), choice.alias("_choice"), F.struct(*raw.columns).alias("_record"))
+    places = materialise(placed.groupBy("_place").agg(F.min("_choice").alias("_choice")).select("_place", "_choice.*"), "places")
+    first = F.min(F.struct("recebido_em", "_place")).alias("_first")
+    accidents = materialise(places.groupBy("_accident").agg(first, F.count("*").alias("entregas")).select("_accident", F.col("_first._place").alias("_first"), "entregas"), "accidents")
+    kept = lookup_join(places.select("_place", "_accident"), accidents, ["_accident"], how="inner")
+    kept = kept.select("_place", F.when(~F.col("_place").eqNullSafe(F.col("_first")), F.col("_first")).alias("_kept"), "entregas")
+    records = placed.groupBy("_place").agg(F.min_by("_record", "_choice").alias("_record"))
+    # A merge join keeps the records where the grouping put them.
+    marked = materialise(records.join(kept.hint("merge"), "_place").select("_record.*", "_kept", "entregas"), "deliveries")
+    others = marked.where("_kept is not null").withColumns({"arquivo_mantido": F.col("_kept.arquivo"), "linha_mantida": F.col("_kept.linha")})
     others.select(*raw.columns, "arquivo_mantido", "linha_mantida").write.parquet(removed)
-    return marked.where(is_first).select(*raw.columns, "entregas")
+    return marked.where("_kept is null").select(*raw.columns, "entregas")

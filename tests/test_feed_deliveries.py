@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadstar import schema
+from roadstar.plans import deliveries
 from roadstar.plans.deliveries import deduplicate_feed
 from roadstar.streaming.feed import start_feed_cleaning
 
@@ -33,3 +34,11 @@ def test_landed_value_too_large_stops_the_stream(spark, scratch):
     query = start_feed_cleaning(spark, f"{scratch}/landing", f"{scratch}/clean", f"{scratch}/checkpoint")
     with pytest.raises(StreamingQueryException, match="too large.*km in a line 3"):
         query.awaitTermination()
+
+
+def test_first_deliveries_are_found_without_the_full_records(spark, scratch, monkeypatch):
+    joined = []
+    lookup = deliveries.lookup_join
+    monkeypatch.setattr(deliveries, "lookup_join", lambda left, *rest, **options: joined.append(left.columns) or lookup(left, *rest, **options))
+    deduplicate_feed(made_up_feed(spark, [("a", 1, 1, None, None)]), f"{scratch}/removed")
+    assert joined and not any(set(schema.RAW_COLUMNS) & set(columns) for columns in joined)
