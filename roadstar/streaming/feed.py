@@ -33,8 +33,9 @@ def clean_stream(
     clean = clean_accidents(raw, narrow=True, name_misfits=True)
     unfit = F.concat(F.lit("values too large for their warehouse column: "), F.concat_ws(", ", "fora_do_intervalo"),
                      F.lit(" in "), F.coalesce("arquivo", F.lit("?")), F.lit(" line "), F.coalesce(F.col("linha").cast("string"), F.lit("?")))
-    fits = F.when(F.size("fora_do_intervalo") == 0, True).otherwise(F.raise_error(unfit).cast("boolean"))
-    return clean.where(fits).drop("fora_do_intervalo")
+    # Checked in a column that every record needs: Spark would move a filter before the cleaning and clean twice.
+    checked = F.when(F.size("fora_do_intervalo") == 0, F.col("data")).otherwise(F.raise_error(unfit).cast("date"))
+    return clean.withColumn("data", checked).drop("fora_do_intervalo")
 
 
 def start_feed_cleaning(

@@ -1,11 +1,13 @@
 """Re-delivered records, and landed values that no warehouse column can hold."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadstar import schema
+from roadstar.operators.cleaning import clean_accidents
 from roadstar.plans import deliveries
 from roadstar.plans.deliveries import deduplicate_feed
 from roadstar.streaming.feed import start_feed_cleaning
@@ -42,3 +44,22 @@ def test_first_deliveries_are_found_without_the_full_records(spark, scratch, mon
     monkeypatch.setattr(deliveries, "lookup_join", lambda left, *rest, **options: joined.append(left.columns) or lookup(left, *rest, **options))
     deduplicate_feed(made_up_feed(spark, [("a", 1, 1, None, None)]), f"{scratch}/removed")
     assert joined and not any(set(schema.RAW_COLUMNS) & set(columns) for columns in joined)
+
+
+def test_stream_cleans_each_record_once(spark, scratch):
+    feed = made_up_feed(spark, [("a", 1, 1, None, None)])
+    feed.write.parquet(f"{scratch}/landing")
+    query = start_feed_cleaning(spark, f"{scratch}/landing", f"{scratch}/clean", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(True)
+    assert "raise_error" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "raise_error" in line], plan
+
+
+def test_jvm_can_compile_the_cleaning(spark, scratch):
+    """The JVM leaves methods of 8000 bytes and more uncompiled, which makes them several times slower."""
+    made_up_feed(spark, [("a", 1, 1, None, None)]).write.parquet(f"{scratch}/feed")
+    clean = clean_accidents(spark.read.parquet(f"{scratch}/feed"), name_misfits=True)
+    code = spark._jvm.PythonSQLUtils.explainString(clean._jdf.queryExecution(), "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000, sizes
