@@ -8,12 +8,14 @@ generation with no Python in the data path.
 from roadstar.functions.text import (
     accident_type,
     canonicalize_accident_type,
+    collapse_space,
     direction,
     occurrence_class,
     classify_occurrence_type,
     normalize_direction,
     normalize_text,
     null_if_missing,
+    null_if_null_word,
     strip_space,
 )
 from roadstar.functions.numbers import (
@@ -43,10 +45,12 @@ __all__ = [
     "clean_date",
     "clean_km",
     "clean_time",
+    "collapse_space",
     "extract_road_number",
     "normalize_direction",
     "normalize_text",
     "null_if_missing",
+    "null_if_null_word",
     "occurrence_number",
     "python_round_hundredths",
     "severity",

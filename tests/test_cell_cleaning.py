@@ -20,6 +20,7 @@ CASES = {
     "text": (fn.normalize_text, [
         ("  Pista   NORTE ", "pista norte"), ("\tA B\u0085", "a b"), (" NaN ", None), ("NONE", None),
         ("Null", None), ("  ", None), (None, None), ("N/A", None), ("a\u001cb", "a b"), ("Sul ", "sul"),
+        ("a b c", "a b c"), ("a b", "a b"), ("a  b", "a b"), ("a b  c", "a b c"),
     ]),
     "occurrence": (fn.classify_occurrence_type, [
         (None, "não informado"), ("2 - Aciden", "sem vítima"), ("3 - Aciden", "com vítima"),
@@ -49,6 +50,7 @@ CASES = {
     "number": (fn.to_number, [
         ("2", 2.0), ("1.5", 1.5), ("-1", -1.0), ("1,5", None), ("x", None), (None, None), (" 2 ", 2.0),
         ("123.0", 123.0), ("inf", None), ("12a", None), ("1e3", 1000.0),
+        ("0", 0.0), ("9", 9.0), ("", None), ("-", None), (".", None), ("e", None), (" ", None), ("\u0663", None), ("01", 1.0),
     ]),
     "occurrence_number": (fn.occurrence_number, [
         ("10", 10), ("10.9", 10), ("s/n", 0), (None, 0), ("123.0", 123), ("-7.9", -7), ("N/A", 0),

@@ -20,6 +20,11 @@ def test_cleaning_is_native_and_pruned(spark, data_dir):
     assert "observacao" not in narrow and "horario" not in narrow
 
 
+def test_cleaning_replaces_white_space_once_for_each_label(spark, data_dir):
+    plan = jobs.clean_accidents(spark, os.path.join(data_dir, "sf0.01"))._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().count("regexp_replace") == 3
+
+
 def test_vehicles_by_type_scans_the_fact_once(spark, data_dir):
     plan = _plan(jobs.vehicles_by_type(spark, os.path.join(data_dir, "sf0.01")))
     assert plan.count("FileScan parquet") == 1
