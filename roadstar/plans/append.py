@@ -39,7 +39,7 @@ def _numbered(df: DataFrame, order, key: str, start: int, scope: str) -> DataFra
 
 
 def extend_star(stored: dict[str, DataFrame], clean: DataFrame, scope: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame], DataFrame]:
-    """New dimension members, the dimensions with them, and the facts of ``clean``, an ordered clean table.
+    """New dimension members, the dimensions with them, and the facts of ``clean``, a stored clean table with stamps.
 
     Stored members keep their keys and labels.  New keys lie above all stored ones.
     """
@@ -94,7 +94,7 @@ def append_batch(feed: DataFrame, root: str, load: str) -> DataFrame:
     wh = Warehouse(spark, root).pinned()
     stored = {name: wh.table(name, exclude_load=load) for name in schema.TABLES}
     scope = work_folder(spark, "append")
-    clean = fact.ordered_clean(feed, narrow=True, scope=scope)
+    clean = fact.stored_clean(feed, scope)
     quality.require_fitting(clean)
 
     new_dims, updated, new_facts = extend_star(stored, clean, scope)

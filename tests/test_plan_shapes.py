@@ -2,7 +2,9 @@
 
 import os
 
-from roadstar import jobs
+from pyspark.sql import functions as F
+
+from roadstar import jobs, schema
 
 
 def _plan(df):
@@ -54,6 +56,43 @@ def test_well_split_input_is_not_spread(spark, data_dir):
     assert spread_thin_input(raw).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_batches_are_cleaned_without_a_shuffle(spark, data_dir, scratch, monkeypatch):
+    from roadstar.operators import fact
+    from roadstar.plans import append, maintenance
+
+    raw = jobs.feed(spark, os.path.join(data_dir, "sf0.001"))
+    split = spark.createDataFrame(raw.repartition(spark.sparkContext.defaultParallelism).rdd, raw.schema)
+    maintenance.create_warehouse(spark, scratch)
+    plans = []
+
+    class Stop(Exception):
+        pass
+
+    def seen(df, *_):
+        plans.append(_plan(df))
+        raise Stop
+
+    monkeypatch.setattr(fact, "materialise", seen)
+    monkeypatch.setattr("roadstar.operators.keys.materialise", seen)
+    try:
+        append.append_batch(split, scratch, "b1")
+    except Stop:
+        pass
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_fact_lookups_read_only_what_the_fact_needs(spark, data_dir, scratch, monkeypatch):
+    from roadstar.operators import fact, joins
+
+    folder = os.path.join(data_dir, "sf0.001")
+    jobs.clean_accidents(spark, folder).withColumn("id_fato", F.monotonically_increasing_id()).write.parquet(f"{scratch}/clean")
+    star = jobs.star(spark, folder)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    built = fact.build_fact(spark.read.parquet(f"{scratch}/clean"), *[star[n] for n in schema.DIMENSIONS])
+    plan = _plan(built)
+    assert "arquivo" not in plan and "dia_semana" not in plan
+
+
 def test_no_python_evaluation_in_any_job(spark, data_dir):
     import inspect
 
