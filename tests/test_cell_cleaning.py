@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadstar import functions as fn
+from roadstar import schema
+from roadstar.operators.cleaning import clean_accidents
 
 CASES = {
     "date": (fn.clean_date, [
@@ -104,3 +106,23 @@ def test_dates_and_times_with_a_final_line_break_are_invalid(spark):
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     rows = df.select(fn.clean_date(F.col("c")).cast("string"), fn.clean_time(F.col("c"))).collect()
     assert [tuple(r) for r in rows] == [(None, None)] * 4 + [("2024-01-05", None), (None, "07:05:00")]
+
+
+def test_only_values_beyond_a_columns_range_are_named_as_misfits(spark):
+    # The records are made up for the test.
+    cases = [
+        ({"mortos": "2147483647"}, []),
+        ({"mortos": "2147483648"}, ["mortos", "total_vitimas"]),
+        ({"moto": "-2147483648"}, []),
+        ({"moto": "-2147483649"}, ["moto", "total_veiculos_envolvidos"]),
+        ({"moto": "2147483647", "onibus": "1"}, ["total_veiculos_envolvidos"]),
+        ({"km": "99999999,99"}, []),
+        ({"km": "100000000"}, ["km"]),
+        ({"n_da_ocorrencia": "1e30"}, ["n_da_ocorrencia"]),
+        ({"n_da_ocorrencia": "s/n", "trecho": "BR"}, []),
+        ({"trecho": "BR-99999999999"}, ["trecho"]),
+    ]
+    rows = [("a", i, *[cells.get(c, "05/01/2024" if c == "data" else None) for c in schema.RAW_COLUMNS]) for i, (cells, _) in enumerate(cases)]
+    df = spark.createDataFrame(rows, "arquivo string, linha long, " + ", ".join(f"{c} string" for c in schema.RAW_COLUMNS))
+    got = {r.linha: r.fora_do_intervalo for r in clean_accidents(df, name_misfits=True).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(cases)}
