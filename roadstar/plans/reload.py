@@ -26,7 +26,7 @@ def reload_year(feed: DataFrame, root: str, year: int) -> DataFrame:
     spark = feed.sparkSession
     stored = Warehouse(spark, root).tables()
     scope = work_folder(spark, "reload")
-    clean = fact.ordered_clean(feed.where(F.year(clean_date(F.col("data").cast("string"))) == year), narrow=True, scope=scope)
+    clean = fact.stored_clean(feed.where(F.year(clean_date(F.col("data").cast("string"))) == year), scope)
     quality.require_fitting(clean)
     _, updated, new_facts = extend_star(stored, clean, scope)
     # A year has 366 days at most.
