@@ -14,8 +14,10 @@ pairs are sampled.  The tables of several sweeps are averaged.
 
 Words are numbered: a dictionary of bounded size gives common words small numbers,
 all others keep their 64-bit hash.  Pairs, restaurants and words are tables
-of their own.  What belongs to common words is looked up in broadcast tables, as are the
-most frequent pairs in scoring; all else is joined by shuffling, to the same result.
+of their own.  What belongs to common words is looked up in broadcast tables; the rest
+is joined by shuffling, to the same result.  In scoring, the most frequent pairs are
+broadcast too.  All others travel as arrays, one row for each slice of the pairs, since
+a row for every pair of every text would take several times the room of the texts.
 """
 
 from __future__ import annotations
@@ -41,6 +43,9 @@ COMMON_WORDS = 1 << 19
 """Slots of the dictionary; each holds the most frequent word that falls into it."""
 COUNTED_TOKENS = 4_000_000
 """Tokens that a task counts in memory before it passes the counts on."""
+SLICE_TOKENS = 2_000_000
+"""Tokens for which a slice is made when pairs are looked up."""
+BYTES_PER_TOKEN = 6
 
 _EDGE = np.uint64(0x5E17E4CE)
 """Stands for the end of a text, and as a context for its start."""
@@ -238,78 +243,195 @@ def fit(documents: DataFrame, slots: int = COMMON_WORDS) -> LanguageModel:
     return LanguageModel(singles.unionByName(repeated), contexts, words, unseen, n_words, n_tokens, dictionary)
 
 
-def score_texts(documents: DataFrame, model: LanguageModel, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
+def _halves(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Low and high 32 bits; the high ones of common words are all zero and take no room once compressed."""
+    return values.astype(np.uint32).view(np.int32), (values >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _whole(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return (high.view(np.uint32).astype(np.uint64) << np.uint64(32)) | low.view(np.uint32)
+
+
+def _slice_of(keys: np.ndarray, n_slices: int) -> np.ndarray:
+    return (tb.mix(keys) % np.uint64(n_slices)).astype(np.uint16 if n_slices < 1 << 16 else np.int64)
+
+
+def _parcels(slices: np.ndarray, kind: int, lists: dict[str, tuple[np.ndarray, pa.Array]], missing: dict[str, pa.DataType] | None = None) -> pa.RecordBatch:
+    """One row for each of ``slices``; a list column is given by its offsets and values."""
+    columns = {name: pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values) for name, (offsets, values) in lists.items()}
+    columns |= {name: pa.nulls(len(slices), pa.list_(values)) for name, values in (missing or {}).items()}
+    names = [c for c in (*_PAIR_COLUMNS, "own", "doc", "each", *_SUM_COLUMNS) if c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(slices.astype(np.int32)), pa.array(np.full(len(slices), kind, np.int32)), *(columns[c] for c in names)], names=["slice", "kind", *names])
+
+
+_PAIRS, _TOKENS, _SUMS = range(3)
+"""Kinds of parcels, in the order in which a slice takes them."""
+
+
+_PAIR_COLUMNS = ("word", "word_high", "context", "context_high")
+_SUM_COLUMNS = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+_PAIR_SCHEMA = "slice int, kind int, " + ", ".join(f"{c} array<int>" for c in _PAIR_COLUMNS)
+
+
+def _pair_lists(offsets: np.ndarray, words: np.ndarray, contexts: np.ndarray) -> dict[str, tuple[np.ndarray, pa.Array]]:
+    return {name: (offsets, pa.array(half)) for name, half in zip(_PAIR_COLUMNS, (*_halves(words), *_halves(contexts)))}
+
+
+def _learned_parcels(model: LanguageModel, n_slices: int) -> DataFrame:
+    """All pairs of the model, each with its share of the restaurant's customers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[list[np.ndarray]] = []
+
+        def packed() -> pa.RecordBatch:
+            words, contexts, own = (np.concatenate(c) for c in zip(*kept))
+            words, contexts = words.view(np.uint64), contexts.view(np.uint64)
+            slices = _slice_of(_pair_key(words, contexts), n_slices)
+            order = np.argsort(contexts)
+            order = order[np.argsort(slices[order], kind="stable")]
+            first = _first_of_runs(slices[order])
+            offsets = np.append(first, len(order))
+            return _parcels(slices[order][first], _PAIRS, _pair_lists(offsets, words[order], contexts[order]) | {"own": (offsets, pa.array(own[order]))})
+
+        for batch in batches:
+            if batch.num_rows:
+                kept.append([c.to_numpy() for c in batch.columns])
+            if sum(len(k[0]) for k in kept) >= COUNTED_TOKENS // 2:
+                yield packed()
+                kept.clear()
+        if kept:
+            yield packed()
+
+    return model.pairs.select("word", "context", (F.col("n") - DISCOUNT * F.col("tables")).alias("own")).mapInArrow(run, f"{_PAIR_SCHEMA}, own array<double>")
+
+
+def score_texts(documents: DataFrame, model: LanguageModel, frequent_pairs: int = FREQUENT_PAIRS, slice_tokens: int = SLICE_TOKENS) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) for every document.
 
     ``score`` is the log10 probability of the text and its end under the
     model; ``base_score`` that of single words with one added to each count.
     A null or empty text is its end alone.  ``doc_id`` must be unique.
+
+    The pairs of the model and of the texts are cut into slices, so that a task
+    looks up the pairs of one slice at a time in sorted arrays.
     """
-    spark, dictionary = documents.sparkSession, model.dictionary
+    spark, dictionary, unseen = documents.sparkSession, model.dictionary, model.unseen
+    slots = len(dictionary.value)
     mass = model.n_tokens + model.n_words + 1
-    top = model.seen(model.pairs.orderBy(F.desc("n"), "word", "context").limit(frequent_pairs)).toArrow()
+    n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_slices = 1 + max(n_bytes // BYTES_PER_TOKEN, model.n_tokens) // slice_tokens
+    top = model.seen(model.pairs.where(model.is_common("word") & (F.col("n") > 1)).orderBy(F.desc("n"), "word", "context").limit(frequent_pairs)).toArrow()
     words, contexts = (top.column(c).to_numpy().astype(np.int64).view(np.uint64) for c in ("word", "context"))
     keys = _pair_key(words, contexts)
     order = np.argsort(keys)
-    shared = spark.sparkContext.broadcast((keys[order], np.log10((top.column("count").to_numpy()[order] + 1) / mass), top.column("log_p").to_numpy()[order]))
+    frequent = spark.sparkContext.broadcast((keys[order], top.column("log_p").to_numpy()[order]))
+
+    def by_slot(table: DataFrame, key: str, **missing: float) -> list[np.ndarray]:
+        rows = table.where(model.is_common(key)).select(key, *missing).toArrow()
+        out = [np.full(slots, value, np.float64) for value in missing.values()]
+        for values, name in zip(out, missing):
+            values[rows.column(key).to_numpy().astype(np.int64)] = rows.column(name).to_numpy()
+        return out
+
+    common = spark.sparkContext.broadcast((*by_slot(model.words, "word", n=0, parent=unseen), *by_slot(model.contexts, "context", customers=0, back_off=1)))
+
+    def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, log_p = frequent.value
+        counts = common.value[0]
+        base = np.log10((counts + 1) / mass)
+        kept: list[tuple] = []
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            ids = pa.concat_arrays([k[0] for k in kept])
+            firsts = np.cumsum([0] + [len(k[0]) for k in kept])
+            text = np.concatenate([k[1] + first for k, first in zip(kept, firsts)])
+            words, contexts, keys, *sums = (np.concatenate(c) for c in list(zip(*kept))[2:])
+            whole = np.array([0, len(ids)])
+            anywhere = _slice_of(np.append(keys, np.uint64(0))[:1], n_slices)
+            totals = {name: (whole, pa.array(values)) for name, values in zip(_SUM_COLUMNS, sums)}
+            yield _parcels(anywhere, _SUMS, {"doc": (whole, ids)} | totals, {"each": pa.int32()} | dict.fromkeys(_PAIR_COLUMNS, pa.int32()))
+            slices = _slice_of(keys, n_slices)
+            order = np.argsort(slices, kind="stable")
+            slices, text = slices[order], text[order]
+            first, runs = _first_of_runs(slices), _first_of_runs(slices, text)
+            offsets, of_docs = np.append(first, len(order)), np.append(np.searchsorted(runs, first), len(runs))
+            docs = {"doc": (of_docs, ids.take(pa.array(text[runs]))), "each": (of_docs, pa.array(np.diff(np.append(runs, len(order))).astype(np.int32)))}
+            yield _parcels(slices[first], _TOKENS, docs | _pair_lists(offsets, words[order], contexts[order]), _SUM_COLUMNS)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, base, log_p = shared.value
-        names = ["doc_id", "word", "context", "n", "n_known", "base", "score"]
         for batch in batches:
             for block in tb.blocks(batch.column(1)):
                 words, contexts, text = tokens(block, dictionary.value)
                 keys = _pair_key(words, contexts)
                 place = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
                 found = known[place] == keys if len(known) else np.zeros(len(keys), bool)
-                total = lambda values: np.bincount(text[found], weights=values, minlength=block.n_texts).astype(np.float64)
-                n = np.bincount(text, minlength=block.n_texts)
-                sums = np.bincount(text[found], minlength=block.n_texts), total(base[place[found]]), total(log_p[place[found]])
-                ids = batch.column(0).slice(block.first_row, block.n_texts)
-                # The row of a text's sums has a key of its own, so that these rows spread over all tasks.
-                own_key = tb.mix(np.arange(block.n_texts, dtype=np.uint64) + words[:1]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(own_key), pa.nulls(block.n_texts, pa.int64()), pa.array(n), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names=names)
-                rare = np.flatnonzero(~found)
-                order = rare[_by_pair(words[rare], contexts[rare])]
-                w, c, t = words[order], contexts[order], text[order]
-                first = _first_of_runs(w, c, t)
-                zeros = np.zeros(len(first))
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(t[first])), pa.array(w[first].view(np.int64)), pa.array(c[first].view(np.int64)), pa.array(np.diff(np.append(first, len(w)))), pa.array(zeros.astype(np.int64)), pa.array(zeros), pa.array(zeros)], names=names)
+                near = words < slots
+                slot = words[near].astype(np.int64)
+                count = lambda texts: np.bincount(texts, minlength=block.n_texts)
+                total = lambda texts, values: np.bincount(texts, weights=values, minlength=block.n_texts).astype(np.float64)
+                sums = count(text), count(text[near][counts[slot] > 0]), total(text[near], base[slot]), total(text[found], log_p[place[found]])
+                rare = ~found
+                kept.append((batch.column(0).slice(block.first_row, block.n_texts), text[rare], words[rare], contexts[rare], keys[rare], *sums))
+                if sum(len(k[1]) for k in kept) >= COUNTED_TOKENS // 2:
+                    yield from packed()
+                    kept.clear()
+        if kept:
+            yield from packed()
+
+    names = ["doc_id", "n_tokens", "n_known", "base_score", "score", "word", "context", "own"]
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, parent, customers, back_off = common.value
+        now, parts = None, []
+        known, shares = np.empty(0, np.uint64), np.empty(0)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: column[i].values for name, column in zip(batch.schema.names[2:], batch.columns[2:]) if column[i].is_valid}
+                if (number := batch.column(0)[i].as_py()) != now:
+                    now, parts, known, shares = number, [], known[:0], shares[:0]
+                if (kind := batch.column(1)[i].as_py()) == _SUMS:
+                    n = len(row["doc"])
+                    yield pa.RecordBatch.from_arrays([row["doc"], *(row[c] for c in names[1:5]), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.float64())], names=names)
+                    continue
+                words, contexts = (_whole(row[c].to_numpy(), row[f"{c}_high"].to_numpy()) for c in ("word", "context"))
+                keys = _pair_key(words, contexts)
+                if kind == _PAIRS:
+                    parts.append((keys, row["own"].to_numpy()))
+                    continue
+                if parts:
+                    known, shares = (np.concatenate(c) for c in zip(*parts))
+                    order = np.argsort(known)
+                    known, shares, parts = known[order], shares[order], []
+                own = np.zeros(len(keys))
+                if len(known):
+                    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                    own = np.where(known[place] == keys, shares[place], 0.0)
+                doc = np.repeat(np.arange(len(row["doc"])), row["each"].to_numpy())
+                near = (words < slots) & (contexts < slots)
+                w, c = words[near].astype(np.int64), contexts[near].astype(np.int64)
+                score = np.bincount(doc[near], weights=np.log10(own[near] / (STRENGTH + customers[c]) + back_off[c] * parent[w]), minlength=len(row["doc"])).astype(np.float64)
+                far = np.flatnonzero(~near)
+                some = np.flatnonzero(score)
+                none = lambda kind: pa.array(np.zeros(len(some) + len(far), kind))
+                value = lambda values: pa.concat_arrays([pa.nulls(len(some), pa.from_numpy_dtype(values.dtype)), pa.array(values[far])])
+                columns = [row["doc"].take(pa.array(np.append(some, doc[far]))), none(np.int64), none(np.int64), none(np.float64), pa.array(np.append(score[some], np.zeros(len(far))))]
+                yield pa.RecordBatch.from_arrays([*columns, value(words.view(np.int64)), value(contexts.view(np.int64)), value(own)], names=names)
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    found = documents.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, word long, context long, n long, n_known long, base double, score double")
-    pairs = model.pairs.withColumnRenamed("n", "seen")
-    contexts, known_words = model.contexts, model.words.withColumnRenamed("n", "count")
-    base = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(mass)))
-    # Where the model never saw the pair, the word or the context, what is missing falls back on the parent.
-    own = F.coalesce((F.col("seen") - DISCOUNT * F.col("tables")) / (STRENGTH + F.col("customers")), F.lit(0.0))
-    log_p = F.log10(own + F.coalesce("back_off", F.lit(1.0)) * F.coalesce("parent", F.lit(float(model.unseen))))
-    known = F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0)
-    # One number stands for two common words, so less is shuffled, and sorting rarely needs the second key.
-    common = model.is_common("context") & model.is_common("word")
-    packed = F.shiftleft(F.coalesce("context", F.lit(0).cast("long")), 32).bitwiseXOR(F.col("word")).alias("pair")
-    keys = [packed, F.when(common, F.lit(-1).cast("long")).otherwise(F.col("context")).alias("rest")]
-    joined = found.select(*keys, *[c for c in found.columns if c not in ("word", "context")]).join(pairs.select(*keys, "seen", "tables"), ["pair", "rest"], "left")
-    joined = joined.withColumn("context", F.when(F.col("rest") == -1, F.shiftright("pair", 32)).otherwise(F.col("rest")))
-    joined = joined.withColumn("word", F.col("pair").bitwiseXOR(F.shiftleft(F.coalesce("context", F.lit(0).cast("long")), 32))).drop("pair", "rest")
-    joined = joined.join(F.broadcast(contexts.where(model.is_common("context"))), "context", "left").join(F.broadcast(known_words.where(model.is_common("word"))), "word", "left")
-    is_pair = F.col("context").isNotNull()
-    # Pairs with an uncommon word keep a row of their own until restaurant and word are joined too.
-    other = lambda c: F.when(is_pair & ~common, F.col(c)).alias(f"other_{c}")
-    sums = joined.groupBy("doc_id", other("word"), other("context")).agg(
-        F.sum("n").alias("n"),
-        F.sum(F.when(~is_pair, F.col("n"))).alias("n_tokens"),
-        F.sum(F.when(is_pair, known).otherwise(F.col("n_known"))).alias("n_known"),
-        F.sum(F.when(is_pair, F.col("n") * base).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(is_pair, F.col("n") * log_p).otherwise(F.col("score"))).alias("score"),
-        F.max("seen").alias("seen"), F.max("tables").alias("tables"),
-    )
+    parcel = f"{_PAIR_SCHEMA}, doc array<{id_type}>, each array<int>, n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>"
+    parcels = documents.select("doc_id", "text").mapInArrow(tokens_of, parcel).unionByName(_learned_parcels(model, n_slices), allowMissingColumns=True)
+    sums = parcels.repartition("slice").sortWithinPartitions("slice", "kind").mapInArrow(looked_up, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double, word long, context long, own double")
     sums = store(sums, "scores")
-    others = sums.where("other_context is not null").select("doc_id", F.col("other_word").alias("word"), F.col("other_context").alias("context"), "n", "seen", "tables")
-    others = others.join(contexts.hint("shuffle_hash"), "context", "left").join(known_words.hint("shuffle_hash"), "word", "left")
-    others = others.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), known.alias("n_known"), (F.col("n") * base).alias("base_score"), (F.col("n") * log_p).alias("score"))
+    # Pairs with an uncommon word have a row of their own until restaurant and word are joined too.
+    # Where the model never saw the word or the context, what is missing falls back on the parent.
+    others = sums.where("word is not null").select("doc_id", "word", "context", "own")
+    others = others.join(model.contexts.hint("shuffle_hash"), "context", "left").join(model.words.hint("shuffle_hash"), "word", "left")
+    uncommon = lambda value: F.when(model.is_common("word"), 0).otherwise(value)
+    own = F.col("own") / (STRENGTH + F.coalesce("customers", F.lit(0)))
+    log_p = F.log10(own + F.coalesce("back_off", F.lit(1.0)) * F.coalesce("parent", F.lit(float(unseen))))
+    base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(mass)))
+    others = others.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), uncommon(F.col("n").isNotNull().cast("long")).alias("n_known"), uncommon(base).alias("base_score"), log_p.alias("score"))
     columns = ["n_tokens", "n_known", "base_score", "score"]
-    return sums.where("other_context is null").select("doc_id", *columns).unionByName(others).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in columns])
+    return sums.where("word is null").select("doc_id", *columns).unionByName(others).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in columns])
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -30,6 +30,20 @@ def test_base_scores_equal_plain_counting(spark, frequent, slots):
         assert -math.inf < found[i].score < 0
 
 
+def test_scores_do_not_depend_on_slices(spark):
+    texts = ["the cat sat on the mat", "the dog sat on the cat", "a dog and a cat " * 9, None, "new words on the mat"] * 3
+    df = spark.createDataFrame([(f"d{i}", f"{t} w{i}" if t else t) for i, t in enumerate(texts)], "doc_id string, text string").repartition(3)
+    for slots in (1 << 12, 4):
+        model = language_model.fit(df.where("doc_id < 'd5'"), slots)
+        whole, cut, known = (
+            {r.doc_id: tuple(r)[1:] for r in language_model.score_texts(df, model, frequent, slice_tokens).collect()}
+            for frequent, slice_tokens in ((0, 1 << 30), (0, 7), (1000, 7))
+        )
+        assert len(whole) == len(texts)
+        for doc_id, row in whole.items():
+            assert cut[doc_id] == pytest.approx(row) and known[doc_id] == pytest.approx(row)
+
+
 def test_probabilities_of_each_restaurant_sum_to_one(spark):
     df = spark.createDataFrame([(i, "the cat sat on the mat and the dog " * (i % 5) + f"w{i}") for i in range(200)], "doc_id long, text string")
     model = language_model.fit(df)
