warehouse_append_batch: count the rows of numbered tables once

Symptom: appending a batch reads its cleaned records and new dimension members again only to work out their keys, each time that a lookup, a check or a write uses them.
Evidence: on 184,518 feed records the append reads 7,640,009 rows in 115 stages; the event log shows a second scan of the stamps, a window and a broadcast for every use of a numbered table. The search for frequent keys also repeats the joins made so far.
Fix: the rows of each partition are counted once, when a table is numbered, so that reading it is a plain scan. Frequent keys of the appended facts are looked for in the facts alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1959 -> 1784 s, shuffle 5.74 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.87 GB, longest task 45 -> 43 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 11900 -> 8247 s, shuffle 39.31 -> 39.19 GB, spill 0.92 -> 0.88 GB, read 32.60 -> 23.13 GB, longest task 138 -> 83 s, peak JVM execution memory of a task 1577 -> 839 MB; with hot keys, at 1 GB of input CPU 2705 -> 1650 s, shuffle 5.74 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.88 GB, longest task 71 -> 42 s, peak JVM execution memory of a task 705 -> 436 MB.

@@ -8,7 +8,7 @@ under the checkpoint folder, which cuts the lineage: range boundaries are
 sampled and could differ if the plan ran again, but the stored stamps
 cannot.  A key is then ``rows in earlier partitions + position + 1``, a
 pure function of the stored stamp; the per-partition row counts are one
-small aggregate (one row per partition), broadcast back.
+small aggregate (one row per partition), computed once.
 
 A random salt is the last sort column: rows that tie on the whole order
 (exact copies of a record) can then be spread over several range
@@ -19,8 +19,9 @@ group of copies is never numbered by one task.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstar.session import remove_at_session_end, work_folder
@@ -94,19 +95,17 @@ def materialise_ordered(
 
 
 def number_materialised(stamped: DataFrame, key: str) -> DataFrame:
-    """Add ``key`` = 1..N to rows stamped by :func:`materialise_ordered`."""
+    """Add ``key`` = 1..N to rows stamped by :func:`materialise_ordered`.
+
+    The rows of each partition are counted here, once, so that reading the
+    numbered rows is a plain scan however often it is done.
+    """
     part = F.shiftright(F.col("_stamp"), _POSITION_BITS)
     position = F.col("_stamp").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    sizes = stamped.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per partition: a single-partition window here is bounded.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    return (
-        stamped.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(key, F.col("_offset") + position + 1)
-        .drop("_part", "_offset", "_stamp")
-    )
+    # One number for each partition.
+    sizes = dict(stamped.groupBy(part).count().collect())
+    offsets = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0))
+    return stamped.withColumn(key, F.lit(offsets)[part] + position + 1).drop("_stamp")
 
 
 def ordered_keys(

@@ -80,7 +80,8 @@ def with_attributes(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     out = facts
     for name, key in ((schema.DIM_DATE, "id_data"), (schema.DIM_LOCATION, "id_localizacao"), (schema.DIM_OCCURRENCE, "id_ocorrencia")):
         attributes = ["data_completa"] if name == schema.DIM_DATE else [c for c in dims[name].columns if c != key]
-        out = lookup_join(out, dims[name].select(key, *attributes), [key], "inner")
+        # Frequent keys are looked for in the facts themselves, not in the growing chain of joins.
+        out = lookup_join(out, dims[name].select(key, *attributes), [key], "inner", key_source=facts.select(key))
     return out.select("data_completa", "km", "trecho", "sentido", "n_da_ocorrencia", "tipo_de_ocorrencia", "tipo_de_acidente", *schema.FACT_MEASURES)
 
 

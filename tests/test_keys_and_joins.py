@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from roadstar.jobs import feed
 from roadstar.operators import fact, joins, keys
-from roadstar.operators.keys import materialise_ordered, ordered_keys, ranges_for
+from roadstar.operators.keys import materialise_ordered, number_materialised, ordered_keys, ranges_for
 
 
 def test_keys_follow_order_and_ignore_partitioning(spark):
@@ -32,6 +32,21 @@ def test_copies_get_consecutive_keys_across_tasks(spark):
     assert keyed.agg(F.min("k"), F.max("k"), F.countDistinct("k")).first() == (1, 21000, 21000)
 
 
+def test_numbered_rows_are_read_by_one_plain_scan(spark):
+    stamped = materialise_ordered(spark.range(0, 100), [F.col("id")], partitions=4, unique=True)
+    numbered = number_materialised(stamped, "k")
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "Exchange" not in plan and "Join" not in plan
+    assert numbered.where("k <> id + 1").count() == 0
+
+
+def test_partitions_without_rows_leave_no_gap_in_the_keys(spark):
+    stamps = [(p << 33) + i for p, n in ((1, 2), (4, 3)) for i in range(n)]
+    stamped = spark.createDataFrame([(s, None) for s in stamps], "_stamp long, v string")
+    assert [tuple(r) for r in number_materialised(stamped, "k").orderBy("k").collect()] == [(None, k) for k in range(1, 6)]
+    assert number_materialised(stamped.limit(0), "k").collect() == []
+
+
 def test_lookup_join_hot_keys_null_safe(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     left = spark.createDataFrame(

@@ -93,6 +93,19 @@ def test_fact_lookups_read_only_what_the_fact_needs(spark, data_dir, scratch, mo
     assert "arquivo" not in plan and "dia_semana" not in plan
 
 
+def test_frequent_keys_of_facts_are_found_without_joins(spark, data_dir, monkeypatch):
+    from roadstar.operators import joins
+    from roadstar.plans.append import with_attributes
+
+    star = jobs.star(spark, os.path.join(data_dir, "sf0.001"))
+    sources = []
+    hot_keys = joins.hot_keys
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "hot_keys", lambda source, keys: sources.append(_plan(source)) or hot_keys(source, keys))
+    assert with_attributes(star[schema.FACT], star).count() == star[schema.FACT].count()
+    assert len(sources) == 3 and not any("Join" in plan for plan in sources)
+
+
 def test_no_python_evaluation_in_any_job(spark, data_dir):
     import inspect
 
