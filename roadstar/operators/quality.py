@@ -55,20 +55,24 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """(dimensao, orfaos): fact rows whose key is NULL or absent from the dimension."""
-    fact = tables[schema.FACT]
-    rows = []
-    for dim_name, key in FOREIGN_KEYS:
-        per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        members = tables[dim_name].select(F.col(key).alias("_member")).distinct()
-        # NULL keys never equal a member, so they stay in the anti join as orphans.
-        orphans = per_key.join(members, per_key[key] == members["_member"], "left_anti")
-        rows.append(
-            orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orfaos")).select(
-                F.lit(dim_name).alias("dimensao"), "orfaos"
-            )
-        )
-    return _union(rows)
+    """(dimensao, orfaos): fact rows whose key is NULL or absent from the dimension.
+
+    The facts are read once for all keys, and grouped by key value together
+    with the members: values that only facts have are orphans.
+    """
+    keys = [key for _, key in FOREIGN_KEYS]
+    facts = tables[schema.FACT].select(F.posexplode(F.array(*keys)).alias("_key", "_value"), F.lit(1).alias("_facts"), F.lit(False).alias("_member"))
+    # A NULL is no member, so facts without a key stay orphans.
+    members = [
+        tables[name].where(F.col(key).isNotNull()).select(F.lit(i).alias("_key"), F.col(key).alias("_value"), F.lit(0).alias("_facts"), F.lit(True).alias("_member"))
+        for i, (name, key) in enumerate(FOREIGN_KEYS)
+    ]
+    values = _union([facts, *members]).groupBy("_key", "_value").agg(F.sum("_facts").alias("_facts"), F.max("_member").alias("_member"))
+    orphans = [F.sum(F.when(F.col("_key") == i, F.col("_facts"))) for i in range(len(keys))]
+    counts = values.where(~F.col("_member")).agg(
+        *[F.coalesce(n, F.lit(0)).alias(name) for n, (name, _) in zip(orphans, FOREIGN_KEYS)]
+    )
+    return counts.unpivot([], [name for name, _ in FOREIGN_KEYS], "dimensao", "orfaos")
 
 
 def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:

@@ -56,6 +56,24 @@ def test_null_fact_key_is_an_orphan_and_a_null(star):
     assert dom[(schema.FACT, "id_data", "nulo")] == 1
 
 
+def test_a_member_without_a_key_and_repeated_members_change_no_orphans(star):
+    star[schema.FACT] = star[schema.FACT].withColumn("id_ocorrencia", F.when(F.col("id_fato") > 2, F.col("id_ocorrencia")))
+    dates, occurrences = star[schema.DIM_DATE], star[schema.DIM_OCCURRENCE]
+    star[schema.DIM_DATE] = dates.unionByName(dates)
+    star[schema.DIM_OCCURRENCE] = occurrences.unionByName(occurrences.withColumn("id_ocorrencia", F.lit(None).cast("bigint")))
+    fk = _d(quality.check_foreign_keys(star), "dimensao", "orfaos")
+    assert fk == {"dim_data": 0, "dim_localizacao": 0, "dim_ocorrencia": 2}
+    star[schema.FACT] = star[schema.FACT].limit(0)
+    assert set(_d(quality.check_foreign_keys(star), "dimensao", "orfaos").values()) == {0}
+
+
+def test_foreign_keys_are_checked_in_one_pass_over_the_facts(star, scratch, spark):
+    star[schema.FACT].write.parquet(f"{scratch}/facts")
+    star[schema.FACT] = spark.read.parquet(f"{scratch}/facts")
+    plan = quality.check_foreign_keys(star)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
 def test_duplicates_count_once_per_value_nulls_equal(star):
     dl = star[schema.DIM_LOCATION]
     star[schema.DIM_LOCATION] = dl.unionByName(dl.where("id_localizacao = 2").withColumn("id_localizacao", F.lit(9).cast("bigint")))
