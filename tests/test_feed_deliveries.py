@@ -46,6 +46,26 @@ def test_first_deliveries_are_found_without_the_full_records(spark, scratch, mon
     assert joined and not any(set(schema.RAW_COLUMNS) & set(columns) for columns in joined)
 
 
+def test_records_that_share_their_place_are_one_delivery(spark, scratch):
+    rows = [("a", 1, 2, "01/01/2024", "5"), ("a", 1, 1, "02/01/2024", "6"), ("b", 1, 3, "02/01/2024", "6"), ("b", 1, 3, "02/01/2024", "6"),
+            (None, None, 1, None, "7"), (None, None, 1, None, "7"), ("c", None, 2, None, "7")]
+    kept = deduplicate_feed(made_up_feed(spark, rows), f"{scratch}/removed")
+    assert sorted((r.km, r.arquivo, r.linha, r.recebido_em.day, r.entregas) for r in kept.collect()) == [("6", "a", 1, 1, 2), ("7", None, None, 1, 2)]
+    removed = spark.read.parquet(f"{scratch}/removed").select("arquivo", "linha", "km", "arquivo_mantido", "linha_mantida")
+    assert sorted(map(tuple, removed.collect())) == [("b", 1, "6", "a", 1), ("c", None, "7", None, None)]
+
+
+def test_full_records_are_joined_without_a_sort(spark, scratch, monkeypatch):
+    plans = {}
+    store = deliveries.materialise
+    monkeypatch.setattr(deliveries, "materialise", lambda df, name: plans.update({name: df._jdf.queryExecution().executedPlan().toString()}) or store(df, name))
+    for partitions in (None, 3):
+        monkeypatch.setattr(deliveries, "ranges_for", lambda raw: partitions)
+        kept = deduplicate_feed(made_up_feed(spark, [("a", 1, 1, None, None), ("a", 2, 1, None, None)]), f"{scratch}/removed-{partitions}")
+        assert [(r.linha, r.entregas) for r in kept.collect()] == [(1, 2)]
+        assert "ShuffledHashJoin" in plans["deliveries"] and "Sort " not in plans["deliveries"]
+
+
 def test_stream_cleans_each_record_once(spark, scratch):
     feed = made_up_feed(spark, [("a", 1, 1, None, None)])
     feed.write.parquet(f"{scratch}/landing")
